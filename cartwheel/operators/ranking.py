@@ -72,6 +72,7 @@ def global_rank(
     descending: bool = True,
     method: str = "dense",
     buckets: int | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Adds ``rank_col``: the rank of ``value_col`` over all rows of ``df``.
 
@@ -79,14 +80,17 @@ def global_rank(
     gives one plus the number of rows ordered strictly before (``rank``).
     Nulls rank after every value. ``value_col`` must be numeric. ``buckets``
     forces the number of value ranges; by default it follows the number of
-    distinct values.
+    distinct values. With ``weight_col``, a row counts as that many rows for
+    ``"min"`` ranks.
     """
     if method not in ("dense", "min"):
         raise ValueError("method must be 'dense' or 'min'")
     value = F.col(value_col)
     df = checkpointed(df)
     values = checkpointed(
-        df.where(value.isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias("_copies"))
+        df.where(value.isNotNull())
+        .groupBy(value_col)
+        .agg((F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("_copies"))
     )
     n_values = values.count()
     n_buckets = _bucket_count(n_values, buckets)
