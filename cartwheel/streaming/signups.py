@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from cartwheel.functions.text import email_key
 from cartwheel.operators.ranking import assign_consecutive_ids
 from cartwheel.schema import RAW_SIGNUPS, TEXT_LIMITS
-from cartwheel.sources.catalog import write_files
 from cartwheel.streaming.sinks import file_stream, read_batches, run_until_caught_up
 
 SIGNUPS_STEM = "customer_signups"
@@ -78,12 +77,14 @@ def signup_intake(
     matches a customer or an earlier added line, ignoring case and accents) or
     ``added``. Added customers get new ids above every existing id.
     """
+    # The existing customers are captured once, when the stream first starts;
+    # a restart keeps using that snapshot.
     base_keys = f"{work_dir}/base_keys"
-    write_files(
-        customers.where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("email_key")).distinct(),
-        base_keys,
-    )
-    base_max = customers.agg(F.max("customer_id")).first()[0] or 0
+    customers.where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("email_key")).distinct().write.mode(
+        "ignore"
+    ).parquet(base_keys)
+    customers.agg(F.max("customer_id").alias("max_id")).write.mode("ignore").parquet(f"{work_dir}/base_max")
+    base_max = spark.read.parquet(f"{work_dir}/base_max").first()["max_id"] or 0
     added_dir = f"{work_dir}/added"
     lines_dir = f"{work_dir}/lines"
 
