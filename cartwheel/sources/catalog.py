@@ -58,8 +58,10 @@ def write_files(df: DataFrame, location: str, partition_by: list[str] | None = N
 
 
 def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
-    """Points each named table at its new folder (creating it if missing)."""
+    """Points each named table at its new folder (creating it, and its database, if missing)."""
     for name, location in locations.items():
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {name}")
