@@ -458,19 +458,21 @@ def incremental_monthly_revenue(
 # ---------------------------------------------------------------------------
 
 
-def export_mart_by_month(mart: DataFrame, location: str, writers_per_month: int = 8) -> DataFrame:
+def export_mart_by_month(mart: DataFrame, location: str, writers: int | None = None) -> DataFrame:
     """Writes the mart partitioned by order month; undated rows get their own partition.
 
-    Only partitions present in this run are replaced (dynamic partition
-    overwrite). Returns rows and revenue per partition, read back from the folder.
+    Rows are range-partitioned on (order month, customer) before the write:
+    the ranges come from a sample, so a busy month is split over several
+    writers while each writer holds one or two months, which keeps both task
+    sizes and the number of files bounded. Only partitions present in this
+    run are replaced (dynamic partition overwrite). Returns rows and revenue
+    per partition, read back from the folder.
     """
     spark = mart.sparkSession
+    n = writers or int(spark.conf.get("spark.sql.shuffle.partitions"))
     dated = mart.withColumn("order_month", month_start(F.col("order_date")))
-    # Spread each month over a few writers so a busy month is not one task,
-    # while keeping the number of files per month bounded.
-    spread = F.pmod(F.xxhash64("customer_id", "order_id"), F.lit(writers_per_month))
     (
-        dated.repartition("order_month", spread)
+        dated.repartitionByRange(n, "order_month", "customer_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
