@@ -45,7 +45,8 @@ def lloyd(points: DataFrame, features: Sequence[str], initial: Centres, max_roun
     round the run stops, otherwise each centre moves to its members' mean (a
     centre without members stays). At most ``max_rounds`` rounds.
     """
-    pts = checkpointed(points)
+    # Checkpointed once for lineage, and kept in memory for the rounds.
+    pts = checkpointed(points).persist()
     current = [list(map(float, c)) for c in initial]
     used: Centres | None = None
     final = current

@@ -92,7 +92,8 @@ def global_rank(
         .groupBy(value_col)
         .agg((F.sum(weight_col) if weight_col else F.count(F.lit(1))).alias("_copies"))
     )
-    n_values = values.count()
+    stats = values.agg(F.count(F.lit(1)).alias("n"), F.sum("_copies").alias("rows")).first()
+    n_values = int(stats["n"])
     n_buckets = _bucket_count(n_values, buckets)
     sort_key = -value if descending else value
     bucketed = _with_range_bucket(values, sort_key, n_buckets)
@@ -107,10 +108,13 @@ def global_rank(
         local = F.coalesce(F.sum("_copies").over(before), F.lit(0)) + F.lit(1)
         weight = F.col("_copies")
 
-    totals = {
-        row[_BUCKET]: int(row["size"])
-        for row in bucketed.groupBy(_BUCKET).agg(F.sum(weight).alias("size")).collect()
-    }
+    if n_buckets == 1:
+        totals = {0: n_values if method == "dense" else int(stats["rows"] or 0)} if n_values else {}
+    else:
+        totals = {
+            row[_BUCKET]: int(row["size"])
+            for row in bucketed.groupBy(_BUCKET).agg(F.sum(weight).alias("size")).collect()
+        }
     offset, total = _offsets_column(totals)
     ranked = bucketed.select(value_col, (local + offset).cast("long").alias(rank_col))
     null_rank = total + 1

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import month_start
 from cartwheel.operators.kmeans import lloyd
+from cartwheel.operators.lineage import checkpointed
 from cartwheel.operators.sketches import approx_distinct_by_group, approx_quantiles, heavy_hitters
 from cartwheel.plans.insights import rfm_features
 from cartwheel.plans.reports import AsOf
@@ -29,7 +30,7 @@ def kmeans_rfm_segments(customers: DataFrame, orders: DataFrame, as_of: AsOf = N
     when the deviation is 0). The start centres are the buyers with the ``k``
     smallest customer ids; segments are numbered in that order.
     """
-    buyers = rfm_features(customers, orders, as_of).withColumn("monetary", F.col("monetary").cast("double"))
+    buyers = checkpointed(rfm_features(customers, orders, as_of).withColumn("monetary", F.col("monetary").cast("double")))
     stats = buyers.agg(
         *[F.avg(c).alias(f"{c}_mean") for c in RFM], *[F.stddev_pop(c).alias(f"{c}_sd") for c in RFM]
     ).first()
@@ -99,7 +100,8 @@ def churn_propensity_model(customers: DataFrame, orders: DataFrame, as_of: dt.da
     Returns the fitted pipeline and the labelled training frame.
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
-    labelled = (
+    # Written once: the optimiser passes over the training rows many times.
+    labelled = checkpointed(
         propensity_features(customers, orders, cutoff)
         .join(ordered_within(orders, cutoff, horizon_days).withColumn("label", F.lit(1.0)), "customer_id", "left")
         .withColumn("label", F.coalesce(F.col("label"), F.lit(0.0)))

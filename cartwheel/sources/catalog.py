@@ -27,16 +27,40 @@ EXTRACT_TABLES = {
 }
 
 
+class ManagedTableFound(RuntimeError):
+    """A table whose files the catalog owns would have been dropped; nothing was dropped."""
+
+
+def _require_external(spark: SparkSession, names: list[str]) -> None:
+    managed = [n for n in names if spark.catalog.getTable(n).tableType == "MANAGED"]
+    if managed:
+        raise ManagedTableFound(f"refusing to drop managed tables {managed}: dropping them would delete their data")
+
+
+def drop_external_table(spark: SparkSession, name: str) -> None:
+    """Drops a catalog table that does not own its files; data files stay."""
+    if spark.catalog.tableExists(name):
+        _require_external(spark, [name])
+        spark.sql(f"DROP TABLE {name}")
+
+
 def create_shop_database(spark: SparkSession, database: str, location: str) -> None:
     """Drops and recreates ``database`` with empty customers, products and orders tables.
 
     The tables are external, each in its own folder under ``location``, with
     the declared column types and defaults (``stock_quantity`` 0 and
-    ``created_at`` the load time). Dropping the old database removes catalog
-    entries only, never data files.
+    ``created_at`` the load time). The old database may only hold external
+    tables (and views), so dropping it removes catalog entries, never data;
+    the new database's own folder is under ``location``.
     """
-    spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
-    spark.sql(f"CREATE DATABASE {database}")
+    if spark.catalog.databaseExists(database):
+        tables = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
+        _require_external(spark, [f"{database}.{t.name}" for t in tables if t.tableType != "VIEW"])
+        for t in tables:
+            kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {database}.{t.name}")
+        spark.sql(f"DROP DATABASE {database}")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{location}/catalog'")
     for table, ddl in SHOP_DDL.items():
         spark.sql(f"CREATE TABLE {database}.{table} ({ddl}) USING parquet LOCATION '{location}/{table}'")
 
@@ -45,7 +69,7 @@ def register_extracts(spark: SparkSession, tables_dir: str, database: str) -> No
     """Registers the raw extracts of a folder as tables of ``database``, in place."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     for table, stem in EXTRACT_TABLES.items():
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
+        drop_external_table(spark, f"{database}.{table}")
         spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{extract_path(tables_dir, stem)}'")
 
 

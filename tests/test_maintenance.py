@@ -134,3 +134,18 @@ def test_cascade_keeps_null_customers_and_counts_repeats(spark, tmp_path):
     )
     counts = {r.table_name: tuple(r)[1:] for r in maintenance.cascade_delete_customers(spark, requests, cust, ords, str(tmp_path)).collect()}
     assert counts == {"customers": (2, 1, 1), "orders": (4, 3, 1)}
+
+
+def test_recreating_the_database_never_drops_managed_tables(spark, tmp_path):
+    import pytest
+
+    from cartwheel.sources.catalog import ManagedTableFound, create_shop_database
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS guard_db")
+    spark.sql("CREATE TABLE IF NOT EXISTS guard_db.keep (a INT) USING parquet")
+    with pytest.raises(ManagedTableFound):
+        create_shop_database(spark, "guard_db", str(tmp_path))
+    assert spark.catalog.tableExists("guard_db.keep")
+    spark.sql("DROP TABLE guard_db.keep")
+    create_shop_database(spark, "guard_db", str(tmp_path))
+    assert {t.name for t in spark.catalog.listTables("guard_db")} == {"customers", "products", "orders"}
