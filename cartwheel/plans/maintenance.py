@@ -93,7 +93,7 @@ def validate_customers(customers: DataFrame) -> DataFrame:
 
     Customers whose emails collide ignoring case and accents are all rejected.
     """
-    keyed = customers.withColumn("_email_key", email_key(F.col("email")))
+    keyed = checkpointed(customers.withColumn("_email_key", email_key(F.col("email"))))
     shared = (
         keyed.where(F.col("_email_key").isNotNull())
         .groupBy("_email_key")

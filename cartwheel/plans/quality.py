@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import email_key
+from cartwheel.operators.lineage import checkpointed
 from cartwheel.schema import MONEY_COLUMNS, MONEY_LIMIT, PRIMARY_KEYS, REQUIRED_COLUMNS, TEXT_LIMITS
 from cartwheel.plans.reports import table_row_counts
 
@@ -118,10 +119,13 @@ def check_email_unique(customers: DataFrame) -> DataFrame:
     """Customers whose emails collide once case and accents are ignored.
 
     The group sizes come from an aggregate joined back on the key, rather than
-    a window, so one very common key does not land in a single task.
+    a window, so one very common key does not land in a single task. The keys
+    are computed once (a Python step) and checkpointed for both uses.
     """
-    keyed = customers.where(F.col("email").isNotNull()).select(
-        email_key(F.col("email")).alias("email_key"), "customer_id", "email"
+    keyed = checkpointed(
+        customers.where(F.col("email").isNotNull()).select(
+            email_key(F.col("email")).alias("email_key"), "customer_id", "email"
+        )
     )
     sizes = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("group_size")).where(F.col("group_size") > 1)
     return keyed.join(sizes, "email_key", "inner").select("email_key", "customer_id", "email", "group_size")

@@ -37,6 +37,7 @@ def spark() -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cartwheel-warehouse-"))
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
