@@ -17,7 +17,7 @@ from cartwheel.plans import maintenance, reports
 from cartwheel.schema import ORDER_COLUMNS
 from cartwheel.session import new_run_dir
 from cartwheel.sources import jdbc
-from cartwheel.sources.catalog import register_extracts, switch_tables, write_files
+from cartwheel.sources.catalog import ensure_database, register_extracts, switch_tables, write_files
 from cartwheel.sources.extracts import read_extract, read_shop
 from cartwheel.sources.layout import write_clustered_orders as write_clustered
 
@@ -98,7 +98,7 @@ def upsert_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = maintenance.merge_order_versions(None, read_extract(spark, tables_dir, "shop_orders"))
     write_files(merged, location)
     database = shop_database(spark)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     switch_tables(spark, {f"{database}.orders_current": location})
     return spark.read.parquet(location).select(*ORDER_COLUMNS)
 

@@ -24,7 +24,7 @@ from cartwheel.plans import reports
 from cartwheel.plans.quality import check_foreign_keys, duplicate_keys
 from cartwheel.schema import MONEY, MONEY_LIMIT, SUM_MONEY, TEXT_LIMITS
 from cartwheel.sources import seed
-from cartwheel.sources.catalog import create_shop_database, switch_tables, write_files
+from cartwheel.sources.catalog import create_shop_database, ensure_database, switch_tables, write_files
 from cartwheel.sources.extracts import ShopTables
 
 
@@ -203,7 +203,7 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
     bad = {t: n for t, n in problems.items() if n}
     if bad:
         raise ValidationFailed(f"new tables failed their checks: {bad}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     switch_tables(spark, {f"{database}.{t}": loc for t, loc in locations.items()})
 
     read = {"customers": raw.customers.count(), "products": raw.products.count(), "orders": raw.orders.count()}

@@ -203,15 +203,3 @@ def approx_order_value_quantiles_by_country(customers: DataFrame, orders: DataFr
 def approx_top_products(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Products holding at least ``share`` of the order rows, with their row counts."""
     return heavy_hitters(orders, "product_id", share).select("product_id", F.col("rows").alias("approx_rows"))
-
-
-def as_of_date(as_of: AsOf) -> dt.date:
-    """A concrete reporting day (``None`` is today)."""
-    if as_of is None:
-        return dt.date.today()
-    if isinstance(as_of, str):
-        return dt.date.fromisoformat(as_of)
-    if isinstance(as_of, dt.date):
-        return as_of
-    raise TypeError("as_of must be a date or an ISO string here")
-

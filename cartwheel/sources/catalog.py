@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schema import CUSTOMERS_DDL, ORDERS_DDL, PRODUCTS_DDL
+from cartwheel.session import workspace_root
 from cartwheel.sources.extracts import extract_path
 
 SHOP_DDL = {"customers": CUSTOMERS_DDL, "products": PRODUCTS_DDL, "orders": ORDERS_DDL}
@@ -27,6 +28,13 @@ EXTRACT_TABLES = {
 }
 
 
+def ensure_database(spark: SparkSession, database: str) -> None:
+    """Creates ``database`` if missing, with its folder in the shared workspace."""
+    if not spark.catalog.databaseExists(database):
+        location = f"{workspace_root(spark)}/cartwheel/catalog/{database}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+
+
 class ManagedTableFound(RuntimeError):
     """A table whose files the catalog owns would have been dropped; nothing was dropped."""
 
@@ -67,7 +75,7 @@ def create_shop_database(spark: SparkSession, database: str, location: str) -> N
 
 def register_extracts(spark: SparkSession, tables_dir: str, database: str) -> None:
     """Registers the raw extracts of a folder as tables of ``database``, in place."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     for table, stem in EXTRACT_TABLES.items():
         drop_external_table(spark, f"{database}.{table}")
         spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{extract_path(tables_dir, stem)}'")
@@ -85,7 +93,7 @@ def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
     """Points each named table at its new folder (creating it, and its database, if missing)."""
     for name, location in locations.items():
         if "." in name:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.rsplit('.', 1)[0]}")
+            ensure_database(spark, name.rsplit(".", 1)[0])
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {name}")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.sources.catalog import ensure_database
 from cartwheel.schema import ORDER_COLUMNS
 
 
@@ -36,7 +37,7 @@ def write_clustered_orders(
     matching the bucket hash, so each task writes one file per year folder.
     Returns the seven order columns read back through the published name.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     versioned = f"{database}.{name}_{version}"
     (
         orders.withColumn("order_year", F.year("order_date"))
