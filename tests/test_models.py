@@ -97,3 +97,22 @@ def test_approximate_reports_within_bounds(spark, sf001):
         target = int(np.ceil(r.p * c))
         positions = [i + 1 for i, v in enumerate(spend) if v == r.spend_quantile]
         assert positions and min(abs(p - target) for p in positions) <= 0.01 * c
+
+
+def test_country_quantiles_land_on_the_stated_positions(spark, sf001):
+    import math
+
+    shop = read_shop(spark, sf001)
+    got = {r.country: r for r in models.approx_order_value_quantiles_by_country(shop.customers, shop.orders).collect()}
+    rows = shop.orders.where(F.col("total_amount").isNotNull()).join(shop.customers.select("customer_id", "country"), "customer_id")
+    values: dict = {}
+    for r in rows.select("country", "total_amount").collect():
+        values.setdefault(r.country, []).append(r.total_amount)
+    assert set(values) == set(got)
+    for country, v in values.items():
+        v.sort()
+        n = len(v)
+        assert got[country].rows == n
+        for p, q in ((0.5, got[country].p50), (0.9, got[country].p90)):
+            positions = [i + 1 for i, x in enumerate(v) if x == q]
+            assert positions and min(abs(i - math.ceil(p * n)) for i in positions) <= 0.01 * n
