@@ -253,26 +253,35 @@ def table_row_counts(customers: DataFrame, products: DataFrame, orders: DataFram
 FIRST_ORDERS_SORT = ["order_date", "order_id", "product_id", "quantity", "total_amount", "customer_id"]
 
 
+FIRST_ORDERS_MAX_CANDIDATES = 1_000_000
+
+
 def first_orders(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest order rows of known customers, with the buyer's name.
 
     Sorted by date, then order id, product, quantity and amount, nulls first.
     Rather than join every order row to the customer table for ``n`` rows, the
     earliest ``m`` order rows are taken map-side (``TakeOrderedAndProject``)
-    and joined; ``m`` doubles until ``n`` of them have a known customer or all
-    rows are taken. Since the joined rows keep the order rows' order, this is
-    exact.
+    and broadcast into a join with the customers; ``m`` grows until ``n`` of
+    them have a known customer or all rows are taken. Since the joined rows
+    keep the order rows' order, this is exact. Past
+    ``FIRST_ORDERS_MAX_CANDIDATES`` candidates the broadcast would no longer
+    be small, and an ordinary join followed by a top-``n`` is used instead.
     """
     dated = orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
     names = customers.select("customer_id", "customer_name")
     order = [F.col(c).asc_nulls_first() for c in FIRST_ORDERS_SORT]
     m = max(4 * n, 64)
-    while True:
+    joined = None
+    while m <= FIRST_ORDERS_MAX_CANDIDATES:
         head = dated.orderBy(*order).limit(m)
-        joined = F.broadcast(head).join(names, "customer_id", "inner")
-        if joined.count() >= n or head.count() < m:
+        candidate = F.broadcast(head).join(names, "customer_id", "inner")
+        if candidate.count() >= n or head.count() < m:
+            joined = candidate
             break
         m *= 4
+    if joined is None:
+        joined = dated.join(names, "customer_id", "inner")
     return (
         joined.orderBy(*order)
         .limit(n)
