@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.jobs import report_day
 from cartwheel.plans import reports
+from cartwheel.sources.catalog import register_extracts
 from cartwheel.sources.extracts import read_shop
 
 MART_VIEW = "vw_customer_order_mart"
@@ -69,7 +70,13 @@ def customer_last_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_order_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer-by-order mart, published as a named view and read back."""
-    shop = read_shop(spark, tables_dir)
-    mart = reports.customer_order_mart(shop.customers, shop.orders, report_day(spark))
-    return reports.publish_view(mart, MART_VIEW)
+    """The customer-by-order mart, published as a catalog view and read back.
+
+    The extracts are registered as tables of the shop database and the view is
+    SQL over them, so it is computed afresh at every read.
+    """
+    database = spark.conf.get("spark.cartwheel.database", "shop")
+    register_extracts(spark, tables_dir, database)
+    return reports.publish_mart_view(
+        spark, f"{database}.{MART_VIEW}", f"{database}.customers", f"{database}.orders", report_day(spark)
+    )

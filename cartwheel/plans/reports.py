@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -367,6 +367,51 @@ def customer_order_mart(customers: DataFrame, orders: DataFrame, as_of: AsOf = N
     return with_orders.select(*MART_COLUMNS).unionByName(without_orders.select(*MART_COLUMNS))
 
 
+MART_VIEW_SQL = """
+WITH per_customer AS (
+    SELECT customer_id, max(order_date) AS last_order_date, count(*) AS order_rows
+    FROM {orders} WHERE customer_id IS NOT NULL GROUP BY customer_id
+), dim AS (
+    SELECT c.customer_id, c.customer_name, c.email, c.country, c.registration_date,
+           p.last_order_date, coalesce(p.order_rows, 0) AS order_rows,
+           datediff({as_of}, p.last_order_date) AS days_since_last_order
+    FROM {customers} c LEFT JOIN per_customer p ON c.customer_id = p.customer_id
+), rows AS (
+    SELECT d.customer_id, d.customer_name, d.email, d.country, d.registration_date,
+           o.order_id, o.order_date, o.product_id, o.quantity, o.total_amount AS order_total_value,
+           d.last_order_date, d.days_since_last_order
+    FROM dim d JOIN {orders} o ON o.customer_id = d.customer_id
+    WHERE d.order_rows > 0
+    UNION ALL
+    SELECT customer_id, customer_name, email, country, registration_date,
+           CAST(NULL AS BIGINT), CAST(NULL AS DATE), CAST(NULL AS BIGINT), CAST(NULL AS INT),
+           CAST(NULL AS DECIMAL(12,2)), last_order_date, days_since_last_order
+    FROM dim WHERE order_rows = 0
+)
+SELECT *,
+       CASE WHEN days_since_last_order IS NULL THEN 'Churned'
+            WHEN days_since_last_order > 90 THEN 'Churned'
+            WHEN days_since_last_order > 30 THEN 'At Risk'
+            ELSE 'Active' END AS churn_status
+FROM rows
+"""
+
+
+def publish_mart_view(
+    spark: SparkSession, view: str, customers_table: str, orders_table: str, as_of: dt.date | None = None
+) -> DataFrame:
+    """Creates a persistent catalog view of the mart over catalog tables.
+
+    Unlike a temporary view it outlives the session, so a BI tool reading the
+    shared catalog sees it. Without ``as_of`` the recency is computed with
+    ``current_date()`` at every read.
+    """
+    day = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
+    body = MART_VIEW_SQL.format(orders=orders_table, customers=customers_table, as_of=day)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
+    return spark.table(view)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Registers ``df`` as a named temporary view and reads it back by name."""
     df.createOrReplaceTempView(name)

@@ -45,3 +45,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name unique to this run."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for reading about ``input_bytes`` of Parquet.
+
+    Shuffle partitions follow the input size (adaptive execution then
+    coalesces small ones and splits skewed ones); scans read splits of the
+    same target size; the RocksDB state store keeps large streaming state off
+    the JVM heap. Apply with ``SparkSession.builder.config(map=...)``.
+    """
+    partitions = max(200, -(-input_bytes // target_partition_bytes))
+    size = str(target_partition_bytes)
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

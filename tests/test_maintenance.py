@@ -149,3 +149,26 @@ def test_recreating_the_database_never_drops_managed_tables(spark, tmp_path):
     spark.sql("DROP TABLE guard_db.keep")
     create_shop_database(spark, "guard_db", str(tmp_path))
     assert {t.name for t in spark.catalog.listTables("guard_db")} == {"customers", "products", "orders"}
+
+
+def test_persistent_mart_view_matches_the_dataframe_mart(spark, sf0001):
+    import datetime as dt
+
+    from cartwheel.plans import reports
+    from cartwheel.sources.catalog import register_extracts
+
+    register_extracts(spark, sf0001, "mart_view_db")
+    as_of = dt.date(2026, 7, 1)
+    view = reports.publish_mart_view(spark, "mart_view_db.vw_mart", "mart_view_db.customers", "mart_view_db.orders", as_of)
+    shop = read_shop(spark, sf0001)
+    expected = reports.customer_order_mart(shop.customers, shop.orders, as_of)
+    assert view.columns == expected.columns
+    assert _bag(view) == _bag(expected)
+
+
+def test_cluster_settings_scale_with_input():
+    from cartwheel.session import cluster_settings
+
+    small, big = cluster_settings(10 * 2**30), cluster_settings(100 * 2**40)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
