@@ -104,3 +104,15 @@ def test_bernoulli_sample_bounds(spark, sf001):
     for year, n in per_year.items():
         assert abs(got.get(year, 0) - f * n) <= 4 * math.sqrt(f * n * (1 - f)) + 1
     assert _rows(kept.drop("_f", "_r"), drop=()) == _rows(bernoulli_sample(orders.repartition(3), f, 42, ["_f", "_r"]).drop("_f", "_r"), drop=())
+
+
+def test_generated_tables_pass_every_check(spark, generated):
+    from cartwheel.plans import quality
+
+    customers, products, orders = generated
+    orders = orders.withColumn("total_amount", F.col("total_amount").cast("decimal(12,2)"))
+    assert quality.check_primary_keys(customers, products, orders).count() == 0
+    assert quality.check_foreign_keys(orders, customers, products).count() == 0
+    assert quality.check_column_limits(customers, products, orders).count() == 0
+    assert quality.check_email_unique(customers).count() == 0
+    assert quality.check_not_null(customers, products, orders).where(F.col("null_count") > 0).count() == 0
