@@ -151,10 +151,11 @@ def jdbc_export_shop_tables(
     """Copies the three shop tables to a database over JDBC and reads them back.
 
     Without ``url`` an in-memory Derby database inside this process is used,
-    which only works when Spark runs in local mode.
+    which only works when Spark runs in local mode; every run replaces the
+    same three tables in it.
     """
     if url is None:
-        url = f"jdbc:derby:memory:cartwheel_{uuid.uuid4().hex[:12]};create=true"
+        url = "jdbc:derby:memory:cartwheel_shop;create=true"
         properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     shop = read_shop(spark, tables_dir)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -68,5 +68,7 @@ def lloyd(points: DataFrame, features: Sequence[str], initial: Centres, max_roun
             moved[r["segment"]] = [float(r[f]) for f in features]
         used, current = current, moved
         final = used
+    pts.unpersist()
+    # Reads the checkpointed points, so the result outlives the cache.
     assigned = pts.withColumn("segment", nearest(features, final).cast("int"))
     return assigned, final, rounds
