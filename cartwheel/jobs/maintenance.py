@@ -128,9 +128,9 @@ def mart_export_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.export_mart_by_month(mart, f"{new_run_dir(spark, 'mart_export')}/mart")
 
 
-def write_clustered_orders(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+def write_clustered_orders(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
     """Writes the orders in the clustered layout and reads them back."""
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return write_clustered(
         spark,
         read_extract(spark, tables_dir, "shop_orders"),

@@ -3,9 +3,12 @@
 The layout replaces three B-tree indexes:
 
 - partitioned by order year, so date filters prune whole folders;
-- bucketed by ``customer_id`` and sorted by ``order_date`` within each file,
-  so joins and aggregations by customer read co-located buckets without a
-  shuffle and date ranges skip row groups by their statistics;
+- range-clustered on (year, customer, order date) and sorted by customer and
+  date within each file, so a customer's rows sit in few files whose min/max
+  statistics let readers skip the rest, and date ranges skip row groups.
+  The range bounds are taken over the date as well, so a customer holding a
+  large share of the rows is spread over several files and writers instead
+  of one (hash bucketing would put all of it in one bucket);
 - a Parquet bloom filter on ``product_id``, so point lookups by product skip
   row groups that cannot hold it.
 
@@ -18,8 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.sources.catalog import ensure_database
 from cartwheel.schema import ORDER_COLUMNS
+from cartwheel.sources.catalog import ensure_database
 
 
 def write_clustered_orders(
@@ -29,22 +32,20 @@ def write_clustered_orders(
     name: str,
     location: str,
     version: str,
-    buckets: int,
+    files: int,
 ) -> DataFrame:
     """Writes ``orders`` in the clustered layout and publishes it as ``database.name``.
 
-    Rows are hash-partitioned by customer into exactly ``buckets`` tasks first,
-    matching the bucket hash, so each task writes one file per year folder.
-    Returns the seven order columns read back through the published name.
+    ``files`` is the number of range partitions, about the number of files
+    written. Returns the seven order columns read back through the published name.
     """
     ensure_database(spark, database)
     versioned = f"{database}.{name}_{version}"
     (
         orders.withColumn("order_year", F.year("order_date"))
-        .repartition(buckets, "customer_id")
+        .repartitionByRange(files, "order_year", "customer_id", "order_date")
+        .sortWithinPartitions("customer_id", "order_date")
         .write.partitionBy("order_year")
-        .bucketBy(buckets, "customer_id")
-        .sortBy("order_date")
         .option("parquet.bloom.filter.enabled#product_id", "true")
         .option("path", location)
         .saveAsTable(versioned)

@@ -102,10 +102,21 @@ def test_mart_export_partitions(spark, sf0001, tmp_path):
 
 def test_clustered_layout_reads_back_and_prunes(spark, sf0001, tmp_path):
     rows = read_extract(spark, sf0001, "shop_orders")
-    back = write_clustered_orders(spark, rows, "layout_db", "orders_clustered", str(tmp_path / "o"), "v1", 4)
+    back = write_clustered_orders(spark, rows, "layout_db", "orders_clustered", str(tmp_path / "o"), "v1", 16)
     assert _bag(back) == _bag(rows.select(*ORDER_COLUMNS))
     plan = back.where(F.col("order_date") >= F.lit(D("2026-01-01")))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+    files = spark.read.parquet(str(tmp_path / "o")).select(
+        F.col("_metadata.file_path").alias("f"), "order_year", "customer_id"
+    )
+    spans = files.groupBy("order_year", "f").agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi"))
+    by_year: dict = {}
+    for r in spans.collect():
+        if r.lo is not None:
+            by_year.setdefault(r.order_year, []).append((r.lo, r.hi))
+    for ranges in by_year.values():
+        ranges.sort()
+        assert all(c >= b for (a, b), (c, d) in zip(ranges, ranges[1:]))
 
 
 def test_jdbc_round_trip(spark, sf0001):
