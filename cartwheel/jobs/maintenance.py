@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cartwheel.jobs import report_day
 from cartwheel.plans import maintenance, reports
 from cartwheel.schema import ORDER_COLUMNS
-from cartwheel.session import new_run_dir
+from cartwheel.session import new_run_dir, parts_for_rows
 from cartwheel.sources import jdbc
 from cartwheel.sources.catalog import ensure_database, register_extracts, switch_tables, write_files
 from cartwheel.sources.extracts import read_extract, read_shop
@@ -114,26 +114,40 @@ def incremental_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFra
     orders = read_extract(spark, tables_dir, "shop_orders")
     quarter = F.year("created_at") * 10 + F.quarter("created_at")
     staged = orders.withColumn("arrival_slice", F.coalesce(quarter, F.lit(0)))
-    write_files(staged, f"{run}/staged", partition_by=["arrival_slice"])
+    # Range-partitioned on the slice first, so each writer holds one or two
+    # slices and the staged folder gets a few files per slice, not one per task.
+    writers = parts_for_rows(orders.count(), ROWS_PER_FILE)
+    write_files(
+        staged.repartitionByRange(writers, "arrival_slice", "order_id"), f"{run}/staged", partition_by=["arrival_slice"]
+    )
     stage = spark.read.parquet(f"{run}/staged")
     slice_ids = sorted(r[0] for r in stage.select("arrival_slice").distinct().collect())
     slices = [(s, stage.where(F.col("arrival_slice") == s).drop("arrival_slice")) for s in slice_ids]
     return maintenance.incremental_monthly_revenue(spark, slices, f"{run}/table")
 
 
+ROWS_PER_FILE = 5_000_000
+
+
 def mart_export_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exports the customer-order mart partitioned by order month."""
+    """Exports the customer-order mart partitioned by order month.
+
+    The mart has at most one row per order row plus one per customer, which
+    sizes the number of writers at about five million rows each.
+    """
     shop = read_shop(spark, tables_dir)
     mart = reports.customer_order_mart(shop.customers, shop.orders, report_day(spark))
-    return maintenance.export_mart_by_month(mart, f"{new_run_dir(spark, 'mart_export')}/mart")
+    writers = parts_for_rows(shop.orders.count() + shop.customers.count(), ROWS_PER_FILE)
+    return maintenance.export_mart_by_month(mart, f"{new_run_dir(spark, 'mart_export')}/mart", writers)
 
 
 def write_clustered_orders(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:
-    """Writes the orders in the clustered layout and reads them back."""
-    n = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Writes the orders in the clustered layout (about five million rows per file) and reads them back."""
+    orders = read_extract(spark, tables_dir, "shop_orders")
+    n = files or parts_for_rows(orders.count(), ROWS_PER_FILE)
     return write_clustered(
         spark,
-        read_extract(spark, tables_dir, "shop_orders"),
+        orders,
         shop_database(spark),
         "orders_clustered",
         f"{new_run_dir(spark, 'clustered')}/orders",
@@ -143,6 +157,7 @@ def write_clustered_orders(spark: SparkSession, tables_dir: str, files: int | No
 
 
 JDBC_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
+JDBC_ROWS_PER_READ = 200_000
 
 
 def jdbc_export_shop_tables(
@@ -158,12 +173,13 @@ def jdbc_export_shop_tables(
         url = "jdbc:derby:memory:cartwheel_shop;create=true"
         properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     shop = read_shop(spark, tables_dir)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = []
     for table, df in (("customers", shop.customers), ("products", shop.products), ("orders", shop.orders)):
         target = f"SHOP_{table.upper()}"
+        written = df.count()
         jdbc.jdbc_write(df, url, target, properties)
         bounds = jdbc.key_bounds(df, JDBC_KEYS[table])
-        back = jdbc.jdbc_read(spark, url, target, JDBC_KEYS[table], partitions, bounds, properties)
-        rows.append((table, df.count(), back.count()))
+        ranges = parts_for_rows(written, JDBC_ROWS_PER_READ)
+        back = jdbc.jdbc_read(spark, url, target, JDBC_KEYS[table], ranges, bounds, properties)
+        rows.append((table, written, back.count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read_back bigint")

@@ -47,6 +47,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+def parts_for_rows(rows: int, rows_per_part: int) -> int:
+    """Number of files or ranges for ``rows`` rows at about ``rows_per_part`` each."""
+    return max(1, -(-int(rows) // rows_per_part))
+
+
 def cluster_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Session settings sized for reading about ``input_bytes`` of Parquet.
 
