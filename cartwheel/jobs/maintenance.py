@@ -23,6 +23,9 @@ from cartwheel.sources.layout import write_clustered_orders as write_clustered
 
 DATABASE_KEY = "spark.cartwheel.database"
 
+# Target rows per written file (about 250 MB of order rows).
+ROWS_PER_FILE = 5_000_000
+
 
 def shop_database(spark: SparkSession) -> str:
     """Catalog database the jobs maintain."""
@@ -126,9 +129,6 @@ def incremental_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFra
     return maintenance.incremental_monthly_revenue(spark, slices, f"{run}/table")
 
 
-ROWS_PER_FILE = 5_000_000
-
-
 def mart_export_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the customer-order mart partitioned by order month.
 
