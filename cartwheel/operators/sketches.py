@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -59,8 +59,11 @@ def approx_quantiles(df: DataFrame, value: str, probabilities: Sequence[float],
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys holding at least ``share`` of the rows with a non-null key, with their row counts."""
-    rows = df.where(F.col(key).isNotNull())
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    return counts.where(F.col("rows") >= F.lit(share * total))
+    """Keys holding at least ``share`` of the rows with a non-null key, with their row counts.
+
+    One pass over the rows: the total is summed over the per-key counts, a
+    table with one row per key of a bounded key space.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = F.sum("rows").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("rows") >= F.col("_total") * F.lit(share)).drop("_total")

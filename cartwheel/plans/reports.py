@@ -251,16 +251,14 @@ def table_row_counts(customers: DataFrame, products: DataFrame, orders: DataFram
 
 
 FIRST_ORDERS_SORT = ["order_date", "order_id", "product_id", "quantity", "total_amount", "customer_id"]
-
-
 FIRST_ORDERS_MAX_CANDIDATES = 1_000_000
 
 
 def first_orders(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest order rows of known customers, with the buyer's name.
 
-    Sorted by date, then order id, product, quantity and amount, nulls first.
-    Rather than join every order row to the customer table for ``n`` rows, the
+    Sorted by date, then order id, product, quantity and amount, nulls first
+    (the customer id last, so that only identical rows tie). Rather than join every order row to the customer table for ``n`` rows, the
     earliest ``m`` order rows are taken map-side (``TakeOrderedAndProject``)
     and broadcast into a join with the customers; ``m`` grows until ``n`` of
     them have a known customer or all rows are taken. Since the joined rows
