@@ -109,14 +109,14 @@ def upsert_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the monthly revenue table slice by slice in arrival order.
 
-    Rows are sliced by the calendar quarter of their arrival time (rows
-    without one come first) and staged once, partitioned by slice, so each
-    merge reads only its own slice.
+    Rows are sliced by the calendar year of their arrival time (rows without
+    one come first) and staged once, partitioned by slice, so each merge reads
+    only its own slice. Rows arriving late for an earlier year's months update
+    those months when their slice is merged.
     """
     run = new_run_dir(spark, "monthly_revenue")
     orders = read_extract(spark, tables_dir, "shop_orders")
-    quarter = F.year("created_at") * 10 + F.quarter("created_at")
-    staged = orders.withColumn("arrival_slice", F.coalesce(quarter, F.lit(0)))
+    staged = orders.withColumn("arrival_slice", F.coalesce(F.year("created_at"), F.lit(0)))
     # Range-partitioned on the slice first, so each writer holds one or two
     # slices and the staged folder gets a few files per slice, not one per task.
     writers = parts_for_rows(orders.count(), ROWS_PER_FILE)
