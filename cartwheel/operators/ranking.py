@@ -54,15 +54,20 @@ def _with_range_bucket(df: DataFrame, key: Column, n_buckets: int) -> DataFrame:
     )
 
 
-def _offsets_column(totals: dict[int, int]) -> tuple[Column, int]:
-    """Per-bucket offset as a literal lookup, plus the grand total."""
-    if not totals:
-        return F.lit(0).cast("long"), 0
-    n_buckets = max(totals) + 1
-    sizes = [totals.get(b, 0) for b in range(n_buckets)]
-    offsets = [0, *itertools.accumulate(sizes)]
-    lookup = F.array(*[F.lit(o).cast("long") for o in offsets[:-1]])
-    return F.element_at(lookup, F.col(_BUCKET) + 1), offsets[-1]
+def _with_offsets(bucketed: DataFrame, totals: dict[int, int]) -> tuple[DataFrame, int]:
+    """Adds ``_offset``, the total of all earlier buckets, and returns the grand total.
+
+    One bucket needs no join. Otherwise the offsets are a table with one row
+    per bucket (at most ``MAX_BUCKETS``), broadcast into an equi-join.
+    """
+    buckets = sorted(totals)
+    offsets = [0, *itertools.accumulate(totals[b] for b in buckets)]
+    if len(buckets) <= 1:
+        return bucketed.withColumn("_offset", F.lit(0).cast("long")), offsets[-1]
+    table = bucketed.sparkSession.createDataFrame(
+        list(zip(buckets, offsets[:-1])), f"{_BUCKET} int, _offset long"
+    )
+    return bucketed.join(F.broadcast(table), _BUCKET, "inner"), offsets[-1]
 
 
 def global_rank(
@@ -115,8 +120,8 @@ def global_rank(
             row[_BUCKET]: int(row["size"])
             for row in bucketed.groupBy(_BUCKET).agg(F.sum(weight).alias("size")).collect()
         }
-    offset, total = _offsets_column(totals)
-    ranked = bucketed.select(value_col, (local + offset).cast("long").alias(rank_col))
+    with_offset, total = _with_offsets(bucketed.withColumn("_local", local), totals)
+    ranked = with_offset.select(value_col, (F.col("_local") + F.col("_offset")).cast("long").alias(rank_col))
     null_rank = total + 1
     return df.join(ranked, on=value_col, how="left").withColumn(
         rank_col, F.coalesce(F.col(rank_col), F.lit(null_rank).cast("long"))
@@ -151,5 +156,6 @@ def assign_consecutive_ids(
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     local = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order))
     totals = {row[_BUCKET]: int(row["count"]) for row in bucketed.groupBy(_BUCKET).count().collect()}
-    offset, _ = _offsets_column(totals)
-    return bucketed.withColumn(id_col, (local + offset + F.lit(start - 1)).cast("long")).drop(_BUCKET)
+    with_offset, _ = _with_offsets(bucketed.withColumn("_local", local), totals)
+    ids = (F.col("_local") + F.col("_offset") + F.lit(start - 1)).cast("long")
+    return with_offset.withColumn(id_col, ids).drop(_BUCKET, "_local", "_offset")
