@@ -58,8 +58,10 @@ def create_shop_database(spark: SparkSession, database: str, location: str) -> N
     The tables are external, each in its own folder under ``location``, with
     the declared column types and defaults (``stock_quantity`` 0 and
     ``created_at`` the load time). The old database may only hold external
-    tables (and views), so dropping it removes catalog entries, never data;
-    the new database's own folder is under ``location``.
+    tables (and views), so dropping it removes catalog entries, never data.
+    Some catalogs delete a database's folder when it is dropped, so the old
+    database is first pointed at a new, empty folder of this run, and its
+    original folder is left alone. The new database's folder is under ``location``.
     """
     if spark.catalog.databaseExists(database):
         tables = [t for t in spark.catalog.listTables(database) if not t.isTemporary]
@@ -67,6 +69,7 @@ def create_shop_database(spark: SparkSession, database: str, location: str) -> N
         for t in tables:
             kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
             spark.sql(f"DROP {kind} {database}.{t.name}")
+        spark.sql(f"ALTER DATABASE {database} SET LOCATION '{location}/retired_catalog'")
         spark.sql(f"DROP DATABASE {database}")
     spark.sql(f"CREATE DATABASE {database} LOCATION '{location}/catalog'")
     for table, ddl in SHOP_DDL.items():

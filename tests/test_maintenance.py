@@ -152,14 +152,18 @@ def test_recreating_the_database_never_drops_managed_tables(spark, tmp_path):
 
     from cartwheel.sources.catalog import ManagedTableFound, create_shop_database
 
-    spark.sql("CREATE DATABASE IF NOT EXISTS guard_db")
+    own_folder = tmp_path / "users_database"
+    own_folder.mkdir()
+    (own_folder / "notes.txt").write_text("kept")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS guard_db LOCATION '{own_folder}'")
     spark.sql("CREATE TABLE IF NOT EXISTS guard_db.keep (a INT) USING parquet")
     with pytest.raises(ManagedTableFound):
         create_shop_database(spark, "guard_db", str(tmp_path))
     assert spark.catalog.tableExists("guard_db.keep")
     spark.sql("DROP TABLE guard_db.keep")
-    create_shop_database(spark, "guard_db", str(tmp_path))
+    create_shop_database(spark, "guard_db", str(tmp_path / "run"))
     assert {t.name for t in spark.catalog.listTables("guard_db")} == {"customers", "products", "orders"}
+    assert (own_folder / "notes.txt").read_text() == "kept"
 
 
 def test_persistent_mart_view_matches_the_dataframe_mart(spark, sf0001):
