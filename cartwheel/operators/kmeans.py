@@ -23,19 +23,25 @@ from cartwheel.operators.lineage import checkpointed
 Centres = list[list[float]]
 
 
-def nearest(features: Sequence[str], centres: Centres) -> Column:
-    """Index of the nearest centre by squared Euclidean distance, ties to the lower index."""
-    dists = [
-        sum(((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(features)), F.lit(0.0))
-        for c in centres
+def _distances(features: Sequence[str], centres: Centres, prefix: str) -> list[Column]:
+    """Squared Euclidean distance to each centre, one column per centre."""
+    return [
+        sum(((F.col(f) - F.lit(float(c[i]))) ** 2 for i, f in enumerate(features)), F.lit(0.0)).alias(f"{prefix}{j}")
+        for j, c in enumerate(centres)
     ]
-    best = F.lit(0)
-    best_d = dists[0]
-    for j in range(1, len(dists)):
-        closer = dists[j] < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dists[j]).otherwise(best_d)
-    return best
+
+
+def _first_smallest(columns: Sequence[str]) -> Column:
+    """0-based index of the smallest value; ties go to the lower index."""
+    values = F.array(*[F.col(c) for c in columns])
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+
+
+def nearest(points: DataFrame, features: Sequence[str], centres: Centres, out: str = "segment") -> DataFrame:
+    """Adds ``out``: index of the nearest centre, ties to the lower index."""
+    dists = _distances(features, centres, "_d")
+    names = [f"_d{j}" for j in range(len(centres))]
+    return points.select("*", *dists).withColumn(out, _first_smallest(names)).drop(*names)
 
 
 def lloyd(points: DataFrame, features: Sequence[str], initial: Centres, max_rounds: int = 50) -> tuple[DataFrame, Centres, int]:
@@ -52,12 +58,15 @@ def lloyd(points: DataFrame, features: Sequence[str], initial: Centres, max_roun
     final = current
     rounds = 0
     for rounds in range(1, max_rounds + 1):
-        assign = nearest(features, current)
-        changed = (assign != nearest(features, used)) if used is not None else F.lit(True)
+        assigned = nearest(pts.select(*features), features, current, "segment")
+        if used is not None:
+            assigned = nearest(assigned, features, used, "_previous")
+            changed = F.col("segment") != F.col("_previous")
+        else:
+            changed = F.lit(True)
         stats = (
-            pts.select(assign.alias("segment"), changed.alias("changed"), *features)
-            .groupBy("segment")
-            .agg(F.count_if("changed").alias("changed"), *[F.avg(f).alias(f) for f in features])
+            assigned.groupBy("segment")
+            .agg(F.count_if(changed).alias("changed"), *[F.avg(f).alias(f) for f in features])
             .collect()
         )
         if used is not None and sum(r["changed"] for r in stats) == 0:
@@ -70,5 +79,4 @@ def lloyd(points: DataFrame, features: Sequence[str], initial: Centres, max_roun
         final = used
     pts.unpersist()
     # Reads the checkpointed points, so the result outlives the cache.
-    assigned = pts.withColumn("segment", nearest(features, final).cast("int"))
-    return assigned, final, rounds
+    return nearest(pts, features, final), final, rounds
