@@ -19,11 +19,12 @@ from cartwheel.operators.ranking import assign_consecutive_ids
 def sample_with_replacement(df: DataFrame, n: int, seed: int, order_key: str, draw_col: str = "draw") -> DataFrame:
     """Exactly ``n`` rows of ``df`` drawn uniformly with replacement.
 
-    Rows get dense positions 1..N in ``order_key`` order (a total order);
-    draw ``i`` picks position ``1 + hash(seed, i) mod N``. The draws and the
+    Rows get dense positions 1..N in ``order_key`` order, ties broken by the
+    other columns (rows equal on all columns are interchangeable); draw ``i``
+    picks position ``1 + hash(seed, i) mod N``. The draws and the
     positioned rows meet in an equi-join, so no side is gathered on the driver.
     """
-    positioned = assign_consecutive_ids(df, "_pos", [order_key])
+    positioned = assign_consecutive_ids(df, "_pos", [order_key, *[c for c in df.columns if c != order_key]])
     total = positioned.count()
     if total == 0:
         raise ValueError("cannot sample from an empty table")
