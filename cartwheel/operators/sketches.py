@@ -13,7 +13,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,21 +26,25 @@ def approx_distinct_by_group(
     value: str,
     rsd: float = 0.01,
     exact_below: int = 200,
+    source_filter: Callable[[list], Column] | None = None,
 ) -> DataFrame:
     """Estimated distinct ``value`` per group; groups estimated under
     ``exact_below`` are recounted exactly.
 
-    The recount reads only the rows of those small groups (a filter on the
-    group key, pushed to the scan where the key is a column), so it stays
-    cheap however large the table is.
+    The recount reads only the rows of those small groups. ``source_filter``
+    turns the list of small groups into a condition on the source columns
+    (for months, date ranges), which Spark can push into the Parquet scan.
     """
     rows = df.where(F.col(value).isNotNull()).withColumn(group_name, group)
     estimates = rows.groupBy(group_name).agg(F.approx_count_distinct(value, rsd).alias("estimate"))
     small = [r[group_name] for r in estimates.where(F.col("estimate") < exact_below).select(group_name).collect()]
     if not small:
         return estimates.select(group_name, F.col("estimate").alias("approx"))
+    subset = df.where(source_filter(small)) if source_filter else df
     exact = (
-        rows.where(F.col(group_name).isin(small))
+        subset.where(F.col(value).isNotNull())
+        .withColumn(group_name, group)
+        .where(F.col(group_name).isin(small))
         .groupBy(group_name)
         .agg(F.count_distinct(value).alias("exact"))
     )

@@ -171,12 +171,20 @@ def revenue_forecast(customers: DataFrame, orders: DataFrame, horizons: int = 3)
     )
 
 
+def _within_months(months: list) -> F.Column:
+    """Rows whose order date falls in one of the given months, as date ranges."""
+    condition = F.lit(False)
+    for m in months:
+        condition = condition | ((F.col("order_date") >= F.lit(m)) & (F.col("order_date") < F.add_months(F.lit(m), 1)))
+    return condition
+
+
 def approx_distinct_buyers_by_month(orders: DataFrame) -> DataFrame:
     """Estimated distinct buyers per month; exact for small months."""
     dated = orders.where(F.col("order_date").isNotNull())
-    return approx_distinct_by_group(dated, month_start(F.col("order_date")), "order_month", "customer_id").select(
-        "order_month", F.col("approx").cast("long").alias("approx_buyers")
-    )
+    return approx_distinct_by_group(
+        dated, month_start(F.col("order_date")), "order_month", "customer_id", source_filter=_within_months
+    ).select("order_month", F.col("approx").cast("long").alias("approx_buyers"))
 
 
 def approx_spend_quantiles(orders: DataFrame, probabilities=(0.5, 0.9, 0.95, 0.99)) -> DataFrame:
