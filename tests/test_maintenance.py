@@ -122,10 +122,13 @@ def test_clustered_layout_reads_back_and_prunes(spark, sf0001, tmp_path):
 def test_jdbc_round_trip(spark, sf0001):
     url = "jdbc:derby:memory:cartwheel_test_roundtrip;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
-    products = read_extract(spark, sf0001, "shop_products")
-    jdbc.jdbc_write(products, url, "ROUND_TRIP", props, batch_size=7)
-    back = jdbc.jdbc_read(spark, url, "ROUND_TRIP", "product_id", 3, jdbc.key_bounds(products, "product_id"), props)
-    assert _bag(jdbc.restore_types(back, products)) == _bag(products)
+    for name, key in (("shop_products", "product_id"), ("shop_customers", "customer_id"), ("shop_orders", "order_id")):
+        table = read_extract(spark, sf0001, name)
+        target = f"ROUND_TRIP_{name.upper()}"
+        jdbc.jdbc_write(table, url, target, props, batch_size=500)
+        back = jdbc.jdbc_read(spark, url, target, key, 3, jdbc.key_bounds(table, key), props)
+        assert dict(back.dtypes) == dict(table.dtypes)
+        assert _bag(back) == _bag(table)
 
 
 def test_cascade_keeps_null_customers_and_counts_repeats(spark, tmp_path):
