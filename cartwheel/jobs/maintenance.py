@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.jobs import report_day
 from cartwheel.plans import maintenance, reports
-from cartwheel.schema import ORDER_COLUMNS
 from cartwheel.session import new_run_dir, parts_for_rows
 from cartwheel.sources import jdbc
-from cartwheel.sources.catalog import ensure_database, register_extracts, switch_tables, write_files
+from cartwheel.sources.catalog import register_extracts, switch_tables, write_files
 from cartwheel.sources.extracts import read_extract, read_shop
 from cartwheel.sources.layout import write_clustered_orders as write_clustered
 
@@ -96,14 +95,14 @@ def append_customer_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reduces the raw order rows to one current version per order id."""
+    """Merges the raw order rows into an orders table keyed by order id.
+
+    The table is new for each run and registered as ``orders_current``.
+    """
     location = f"{new_run_dir(spark, 'order_versions')}/orders"
-    merged = maintenance.merge_order_versions(None, read_extract(spark, tables_dir, "shop_orders"))
-    write_files(merged, location)
-    database = shop_database(spark)
-    ensure_database(spark, database)
-    switch_tables(spark, {f"{database}.orders_current": location})
-    return spark.read.parquet(location).select(*ORDER_COLUMNS)
+    merged = maintenance.merge_into_orders_table(spark, location, read_extract(spark, tables_dir, "shop_orders"))
+    switch_tables(spark, {f"{shop_database(spark)}.orders_current": location})
+    return merged
 
 
 def incremental_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

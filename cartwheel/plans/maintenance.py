@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.functions.calendar import month_label, month_start
 from cartwheel.functions.text import email_key
@@ -22,12 +23,15 @@ from cartwheel.operators.ranking import assign_consecutive_ids
 from cartwheel.operators.versions import current_orders
 from cartwheel.plans import reports
 from cartwheel.plans.quality import check_foreign_keys, duplicate_keys
-from cartwheel.schema import MONEY, MONEY_LIMIT, SUM_MONEY, TEXT_LIMITS
+from cartwheel.schema import MONEY, MONEY_LIMIT, ORDER_COLUMNS, RAW_ORDERS, SUM_MONEY, TEXT_LIMITS
 from cartwheel.sources import seed
 from cartwheel.sources.catalog import create_shop_database, ensure_database, switch_tables, write_files
 from cartwheel.sources.extracts import ShopTables
 
 
+ORDER_VERSIONS_SCHEMA = T.StructType([*RAW_ORDERS.fields, T.StructField("order_bucket", T.IntegerType(), True)])
+
+
 class ValidationFailed(RuntimeError):
     """New table content failed its checks; nothing was switched."""
 
@@ -367,6 +371,48 @@ def append_customer_signups(
 # ---------------------------------------------------------------------------
 
 
+ORDER_BUCKETS = 64
+
+
+def merge_into_orders_table(
+    spark: SparkSession, location: str, incoming: DataFrame, buckets: int = ORDER_BUCKETS
+) -> DataFrame:
+    """Merges ``incoming`` order rows into the versions table at ``location``.
+
+    The table holds the current version of each order id, partitioned by a
+    hash bucket of the id. A merge reads only the buckets the incoming ids
+    fall in, reduces them with the incoming rows to one current version per
+    id, and overwrites just those buckets (dynamic partition overwrite), so
+    the cost follows the size of the change, not of the table. Merging the
+    same rows again, or slices in any order, gives the same table; after a
+    failed merge, running it again completes it. Returns the table's rows.
+    """
+    from pyspark.errors import AnalysisException
+
+    bucket = F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
+    rows = incoming.select(*ORDER_COLUMNS).withColumn("order_bucket", bucket)
+    touched = sorted(r[0] for r in rows.select("order_bucket").distinct().collect())
+    try:
+        stored = (
+            spark.read.schema(ORDER_VERSIONS_SCHEMA)
+            .parquet(location)
+            .where(F.col("order_bucket").isin(touched))
+            .select(*ORDER_COLUMNS, "order_bucket")
+        )
+        rows = rows.unionByName(stored)
+    except AnalysisException:
+        pass
+    merged = checkpointed(current_orders(rows.drop("order_bucket")).withColumn("order_bucket", bucket))
+    (
+        merged.repartition("order_bucket")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_bucket")
+        .parquet(location)
+    )
+    return spark.read.schema(ORDER_VERSIONS_SCHEMA).parquet(location).select(*ORDER_COLUMNS)
+
+
 def merge_order_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """The orders table keyed by order id after merging ``incoming`` rows.
 

@@ -190,3 +190,17 @@ def test_cluster_settings_scale_with_input():
     small, big = cluster_settings(10 * 2**30), cluster_settings(100 * 2**40)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+
+
+def test_merging_slices_into_the_versions_table(spark, sf0001, tmp_path):
+    from cartwheel.operators.versions import current_orders
+
+    rows = read_extract(spark, sf0001, "shop_orders")
+    whole = _bag(current_orders(rows))
+    location = str(tmp_path / "versions")
+    parts = rows.randomSplit([0.5, 0.3, 0.2], seed=8)
+    for part in (parts[2], parts[0], parts[1], parts[0]):
+        result = maintenance.merge_into_orders_table(spark, location, part, buckets=8)
+    assert _bag(result) == whole
+    again = maintenance.merge_into_orders_table(spark, location, rows, buckets=8)
+    assert _bag(again) == whole
