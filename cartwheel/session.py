@@ -20,19 +20,18 @@ _WORKSPACE_KEY = "spark.checkpoint.dir"
 def workspace_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    In local mode an unset value is replaced by a fresh temporary folder, which
-    is also installed as the context's checkpoint folder. On a cluster an unset
-    value is an error, because a machine-local folder is not shared.
+    Where it is unset, the context's own checkpoint folder is used. In local
+    mode a missing one is replaced by a fresh temporary folder; on a cluster it
+    is an error, because a machine-local folder is not shared.
     """
-    root = spark.conf.get(_WORKSPACE_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(_WORKSPACE_KEY, None) or context.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if context.master.startswith("local-cluster") or not context.master.startswith("local"):
             raise RuntimeError(f"{_WORKSPACE_KEY} must name a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="cartwheel-")
-        spark.conf.set(_WORKSPACE_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
