@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, ngram_join, packing, token_files, url_rules, warc
+from cartwheel.llm import decontamination, language_model, nearest, ngram_join, packing, quality, token_files, toxicity, url_rules, warc
 from cartwheel.session import new_run_dir
 
 #: Hosts and paths that the crawl allows or blocks.
@@ -26,6 +26,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _fold(count: int) -> Column:
+    """Whether a document belongs to the held-out one of `count` folds, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % count == 2
+
+
 def _tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -35,6 +40,14 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ngram_join.join_similar(_table(spark, tables_dir, "documents"))
 
 
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the documents, by a checksum of their id, is never trained on."""
+    documents, labels, held_out = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _fold(4)
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_score(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document's tokens lie in training sequences of 2,048 tokens, with a checksum per piece."""
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer_path())
@@ -62,3 +75,22 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold at least half of a benchmark item, in any order."""
     return decontamination.find_benchmark_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for quality; a quarter of the labels, by a checksum of the doc_id, is never trained on."""
+    documents, labels, held_out = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _fold(4)
+    model = quality.fit_quality(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), quality.quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all embeddings."""
+    embeddings = _table(spark, tables_dir, "embeddings")
+    return nearest.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
+
+
+def scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model that never saw a seventh of the documents."""
+    return language_model.score_texts(_table(spark, tables_dir, "documents"), ~_fold(7))
