@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours are aggregated before the shuffle, so a node with very many
     edges is no bottleneck.
     """
-    stars = checkpointed(_hook(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct()))
+    # what produces the edges may be costly, and hooking reads them more than once
+    ordered = checkpointed(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct())
+    stars = checkpointed(_hook(ordered))
     before = None
     while (now := stars.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()) != before and now[0]:
         before = now
