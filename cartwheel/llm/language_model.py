@@ -144,7 +144,7 @@ def train_batch(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], be
         model[name] -= rate * grad / (np.sqrt(squares[name]) + 1e-6)
 
 
-def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> dict[str, np.ndarray]:
+def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 1) -> dict[str, np.ndarray]:
     """Train on all `docs`; after each pass the tasks' models are averaged, weighted by their tokens."""
     model = init_model(vocabulary)
     names, end = list(model), _end_class(vocabulary)
