@@ -91,18 +91,20 @@ def _find(texts: pa.Array, seeds: Seeds, shortest: int, coverage: float) -> list
         return found
     place = np.minimum(np.searchsorted(seeds.prints, prints), len(seeds.prints) - 1)
     hit = np.flatnonzero(seeds.prints[place] == prints)
+    if not len(hit):
+        return found
     counts = np.diff(seeds.starts)[place[hit]]
     ends = np.cumsum(counts)
-    source = np.repeat(seeds.starts[place[hit]] - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+    source = np.repeat(seeds.starts[place[hit]] - (ends - counts), counts) + np.arange(ends[-1])
     text, at = np.repeat(text[hit], counts).astype(np.int64), np.repeat(position[hit], counts).astype(np.int64)
     item, of = seeds.item[source], seeds.position[source]
     order = np.lexsort((at, at - of, item, text))
     text, item, at, of = text[order], item[order], at[order], of[order]
     same = (np.diff(text) == 0) & (np.diff(item) == 0)
-    first = np.flatnonzero(np.concatenate([[True], ~(same & (np.diff(at) == 1) & (np.diff(of) == 1))])) if len(at) else np.empty(0, int)
+    first = np.flatnonzero(np.concatenate([[True], ~(same & (np.diff(at) == 1) & (np.diff(of) == 1))]))
     length = np.diff(np.append(first, len(at))) + shortest - 1
     text, item, at, of = text[first], item[first], at[first], of[first]
-    pairs = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)])) if len(at) else np.empty(0, int)
+    pairs = np.flatnonzero(np.concatenate([[True], (np.diff(text) != 0) | (np.diff(item) != 0)]))
     for start, end in zip(pairs.tolist(), np.append(pairs[1:], len(at)).tolist(), strict=True):
         words = int(seeds.item_words[item[start]])
         if length[start:end].sum() >= coverage * words:

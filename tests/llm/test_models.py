@@ -1,0 +1,84 @@
+"""Held-out accuracy and odd inputs of the trained operators."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from cartwheel.llm.language_model import score_texts
+from cartwheel.llm.quality import fit_quality, quality_score
+from cartwheel.llm.recurrent import init_network, loss_gradients
+from cartwheel.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
+
+
+def made_up_texts(count: int, seed: int) -> tuple[list[str], np.ndarray]:
+    """Random words; a made-up insult stands somewhere in every fifth text."""
+    rng = np.random.default_rng(seed)
+    labels = (np.arange(count) % 5 == 0).astype(int)
+    texts = []
+    for toxic in labels:
+        words = [f"w{k}" for k in rng.integers(0, 300, rng.integers(5, 200))]
+        if toxic:
+            words.insert(int(rng.integers(0, len(words))), "grumbleface")
+        texts.append(" ".join(words))
+    return texts, labels
+
+
+def test_toxicity_on_new_texts():
+    model = train_toxicity(*made_up_texts(400, 0), steps=200)
+    texts, labels = made_up_texts(200, 1)
+    scores = model.score(pa.array(texts))
+    assert ((scores >= 0.3) == labels).mean() > 0.95
+    assert (model.score(pa.array([None, "", " "], pa.string())) < 0.3).all()
+
+
+def test_gradients_match_differences():
+    rng = np.random.default_rng(0)
+    net = {name: x.astype(np.float64) for name, x in init_network(3, 2, 0).items()}
+    inputs, filled, labels = rng.standard_normal((4, 3, 3)), np.array([[1, 1, 1], [1, 1, 1], [1, 1, 0], [1, 0, 0]], bool), np.array([1.0, 0.0, 1.0])
+
+    def loss() -> float:
+        logits = loss_gradients(net, inputs, filled, labels, np.ones(3))[0]
+        return float(np.mean(np.log1p(np.exp(logits)) - labels * logits))
+
+    _, grads, _ = loss_gradients(net, inputs, filled, labels, np.ones(3))
+    for name in net:
+        place = tuple(0 for _ in net[name].shape)
+        net[name][place] += 1e-4
+        up = loss()
+        net[name][place] -= 2e-4
+        down = loss()
+        net[name][place] += 1e-4
+        assert grads[name][place] == pytest.approx((up - down) / 2e-4, abs=1e-3)
+
+
+def test_classifiers_on_tables(spark, sf001):
+    docs, labels = spark.read.parquet(f"{sf001}/documents.parquet"), spark.read.parquet(f"{sf001}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    toxic, good = fit_toxicity(docs, labels.where(~held_out)), fit_quality(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", toxicity_score(toxic, F.col("text")).alias("t"), quality_score(good).alias("q")).join(labels, "doc_id").where(held_out).toPandas()
+    assert ((scored.q >= 0.5) == scored.quality).mean() > 0.9
+    assert scored.t[scored.toxic == 1].median() > scored.t[scored.toxic == 0].median()
+    odd = spark.createDataFrame([(None, None, None, None), ("", "xx", "", -1)], "text string, lang string, source string, n_chars long")
+    assert all(0 <= r[0] <= 1 for r in odd.select(quality_score(good)).collect())
+
+
+def test_language_model(spark):
+    rng = np.random.default_rng(3)
+    # two made-up languages that share no words
+    texts = [" ".join(f"{'ab'[k % 2]}{n}" for n in rng.zipf(1.5, 80) % 50) for k in range(200)] + ["", None, "never seen"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = score_texts(docs, F.col("doc_id") % 4 != 1).collect()
+    tokens = {k: [*(text or "").split(), None] for k, text in enumerate(texts)}
+    counts = Counter(word for k, words in tokens.items() if k % 4 != 1 for word in words)
+    total = sum(counts.values())
+    for r in rows:
+        words = tokens[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens, r.held_out) == (len(words), sum(w in counts for w in words), total, r.doc_id % 4 == 1)
+        assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), abs=1e-6)
+    assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
