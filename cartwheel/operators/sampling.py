@@ -36,8 +36,7 @@ def sample_with_replacement(df: DataFrame, n: int, seed: int, order_key: str, dr
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int, identity: Sequence[str]) -> DataFrame:
     """Each row kept independently with probability ``fraction``.
 
-    ``identity`` columns must tell every row apart, copies included (for a
-    Parquet scan, the file name and ``_metadata.row_index``); the decision is
+    ``identity`` columns must tell every row apart, copies included; the decision is
     a seeded hash of them. A narrow filter: no shuffle.
     """
     keys = [F.col(c) for c in identity]

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -69,5 +69,5 @@ def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
     table with one row per key of a bounded key space.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return counts.withColumn("_total", total).where(F.col("rows") >= F.col("_total") * F.lit(share)).drop("_total")
+    total = counts.agg(F.sum("rows").alias("_total"))  # one row
+    return counts.crossJoin(F.broadcast(total)).where(F.col("rows") >= F.col("_total") * F.lit(share)).drop("_total")

@@ -400,11 +400,12 @@ def merge_into_orders_table(
             .select(*ORDER_COLUMNS, "order_bucket")
         )
         rows = rows.unionByName(stored)
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     merged = checkpointed(current_orders(rows.drop("order_bucket")).withColumn("order_bucket", bucket))
     (
-        merged.repartition("order_bucket")
+        merged.repartitionByRange("order_bucket", "order_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_bucket")
@@ -428,7 +429,7 @@ def merge_order_versions(current: DataFrame | None, incoming: DataFrame) -> Data
 # Incremental monthly revenue
 # ---------------------------------------------------------------------------
 
-MONTHLY_STATE = "revenue_month date, amount_sum decimal(38,2), amounts bigint, rows bigint, last_slice bigint"
+MONTHLY_STATE = "revenue_month date, amount_sum decimal(38,2), amounts bigint, rows bigint, slices array<bigint>"
 
 
 def monthly_delta(rows: DataFrame) -> DataFrame:
@@ -447,9 +448,9 @@ def monthly_delta(rows: DataFrame) -> DataFrame:
 def merge_monthly_slice(state: DataFrame, slice_rows: DataFrame, slice_id: int) -> DataFrame:
     """Adds one slice of order rows to the monthly state.
 
-    Only months the slice touches change. Each month remembers the last slice
-    merged into it, and a slice whose id is not above it is ignored for that
-    month, so re-running a merged slice changes nothing.
+    Only months the slice touches change. Each month remembers the slices
+    merged into it, so merging one again changes nothing, and slices may come
+    in any order.
     """
     delta = monthly_delta(slice_rows).select(
         "revenue_month",
@@ -458,7 +459,8 @@ def merge_monthly_slice(state: DataFrame, slice_rows: DataFrame, slice_id: int)
         F.col("rows").alias("d_rows"),
     )
     joined = state.join(delta, "revenue_month", "full_outer")
-    apply = F.col("d_rows").isNotNull() & (F.coalesce(F.col("last_slice"), F.lit(-1)) < F.lit(slice_id))
+    merged = F.coalesce(F.col("slices"), F.array().cast("array<bigint>"))
+    apply = F.col("d_rows").isNotNull() & ~F.array_contains(merged, F.lit(slice_id).cast("long"))
     return joined.select(
         "revenue_month",
         F.when(apply, F.coalesce(F.col("amount_sum"), F.lit(0)) + F.coalesce(F.col("d_sum"), F.lit(0)))
@@ -467,7 +469,7 @@ def merge_monthly_slice(state: DataFrame, slice_rows: DataFrame, slice_id: int)
         .alias("amount_sum"),
         F.when(apply, F.coalesce(F.col("amounts"), F.lit(0)) + F.col("d_amounts")).otherwise(F.col("amounts")).alias("amounts"),
         F.when(apply, F.coalesce(F.col("rows"), F.lit(0)) + F.col("d_rows")).otherwise(F.col("rows")).alias("rows"),
-        F.when(apply, F.lit(slice_id)).otherwise(F.col("last_slice")).cast("long").alias("last_slice"),
+        F.when(apply, F.array_append(merged, F.lit(slice_id).cast("long"))).otherwise(merged).alias("slices"),
     ).where(F.col("rows").isNotNull())
 
 

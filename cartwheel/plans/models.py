@@ -48,12 +48,12 @@ def kmeans_rfm_segments(customers: DataFrame, orders: DataFrame, as_of: AsOf = N
 PROPENSITY_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "orders_last_90d", "active_months"]
 
 
-def propensity_features(customers: DataFrame, orders: DataFrame, cutoff: dt.date) -> DataFrame:
+def propensity_features(customers: DataFrame, orders: DataFrame, cutoff: dt.date, registered_only: bool = True) -> DataFrame:
     """Per customer, features of the order history strictly before ``cutoff``.
 
     Customers without history get recency 9999 and zero counts. Customers
-    registered on or after ``cutoff`` are left out; an unknown registration
-    day counts as tenure 0.
+    registered on or after ``cutoff`` are left out with ``registered_only``;
+    otherwise, like those without a registration day, they have tenure 0.
     """
     day = F.lit(cutoff)
     history = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < day))
@@ -64,16 +64,17 @@ def propensity_features(customers: DataFrame, orders: DataFrame, cutoff: dt.date
         F.count_if(F.col("order_date") >= F.date_sub(day, 90)).alias("orders_last_90d"),
         F.count_distinct(month_start(F.col("order_date"))).alias("active_months"),
     )
+    if registered_only:
+        customers = customers.where(F.col("registration_date").isNull() | (F.col("registration_date") < day))
     return (
-        customers.where(F.col("registration_date").isNull() | (F.col("registration_date") < day))
-        .select("customer_id", "registration_date")
+        customers.select("customer_id", "registration_date")
         .join(per_customer, "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce(F.datediff(day, F.col("last_order_date")), F.lit(9999)).cast("double").alias("recency_days"),
             F.coalesce(F.col("frequency"), F.lit(0)).cast("double").alias("frequency"),
             F.coalesce(F.col("monetary"), F.lit(0.0)).alias("monetary"),
-            F.coalesce(F.datediff(day, F.col("registration_date")), F.lit(0)).cast("double").alias("tenure_days"),
+            F.greatest(F.datediff(day, F.col("registration_date")), F.lit(0)).cast("double").alias("tenure_days"),
             F.coalesce(F.col("orders_last_90d"), F.lit(0)).cast("double").alias("orders_last_90d"),
             F.coalesce(F.col("active_months"), F.lit(0)).cast("double").alias("active_months"),
         )
@@ -124,7 +125,7 @@ def churn_propensity(customers: DataFrame, orders: DataFrame, as_of: dt.date, ho
     Columns: ``customer_id, order_probability, will_order, churn_risk``.
     """
     model, _ = churn_propensity_model(customers, orders, as_of, horizon_days)
-    scored = model.transform(propensity_features(customers, orders, as_of))
+    scored = model.transform(propensity_features(customers, orders, as_of, registered_only=False))
     p = vector_to_array(F.col("probability"))[1]
     return scored.select(
         "customer_id",

@@ -44,7 +44,7 @@ def write_clustered_orders(
     (
         orders.withColumn("order_year", F.year("order_date"))
         .repartitionByRange(files, "order_year", "customer_id", "order_date")
-        .sortWithinPartitions("customer_id", "order_date")
+        .sortWithinPartitions("order_year", "customer_id", "order_date")
         .write.partitionBy("order_year")
         .option("parquet.bloom.filter.enabled#product_id", "true")
         .option("path", location)

@@ -28,14 +28,14 @@ SEED_CUSTOMERS = [
 
 # (name, category, price, stock), in insertion order.
 SEED_PRODUCTS = [
-    ("Laptop Pro 15", "Electronics", "1299.99", 50),
-    ("Wireless Mouse", "Electronics", "29.99", 200),
-    ("Cable Organiser", "Accessories", "12.99", 300),
-    ("Smartphone X", "Electronics", "399.99", 80),
-    ("Laptop Sleeve", "Accessories", "89.99", 150),
-    ("Bluetooth Speaker", "Electronics", "59.99", 120),
-    ("Screen Cleaner", "Accessories", "19.99", 400),
-    ("Phone Stand", "Accessories", "39.99", 250),
+    ("Espresso Machine", "Electronics", "1299.99", 50),
+    ("Kitchen Timer", "Electronics", "29.99", 200),
+    ("Tea Towel", "Accessories", "12.99", 300),
+    ("Stand Mixer", "Electronics", "399.99", 80),
+    ("Carving Board", "Accessories", "89.99", 150),
+    ("Milk Frother", "Electronics", "59.99", 120),
+    ("Oven Glove", "Accessories", "19.99", 400),
+    ("Recipe Book Holder", "Accessories", "39.99", 250),
 ]
 
 # (customer id, product id, order date, quantity), in insertion order.

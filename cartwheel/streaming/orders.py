@@ -149,10 +149,10 @@ def daily_revenue_late_split(
     """
     daily_dir = f"{work_dir}/daily"
     day_start = F.unix_date("order_date").cast("long") * _DAY_SECONDS
-    arrival = F.unix_seconds("created_at")
+    arrival = F.unix_micros("created_at")
     status = (
         F.when(F.col("order_date").isNull() | F.col("created_at").isNull(), "rejected")
-        .when(arrival > day_start + late_hours * 3600, "late")
+        .when(arrival > (day_start + late_hours * 3600) * 1_000_000, "late")
         .otherwise("on_time")
     )
 

@@ -25,11 +25,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 
 def file_stream(spark: SparkSession, folder: str, stem: str, schema: T.StructType, max_files: int | None = None) -> DataFrame:
-    """Parquet files ``<stem>*.parquet`` of ``folder`` as a stream, under ``schema``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{stem}*.parquet")
+    """The Parquet tables ``<stem>*.parquet`` of ``folder`` as a stream, under ``schema``; each is a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{stem}*.parquet")
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> None:
@@ -52,7 +52,9 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     with_id = T.StructType([*schema.fields, T.StructField("micro_batch", T.LongType(), True)])
     try:
         return spark.read.schema(with_id).parquet(folder)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], with_id)
 
 
