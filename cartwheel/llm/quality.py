@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm.logistic import fit_logistic, predict_logistic
+from cartwheel.llm.training import fit_in_task
 from cartwheel.llm.words import split_words, text_slices
 
 ENDINGS = 256
@@ -123,10 +124,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Quali
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
     other = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id")).limit(sample)
     chosen = known.unionByName(other, allowMissingColumns=True)
-    rows = docs.select("doc_id", *_COLUMNS).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(3 * sample).toArrow().combine_chunks()
-    is_known = rows.column("quality").is_valid()
-    part = lambda mask: (rows.filter(mask).select(_COLUMNS).combine_chunks().to_batches() or [pa.RecordBatch.from_pylist([], schema=rows.select(_COLUMNS).schema)])[0]
-    return train_quality(part(is_known), rows.column("quality").drop_null().to_numpy(), part(pc.invert(is_known)))
+    rows = docs.select("doc_id", *_COLUMNS).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(3 * sample)
+
+    def train(batch: pa.RecordBatch) -> QualityModel:
+        is_known = batch.column("quality").is_valid()
+        part = lambda mask: batch.select(_COLUMNS).filter(mask)
+        return train_quality(part(is_known), batch.column("quality").drop_null().to_numpy(), part(pc.invert(is_known)))
+
+    return fit_in_task(rows, train)
 
 
 def quality_score(model: QualityModel) -> Column:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.logistic import fit_logistic, predict_logistic
 from cartwheel.llm.recurrent import DIRECTIONS, Adam, init_network, loss_gradients, window_logits
+from cartwheel.llm.training import fit_in_task
 from cartwheel.llm.words import Words, mix, split_words, text_slices
 
 WINDOW = 32
@@ -181,8 +182,8 @@ def train_toxicity(texts: list[str | None], labels: np.ndarray, seed: int = 0, s
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> ToxicityModel:
     """Train on at most `sample` rows of `labels` (doc_id, toxic), chosen by a hash of the doc_id. Null texts count as empty."""
     chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").limit(2 * sample).toPandas()
-    return train_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy())
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").limit(2 * sample)
+    return fit_in_task(rows, lambda batch: train_toxicity(batch.column("text").to_pylist(), batch.column("toxic").to_numpy()))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
