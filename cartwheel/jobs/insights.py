@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.jobs import report_day
-from cartwheel.plans import insights
+from cartwheel.plans import insights, lifecycle, order_audit
 from cartwheel.sources.extracts import read_shop
 
 
@@ -76,6 +78,31 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insights.cohort_retention(shop.customers, shop.orders)
 
 
+def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered order rows and revenue by month and by why they do or don't count."""
+    shop = read_shop(spark, tables_dir)
+    return order_audit.revenue_reconciliation(shop.orders, shop.customers, shop.products)
+
+
+def refund_adjusted_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue net of refunds."""
+    return lifecycle.refund_adjusted_revenue(read_shop(spark, tables_dir).orders)
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projected 12-month spend of every customer."""
+    shop = read_shop(spark, tables_dir)
+    return lifecycle.customer_lifetime_value(shop.customers, shop.orders, report_day(spark))
+
+
+def churn_status_transitions(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2022, 1, 1), last: dt.date = dt.date(2026, 6, 1)
+) -> DataFrame:
+    """Monthly movement of customers between churn statuses, from month ``first`` to month ``last``."""
+    shop = read_shop(spark, tables_dir)
+    return lifecycle.churn_status_transitions(shop.customers, shop.orders, first, last)
+
+
 def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary scores of every buyer."""
     shop = read_shop(spark, tables_dir)

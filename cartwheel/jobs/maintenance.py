@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.jobs import report_day
-from cartwheel.plans import maintenance, reports
+from cartwheel.plans import cleaning, maintenance, reports
 from cartwheel.session import new_run_dir, parts_for_rows
 from cartwheel.sources import jdbc
-from cartwheel.sources.catalog import register_extracts, switch_tables, write_files
+from cartwheel.sources.catalog import register_extracts, switch_tables, table_location, write_files
 from cartwheel.sources.extracts import read_extract, read_shop
 from cartwheel.sources.layout import write_clustered_orders as write_clustered
 
@@ -31,6 +31,11 @@ def shop_database(spark: SparkSession) -> str:
     return spark.conf.get(DATABASE_KEY, "shop")
 
 
+def extract_database(spark: SparkSession) -> str:
+    """Catalog database for the extracts as delivered, apart from the maintained tables."""
+    return f"{shop_database(spark)}_extracts"
+
+
 def seed_fixture_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the shop database's content with the literal seed rows.
 
@@ -50,13 +55,24 @@ def load_shop_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.counts
 
 
-def cascade_delete_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies customer delete requests to the customer and order tables."""
-    database = shop_database(spark)
-    register_extracts(spark, tables_dir, database)
+def _database_to_change(spark: SparkSession, tables_dir: str, database: str | None) -> str:
+    """The named database, or the extracts' own one with the tables as delivered."""
+    if database is None:
+        database = extract_database(spark)
+        register_extracts(spark, tables_dir, database)
+    return database
+
+
+def cascade_delete_customers(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Applies the folder's customer delete requests to the customer and order tables of ``database``.
+
+    Without one, the extracts are registered in a database of their own and
+    changed there; their files stay as they are.
+    """
+    database = _database_to_change(spark, tables_dir, database)
     return maintenance.cascade_delete_customers(
         spark,
-        spark.table(f"{database}.delete_requests"),
+        read_extract(spark, tables_dir, "delete_requests"),
         spark.table(f"{database}.customers"),
         spark.table(f"{database}.orders"),
         new_run_dir(spark, "cascade_delete"),
@@ -64,13 +80,12 @@ def cascade_delete_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def restrict_delete_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Applies product delete requests, refusing products still ordered."""
-    database = shop_database(spark)
-    register_extracts(spark, tables_dir, database)
+def restrict_delete_products(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Applies product delete requests, refusing products still ordered, to ``database`` or a registered copy of the extracts."""
+    database = _database_to_change(spark, tables_dir, database)
     return maintenance.restrict_delete_products(
         spark,
-        spark.table(f"{database}.delete_requests"),
+        read_extract(spark, tables_dir, "delete_requests"),
         spark.table(f"{database}.products"),
         spark.table(f"{database}.orders"),
         new_run_dir(spark, "restrict_delete"),
@@ -78,11 +93,14 @@ def restrict_delete_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def append_customer_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the uploaded signups into a copy of the customer table."""
+def append_customer_signups(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Merges the uploaded signups into the customer table of ``database``, or into a copy of the customer extract."""
     run = new_run_dir(spark, "signups")
-    customers_location = f"{run}/customers"
-    write_files(read_extract(spark, tables_dir, "shop_customers"), customers_location)
+    if database is None:
+        database, customers_location = extract_database(spark), f"{run}/customers"
+        write_files(read_extract(spark, tables_dir, "shop_customers"), customers_location)
+    else:
+        customers_location = table_location(spark, f"{database}.customers")
     outcome = maintenance.append_customer_signups(
         spark,
         read_extract(spark, tables_dir, "customer_signups"),
@@ -90,10 +108,24 @@ def append_customer_signups(spark: SparkSession, tables_dir: str) -> DataFrame:
         customers_location,
         f"{run}/quarantine",
     )
-    switch_tables(spark, {f"{shop_database(spark)}.customers": customers_location})
+    switch_tables(spark, {f"{database}.customers": customers_location})
     return outcome
 
 
+def standardise_labels(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Gives countries and categories one spelling each, in ``database`` or a registered copy of the extracts."""
+    database = _database_to_change(spark, tables_dir, database)
+    tables = {table: f"{database}.{table}" for table in ("customers", "products")}
+    return cleaning.standardise_labels(spark, *map(spark.table, tables.values()), new_run_dir(spark, "labels"), tables)
+
+
+def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Merges accounts that share an email, in ``database`` or a registered copy of the extracts."""
+    database = _database_to_change(spark, tables_dir, database)
+    tables = {table: f"{database}.{table}" for table in ("customers", "orders")}
+    return cleaning.merge_duplicate_accounts(spark, *map(spark.table, tables.values()), new_run_dir(spark, "accounts"), tables)
+
+
 def upsert_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merges the raw order rows into an orders table keyed by order id.
 

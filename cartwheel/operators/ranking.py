@@ -28,14 +28,13 @@ from cartwheel.operators.lineage import checkpointed
 
 # Target number of distinct values (or rows) ranked by one task.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
 _BUCKET = "_range_bucket"
 
 
 def _bucket_count(n: int, buckets: int | None) -> int:
     if buckets is not None:
         return max(1, int(buckets))
-    return max(1, min(MAX_BUCKETS, -(-n // ROWS_PER_BUCKET)))
+    return max(1, -(-n // ROWS_PER_BUCKET))
 
 
 def _with_range_bucket(df: DataFrame, key: Column, n_buckets: int) -> DataFrame:
@@ -58,7 +57,7 @@ def _with_offsets(bucketed: DataFrame, totals: dict[int, int]) -> tuple[DataFram
     """Adds ``_offset``, the total of all earlier buckets, and returns the grand total.
 
     One bucket needs no join. Otherwise the offsets are a table with one row
-    per bucket (at most ``MAX_BUCKETS``), broadcast into an equi-join.
+    per bucket, so one for every ``ROWS_PER_BUCKET`` values, broadcast into an equi-join.
     """
     buckets = sorted(totals)
     offsets = [0, *itertools.accumulate(totals[b] for b in buckets)]

@@ -22,6 +22,7 @@ from cartwheel.operators.lineage import checkpointed
 from cartwheel.operators.ranking import assign_consecutive_ids
 from cartwheel.operators.versions import current_orders
 from cartwheel.plans import reports
+from cartwheel.plans.order_audit import audit_orders
 from cartwheel.plans.quality import check_foreign_keys, duplicate_keys
 from cartwheel.schema import MONEY, MONEY_LIMIT, ORDER_COLUMNS, RAW_ORDERS, SUM_MONEY, TEXT_LIMITS
 from cartwheel.sources import seed
@@ -122,40 +123,6 @@ def validate_products(products: DataFrame) -> DataFrame:
     return products.withColumn("reason", reason)
 
 
-def validate_orders(orders: DataFrame, customer_ids: DataFrame, product_ids: DataFrame) -> DataFrame:
-    """Adds ``reason`` to the current version of each order id.
-
-    Earlier versions are ``superseded``; exact re-deliveries of the current
-    version are dropped as copies. A current row is rejected for a missing
-    field, an amount outside DECIMAL(10,2), or a customer or product that is
-    not being loaded.
-    """
-    current = current_orders(orders)
-    known_c = customer_ids.select("customer_id").distinct().withColumn("_known_c", F.lit(True))
-    known_p = product_ids.select("product_id").distinct().withColumn("_known_p", F.lit(True))
-    reason = (
-        F.when(_any_null(["customer_id", "product_id", "order_date", "quantity", "total_amount"]), "missing_field")
-        .when(F.abs(F.col("total_amount")) >= MONEY_LIMIT, "out_of_range")
-        .when(F.col("_known_c").isNull(), "unknown_customer")
-        .when(F.col("_known_p").isNull(), "unknown_product")
-    )
-    checked = (
-        current.join(known_c, "customer_id", "left")
-        .join(known_p, "product_id", "left")
-        .withColumn("reason", reason)
-        .select(*orders.columns, "reason")
-    )
-    cols = orders.columns
-    chosen = current.select(*[F.col(c).alias(f"_c_{c}") for c in cols])
-    superseded = (
-        orders.join(chosen, orders["order_id"] == chosen["_c_order_id"], "inner")
-        .where(~F.struct(*[F.col(c) for c in cols]).eqNullSafe(F.struct(*[F.col(f"_c_{c}") for c in cols])))
-        .select(*cols)
-        .withColumn("reason", F.lit("superseded"))
-    )
-    return checked.unionByName(superseded)
-
-
 @dataclass(frozen=True)
 class LoadResult:
     """Counts per table and the folders written."""
@@ -189,14 +156,13 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
 
     loaded_c = spark.read.parquet(locations["customers"])
     loaded_p = spark.read.parquet(locations["products"])
-    orders = checkpointed(validate_orders(raw.orders, loaded_c, loaded_p))
+    orders = checkpointed(audit_orders(raw.orders, loaded_c, loaded_p))
     write_files(
-        orders.where(F.col("reason").isNull())
-        .drop("reason")
-        .withColumn("total_amount", F.col("total_amount").cast(MONEY)),
+        orders.where(F.col("cause") == "ok").drop("cause", "rows").withColumn("total_amount", F.col("total_amount").cast(MONEY)),
         locations["orders"],
     )
-    write_files(orders.where(F.col("reason").isNotNull()), quarantine["orders"])
+    rejected = orders.where(F.col("cause") != "ok").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+    write_files(rejected.drop("rows", "_copy").withColumnRenamed("cause", "reason"), quarantine["orders"])
 
     loaded_o = spark.read.parquet(locations["orders"])
     problems = {

@@ -179,20 +179,23 @@ def top_spenders(customers: DataFrame, orders: DataFrame, pct: int = 5, buckets:
     The test is ``round(100 * rank / customers, 2) <= pct`` over *all*
     customers, buyers or not, so ties can admit more than ``pct`` percent and
     fewer than ``100 / pct`` customers admit nobody. Sorted by spend, highest first.
+    Only numbers are ranked; names and emails join what is left after the cut.
     """
-    spending = customer_spending(customers, orders)
+    totals = customer_order_totals(orders).select("customer_id", "total_orders", "total_spent", "amount_rows")
+    spending = customers.select("customer_id").join(totals, "customer_id", "left")
     n_customers = customers.count()
     ranked = global_rank(spending, "total_spent", rank_col="spending_rank", descending=True, buckets=buckets)
     share = round_div(F.col("spending_rank") * F.lit(100), F.lit(n_customers))
     return (
         ranked.where(share <= F.lit(pct))
+        .join(customers.select("customer_id", "customer_name", "email"), "customer_id")
         .select(
             "customer_id",
             "customer_name",
             "email",
-            "total_orders",
+            F.coalesce(F.col("total_orders"), F.lit(0)).cast("long").alias("total_orders"),
             "total_spent",
-            "avg_order_value",
+            round_div(F.col("total_spent"), F.col("amount_rows")).cast(SUM_MONEY).alias("avg_order_value"),
             "spending_rank",
             F.lit(f"Top {pct}%").alias("segment"),
         )
@@ -251,37 +254,20 @@ def table_row_counts(customers: DataFrame, products: DataFrame, orders: DataFram
 
 
 FIRST_ORDERS_SORT = ["order_date", "order_id", "product_id", "quantity", "total_amount", "customer_id"]
-FIRST_ORDERS_MAX_CANDIDATES = 1_000_000
 
 
 def first_orders(orders: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest order rows of known customers, with the buyer's name.
 
     Sorted by date, then order id, product, quantity and amount, nulls first
-    (the customer id last, so that only identical rows tie). Rather than join every order row to the customer table for ``n`` rows, the
-    earliest ``m`` order rows are taken map-side (``TakeOrderedAndProject``)
-    and broadcast into a join with the customers; ``m`` grows until ``n`` of
-    them have a known customer or all rows are taken. Since the joined rows
-    keep the order rows' order, this is exact. Past
-    ``FIRST_ORDERS_MAX_CANDIDATES`` candidates the broadcast would no longer
-    be small, and an ordinary join followed by a top-``n`` is used instead.
+    (the customer id last, so that only identical rows tie). Each task keeps
+    only its own first ``n`` joined rows (``TakeOrderedAndProject``).
     """
     dated = orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull())
-    names = customers.select("customer_id", "customer_name")
     order = [F.col(c).asc_nulls_first() for c in FIRST_ORDERS_SORT]
-    m = max(4 * n, 64)
-    joined = None
-    while m <= FIRST_ORDERS_MAX_CANDIDATES:
-        head = dated.orderBy(*order).limit(m)
-        candidate = F.broadcast(head).join(names, "customer_id", "inner")
-        if candidate.count() >= n or head.count() < m:
-            joined = candidate
-            break
-        m *= 4
-    if joined is None:
-        joined = dated.join(names, "customer_id", "inner")
     return (
-        joined.orderBy(*order)
+        dated.join(customers.select("customer_id", "customer_name"), "customer_id")
+        .orderBy(*order)
         .limit(n)
         .select(
             "order_id",
@@ -396,15 +382,15 @@ FROM rows
 
 
 def publish_mart_view(
-    spark: SparkSession, view: str, customers_table: str, orders_table: str, as_of: dt.date | None = None
+    spark: SparkSession, view: str, customers_table: str, orders_table: str, day_table: str | None = None
 ) -> DataFrame:
     """Creates a persistent catalog view of the mart over catalog tables.
 
     Unlike a temporary view it outlives the session, so a BI tool reading the
-    shared catalog sees it. Without ``as_of`` the recency is computed with
-    ``current_date()`` at every read.
+    shared catalog sees it. At every read, recency is computed for the ``day``
+    in the one-row table ``day_table``, or for today where none is named.
     """
-    day = "current_date()" if as_of is None else f"DATE '{as_of.isoformat()}'"
+    day = "current_date()" if day_table is None else f"(SELECT max(day) FROM {day_table})"
     body = MART_VIEW_SQL.format(orders=orders_table, customers=customers_table, as_of=day)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
     return spark.table(view)

@@ -84,6 +84,11 @@ def register_extracts(spark: SparkSession, tables_dir: str, database: str) -> No
         spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{extract_path(tables_dir, stem)}'")
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds a catalog table's files."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+
+
 def write_files(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
     """Writes ``df`` as Parquet to a new folder; fails if the folder exists."""
     writer = df.write.mode("errorifexists")

@@ -33,6 +33,8 @@ def test_load_is_repeatable_and_switches_tables(spark, sf0001, tmp_path):
     assert dict(loaded.dtypes)["total_amount"] == "decimal(10,2)"
     quarantined = spark.read.parquet(str(tmp_path / "b" / "quarantine" / "orders"))
     assert quarantined.where(F.col("reason").isNull()).count() == 0
+    rejected = {r.table_name: r.rows_rejected for r in second.counts.collect()}
+    assert rejected == {t: spark.read.parquet(str(tmp_path / "b" / "quarantine" / t)).count() for t in rejected}
 
 
 def test_signups_rerun_adds_nothing(spark, sf0001, tmp_path):
@@ -169,19 +171,59 @@ def test_recreating_the_database_never_drops_managed_tables(spark, tmp_path):
     assert (own_folder / "notes.txt").read_text() == "kept"
 
 
-def test_persistent_mart_view_matches_the_dataframe_mart(spark, sf0001):
-    import datetime as dt
-
+def test_mart_view_matches_the_dataframe_mart_and_follows_the_day(spark, sf0001, tmp_path):
     from cartwheel.plans import reports
-    from cartwheel.sources.catalog import register_extracts
+    from cartwheel.sources.catalog import register_extracts, switch_tables
 
     register_extracts(spark, sf0001, "mart_view_db")
     as_of = dt.date(2026, 7, 1)
-    view = reports.publish_mart_view(spark, "mart_view_db.vw_mart", "mart_view_db.customers", "mart_view_db.orders", as_of)
     shop = read_shop(spark, sf0001)
+
+    def set_day(day, location):
+        spark.createDataFrame([(day,)], "day date").write.parquet(location)
+        switch_tables(spark, {"mart_view_db.report_day": location})
+
+    set_day(as_of, str(tmp_path / "first"))
+    view = reports.publish_mart_view(
+        spark, "mart_view_db.vw_mart", "mart_view_db.customers", "mart_view_db.orders", "mart_view_db.report_day"
+    )
     expected = reports.customer_order_mart(shop.customers, shop.orders, as_of)
     assert view.columns == expected.columns
     assert _bag(view) == _bag(expected)
+    later = as_of + dt.timedelta(days=45)
+    set_day(later, str(tmp_path / "second"))
+    assert _bag(spark.table("mart_view_db.vw_mart")) == _bag(reports.customer_order_mart(shop.customers, shop.orders, later))
+
+
+def test_reports_leave_the_maintained_tables_alone(spark, sf0001):
+    from cartwheel.jobs import maintenance as jobs
+    from cartwheel.jobs import reports as report_jobs
+
+    jobs.load_shop_tables(spark, sf0001)
+    removed = {r.table_name: r.rows_removed for r in jobs.cascade_delete_customers(spark, sf0001, "shop").collect()}
+    assert removed["customers"] > 0
+    kept = spark.table("shop.customers").count()
+    first = jobs.append_customer_signups(spark, sf0001, "shop").where("status = 'added'").count()
+    assert first > 0 and spark.table("shop.customers").count() == kept + first
+    assert jobs.append_customer_signups(spark, sf0001, "shop").where("status = 'added'").count() == 0
+    report_jobs.customer_order_mart(spark, sf0001).count()
+    jobs.cascade_delete_customers(spark, sf0001)
+    requests = read_extract(spark, sf0001, "delete_requests")
+    assert spark.table("shop.customers").count() == kept + first
+    assert spark.table("shop.customers").join(requests, "customer_id", "left_semi").count() == 0
+
+
+def test_cleaned_tables_need_no_second_cleaning(spark, sf0001):
+    from cartwheel.jobs import maintenance as jobs
+    from cartwheel.sources.catalog import register_extracts
+
+    register_extracts(spark, sf0001, "cleaning_db")
+    before = spark.table("cleaning_db.orders").agg(F.count("*"), F.sum("total_amount")).first()
+    jobs.merge_duplicate_accounts(spark, sf0001, "cleaning_db")
+    jobs.standardise_labels(spark, sf0001, "cleaning_db")
+    assert spark.table("cleaning_db.orders").agg(F.count("*"), F.sum("total_amount")).first() == before
+    assert jobs.merge_duplicate_accounts(spark, sf0001, "cleaning_db").count() == 0
+    assert jobs.standardise_labels(spark, sf0001, "cleaning_db").where("stored_value <> standard_value").count() == 0
 
 
 def test_cluster_settings_scale_with_input():
