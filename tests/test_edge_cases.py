@@ -133,10 +133,9 @@ def test_orders_of_customers_registered_after_as_of(spark):
     assert {r.order_date for r in rows} == {D("2025-01-01")}
 
 
-def test_first_orders_falls_back_to_a_plain_join(spark, monkeypatch):
+def test_first_orders_skips_many_unknown_customers(spark):
     from cartwheel.plans import reports as r
 
-    monkeypatch.setattr(r, "FIRST_ORDERS_MAX_CANDIDATES", 10)
     cust = _buyers(spark, 3)
     rows = [(i, 9, 1, D("2024-01-01"), 1, Decimal("1.00")) for i in range(1, 200)]
     rows += [(1000 + i, i, 1, D("2024-02-01"), 1, Decimal("1.00")) for i in (1, 2, 3)]
