@@ -34,7 +34,7 @@ from cartwheel.llm.words import Words, split_words, text_slices
 from cartwheel.operators.lineage import checkpointed
 
 CLASSES, ENDINGS = 256, 96
-CONTEXT, SIZE, NOISE, BATCH = 4, 16, 64, 4096
+CONTEXT, SIZE, NOISE, BATCH = 4, 16, 64, 2048
 #: Counts of at most this many words are sent to every task (16 bytes each).
 SENT_WORDS = 400_000
 _END = np.uint64(0xE0D)  # hash of the token that ends every text
@@ -117,26 +117,48 @@ def init_model(vocabulary: Vocabulary, seed: int = 0) -> dict[str, np.ndarray]:
 
 def contexts(classes: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
     """The classes before every token, nearest first; before the start of a text stands the end token."""
-    place = np.arange(len(classes)) - np.repeat(offsets[:-1], np.diff(offsets))
-    return np.stack([np.where(place >= k, np.roll(classes, k), end) for k in range(1, CONTEXT + 1)])
+    starts, sizes = offsets[:-1], np.diff(offsets)
+    before = np.full((CONTEXT, len(classes)), end)
+    for k, row in enumerate(before, start=1):
+        row[k:] = classes[:-k]
+        for place in range(k):
+            row[starts[sizes > place] + place] = end
+    return before
+
+
+def _predict(model: dict[str, np.ndarray], before: np.ndarray) -> np.ndarray:
+    """Sum of the context vectors, weighted by position: one row per token."""
+    weighted = model["context"] * model["position"][:, None]
+    return sum(table.take(at, axis=0) for table, at in zip(weighted, before, strict=True))
+
+
+def _sum_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each class."""
+    cells = classes[:, None] * SIZE + np.arange(SIZE)
+    return np.bincount(cells.ravel(), weights=rows.ravel(), minlength=CLASSES * SIZE).reshape(CLASSES, SIZE)
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    x = np.tanh(0.5 * x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
 def train_batch(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], before: np.ndarray, target: np.ndarray, noise_share: np.ndarray, rng: np.random.Generator, rate: float = 0.1) -> None:
     """One step of noise-contrastive estimation with noise shared by the batch; changes model and squares (Adagrad)."""
-    read = model["context"][before]  # (position, token, feature)
-    predicted = (read * model["position"][:, None]).sum(axis=0)
+    predicted, wanted = _predict(model, before), model["target"].take(target, axis=0)
     noise = rng.choice(CLASSES, NOISE, p=noise_share)
-    offset = np.log(NOISE * noise_share).astype(np.float32)
-    sigmoid = lambda x: 0.5 + 0.5 * np.tanh(0.5 * x)
-    real = sigmoid((predicted * model["target"][target]).sum(axis=1) + (model["bias"] - offset)[target]) - 1
-    drawn = sigmoid(predicted @ model["target"][noise].T + (model["bias"] - offset)[noise])
-    to_predicted = real[:, None] * model["target"][target] + drawn @ model["target"][noise]
-    sums = lambda at, rows: np.stack([np.bincount(at, weights=column, minlength=CLASSES) for column in rows.T], axis=1)
+    bias = model["bias"] - np.log(NOISE * noise_share).astype(np.float32)
+    real = _sigmoid(np.einsum("tf,tf->t", predicted, wanted) + bias[target]) - 1
+    drawn = _sigmoid(predicted @ model["target"][noise].T + bias[noise])
+    to_predicted = real[:, None] * wanted + drawn @ model["target"][noise]
+    to_weighted = np.stack([_sum_by_class(at, to_predicted) for at in before])  # (position, class, feature)
     grads = {
-        "target": sums(target, real[:, None] * predicted) + sums(noise, drawn.T @ predicted),
+        "target": _sum_by_class(target, real[:, None] * predicted) + _sum_by_class(noise, drawn.T @ predicted),
         "bias": np.bincount(target, weights=real, minlength=CLASSES) + np.bincount(noise, weights=drawn.sum(axis=0), minlength=CLASSES),
-        "position": (read * to_predicted).sum(axis=1),
-        "context": sum(sums(at, to_predicted * weight) for at, weight in zip(before, model["position"], strict=True)),
+        "position": (to_weighted * model["context"]).sum(axis=1),
+        "context": (to_weighted * model["position"][:, None]).sum(axis=0),
     }
     for name, grad in grads.items():
         grad = (grad / len(target)).astype(np.float32)
@@ -182,14 +204,14 @@ def _end_class(vocabulary: Vocabulary) -> int:
 def class_log_probabilities(model: dict[str, np.ndarray], before: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Natural logarithm of each target's normalised probability after its context."""
     out = np.empty(len(target), np.float64)
-    weighted = [model["context"] * weight for weight in model["position"]]
+    classes = np.column_stack([model["target"], model["bias"]])
     for start in range(0, len(target), BATCH):
         some = slice(start, start + BATCH)
-        predicted = sum(table[at] for table, at in zip(weighted, before[:, some], strict=True))
-        scores = predicted @ model["target"].T + model["bias"]
-        chosen = scores[np.arange(len(scores)), target[some]]
-        top = scores.max(axis=1)
-        out[some] = chosen - top - np.log(np.exp(scores - top[:, None]).sum(axis=1))
+        predicted = _predict(model, before[:, some])
+        scores = classes @ np.column_stack([predicted, np.ones(len(predicted), np.float32)]).T  # (class, token)
+        scores -= scores.max(axis=0)
+        chosen = scores[target[some], np.arange(len(predicted))]
+        out[some] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
     return out
 
 
