@@ -36,11 +36,13 @@ from cartwheel.llm.words import mix, split_words, text_slices, window_hashes
 from cartwheel.operators.lineage import checkpointed
 
 SIGNATURE_BITS = 1024
-TILE_ROWS = 512
+#: What a tile may hold on average, in words of 8 bytes; a row counts as ROW_WORDS besides its set.
+TILE_WORDS, ROW_WORDS = 1 << 23, 2048
+COMPONENT_PARTS = 256
 #: At most this many n-grams are put last in the order; their hashes go to every task.
 FREQUENT_NGRAMS = 1 << 17
-#: Up to this many text hashes (8 bytes each) are sent to every task; more are joined by a shuffle.
-BROADCAST_HASHES = 1 << 21
+#: The tiles of up to this many classes (about 100 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_SOURCES = 1 << 20
 
 
 def ngram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -163,8 +165,8 @@ def _may_link(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray,
 
 def _exact_links(threshold: tuple[int, int]) -> Callable:
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _complete_runs(batches, "tile", rows=2 * TILE_ROWS):
-            sets = [np.frombuffer(x, np.uint64) for x in table.column("members").to_pylist()]
+        for table in _complete_runs(batches, "tile", rows=1024):
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("members")]
             sizes = np.array([len(x) for x in sets])
             bits = np.stack([np.frombuffer(_signature(x), np.uint64) for x in sets])
 
@@ -180,18 +182,19 @@ def _exact_links(threshold: tuple[int, int]) -> Callable:
     return tile
 
 
-def _tiled(rows: DataFrame, group: str, threshold: tuple[int, int]) -> DataFrame:
+def _tiled(rows: DataFrame, group: str, threshold: tuple[int, int], words: Column) -> DataFrame:
     """Deal the rows of each group (key, size) to tiles so that all pairs of similar size meet in a tile.
 
-    A group of up to TILE_ROWS rows is one tile. Larger ones are split by size
-    band and then evenly; tiles of the same and of neighbouring bands meet.
+    `words` is what a row takes in a tile. A group of up to TILE_WORDS is one
+    tile. Larger ones are split by size band and then evenly; tiles of the same
+    and of neighbouring bands meet.
     """
     band = F.floor(F.log("size") / math.log(threshold[1] / threshold[0])).cast("int") if threshold[0] < threshold[1] else F.col("size").cast("int")
     rows = rows.withColumn("band", band)
-    per_band = rows.groupBy(group, "band").agg(F.count("*").alias("n"))
+    per_band = rows.groupBy(group, "band").agg(F.sum(words + ROW_WORDS).alias("n"))
     bands = per_band.groupBy(group).agg(
         F.sum("n").alias("total"),
-        F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("n") / TILE_ROWS).cast("int")))).alias("tiles"),
+        F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("n") / TILE_WORDS).cast("int")))).alias("tiles"),
     )
 
     def meets(other: Column, pair: Callable[[Column], Column]) -> Column:
@@ -200,13 +203,16 @@ def _tiled(rows: DataFrame, group: str, threshold: tuple[int, int]) -> DataFrame
 
     own = F.pmod(F.xxhash64("key"), F.element_at("tiles", F.col("band"))).cast("int")
     tile = lambda low, i, j: F.xxhash64(F.col(group), low, i, j)
+    within = meets(F.col("band"), lambda j: F.xxhash64(F.col(group), F.col("band"), F.lit("="), F.least(j, F.col("own")), F.greatest(j, F.col("own"))))
+    # a band of one tile meets itself wherever it meets a neighbour
+    covered = (F.element_at("tiles", F.col("band")) == 1) & F.coalesce(F.element_at("tiles", F.col("band") + 1), F.element_at("tiles", F.col("band") - 1)).isNotNull()
     many = F.concat(
-        meets(F.col("band"), lambda j: F.xxhash64(F.col(group), F.col("band"), F.lit("="), F.least(j, F.col("own")), F.greatest(j, F.col("own")))),
+        F.when(covered, F.array().cast("array<bigint>")).otherwise(within),
         meets(F.col("band") + 1, lambda j: tile(F.col("band"), F.col("own"), j)),
         meets(F.col("band") - 1, lambda j: tile(F.col("band") - 1, j, F.col("own"))),
     )
     dealt = rows.join(bands, group).withColumn("own", own)
-    return dealt.withColumn("tile", F.explode(F.when(F.col("total") <= TILE_ROWS, F.array(F.xxhash64(group))).otherwise(many))).select("tile", "key", "size")
+    return dealt.withColumn("tile", F.explode(F.when(F.col("total") <= TILE_WORDS, F.array(F.xxhash64(group))).otherwise(many))).select("tile", "key", "size")
 
 
 def join_similar(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (4, 5)) -> DataFrame:
@@ -233,19 +239,19 @@ def join_similar(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    batch.column("text_hash"),
+                    batch.column("source"),
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array([_set_key(x) for x in sets], pa.int64()),
                     pa.array([_signature(x) for x in sets], pa.binary()),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(listed))),
                 ],
-                names=["doc_id", "text_hash", "size", "key", "signature", "listed"],
+                names=["doc_id", "source", "size", "key", "signature", "listed"],
             )
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    described = checkpointed(texts.mapInArrow(describe, "doc_id long, text_hash long, size long, key long, signature binary, listed array<long>"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text", "doc_id").alias("source"))
+    described = checkpointed(texts.mapInArrow(describe, "doc_id long, source long, size long, key long, signature binary, listed array<long>"))
     filled = described.where("size > 0")
-    classes = filled.groupBy("key").agg(F.first("size").alias("size"), F.min("text_hash").alias("text_hash"), F.first("signature").alias("signature"), F.first("listed").alias("listed"))
+    classes = filled.groupBy("key").agg(F.first("size").alias("size"), F.min("source").alias("source"), F.first("signature").alias("signature"), F.first("listed").alias("listed"))
 
     # n-grams met by the same classes give the same tile, so it is compared once
     met = Window.partitionBy("ngram")
@@ -256,32 +262,37 @@ def join_similar(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (
         .select(F.xxhash64("n", "who").alias("meeting"), "key", "size")
         .distinct()
     )
-    tiles = _tiled(checkpointed(meetings), "meeting", threshold).join(classes.select("key", "signature"), "key")
+    tiles = _tiled(checkpointed(meetings), "meeting", threshold, F.lit(0)).join(classes.select("key", "signature"), "key")
     by_tile = lambda rows: rows.repartition("tile").sortWithinPartitions("tile", "size", "key")
     near = connected_components(by_tile(tiles).mapInArrow(_bound_links(threshold), "a long, b long"))
 
-    compared = checkpointed(near.withColumnRenamed("node", "key").join(classes.select("key", "size", "text_hash"), "key"))
-    members = _members(texts, compared, width)
-    exact = by_tile(_tiled(compared.select("root", "key", "size"), "root", threshold).join(members, "key"))
+    compared = checkpointed(near.withColumnRenamed("node", "key").join(classes.select("key", "size", "source"), "key"))
+    tiles = _tiled(compared.select("root", "key", "size"), "root", threshold, F.col("size")).groupBy("key").agg(F.collect_list("tile").alias("tiles"))
+    placed = checkpointed(compared.select("key", "source").join(tiles, "key").select("source", "key", "tiles"))
+    exact = by_tile(_members(texts, placed, width))
     linked = connected_components(exact.mapInArrow(_exact_links(threshold), "a long, b long"))
 
-    smallest = filled.groupBy("key").agg(F.min("doc_id").alias("doc_id")).join(linked.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    lowest = smallest.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = smallest.join(lowest, "root").select("key", "component_id")
+    # a component may hold very many classes, so its smallest doc_id is found and handed back by parts
+    smallest = filled.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
+    tied = smallest.join(linked.withColumnRenamed("node", "key"), "key").withColumn("part", F.pmod(F.xxhash64("key"), F.lit(COMPONENT_PARTS)))
+    parts = tied.groupBy("root", "part").agg(F.min("doc_id").alias("doc_id"))
+    lowest = parts.join(parts.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("root", "part", "component_id")
+    reached = tied.join(lowest, ["root", "part"]).select("key", "component_id")
+    component = smallest.join(reached, "key", "left").select("key", F.coalesce("component_id", "doc_id").alias("component_id"))
     alone = described.where("size = 0").select("doc_id", F.col("size").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     return filled.join(component, "key").select("doc_id", F.col("size").alias("n_shingles"), "component_id").unionByName(alone)
 
 
-def _members(texts: DataFrame, compared: DataFrame, width: int) -> DataFrame:
-    """The whole sets of the compared classes, from one text each: key, members."""
+def _members(texts: DataFrame, placed: DataFrame, width: int) -> DataFrame:
+    """The whole sets of the placed classes, built from one text each, in every tile that they belong to: tile, key, size, members."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = ngram_sets(batch.column("text"), width)
-            yield pa.RecordBatch.from_pydict({"key": pa.array([_set_key(x) for x in sets], pa.int64()), "members": pa.array([x.tobytes() for x in sets], pa.binary())})
+            members = pa.array([x.tobytes() for x in sets], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("tiles"), pa.array([len(x) for x in sets], pa.int64()), members], names=["key", "tiles", "size", "members"])
 
-    wanted = compared.select("text_hash").distinct()
-    if wanted.count() <= BROADCAST_HASHES:
-        wanted = F.broadcast(wanted)
-    some = texts.join(wanted, "text_hash", "left_semi").select("text")
-    return some.mapInArrow(build, "key long, members binary").dropDuplicates(["key"])
+    if placed.count() <= BROADCAST_SOURCES:
+        placed = F.broadcast(placed)
+    built = texts.join(placed, "source").select("text", "key", "tiles").mapInArrow(build, "key long, tiles array<long>, size long, members binary")
+    return built.select(F.explode("tiles").alias("tile"), "key", "size", "members")

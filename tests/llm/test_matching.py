@@ -45,7 +45,7 @@ def brute_components(docs, width=5):
 
 @pytest.mark.parametrize("tile_rows", [512, 4])
 def test_similarity_join(spark, monkeypatch, tile_rows):
-    monkeypatch.setattr(ngram_join, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(ngram_join, "TILE_WORDS", tile_rows * ngram_join.ROW_WORDS)
     docs = near_copies()
     rows = join_similar(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in rows) == brute_components(docs)
