@@ -126,24 +126,26 @@ def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, database: str
     return cleaning.merge_duplicate_accounts(spark, *map(spark.table, tables.values()), new_run_dir(spark, "accounts"), tables)
 
 
-def upsert_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merges the raw order rows into an orders table keyed by order id.
+def upsert_order_versions(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Merges the raw order rows into the orders table keyed by order id at ``location``.
 
-    The table is new for each run and registered as ``orders_current``.
+    Without one, the run starts a new table. It is registered as ``orders_current``.
     """
-    location = f"{new_run_dir(spark, 'order_versions')}/orders"
+    location = location or f"{new_run_dir(spark, 'order_versions')}/orders"
     merged = maintenance.merge_into_orders_table(spark, location, read_extract(spark, tables_dir, "shop_orders"))
     switch_tables(spark, {f"{shop_database(spark)}.orders_current": location})
     return merged
 
 
-def incremental_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+def incremental_monthly_revenue(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Builds the monthly revenue table slice by slice in arrival order.
 
     Rows are sliced by the calendar year of their arrival time (rows without
     one come first) and staged once, partitioned by slice, so each merge reads
     only its own slice. Rows arriving late for an earlier year's months update
-    those months when their slice is merged.
+    those months when their slice is merged. With ``table``, the name of a
+    catalog table, slices merged by earlier runs are kept there and not merged
+    again; without it, every run starts anew.
     """
     run = new_run_dir(spark, "monthly_revenue")
     orders = read_extract(spark, tables_dir, "shop_orders")
@@ -157,19 +159,21 @@ def incremental_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFra
     stage = spark.read.parquet(f"{run}/staged")
     slice_ids = sorted(r[0] for r in stage.select("arrival_slice").distinct().collect())
     slices = [(s, stage.where(F.col("arrival_slice") == s).drop("arrival_slice")) for s in slice_ids]
-    return maintenance.incremental_monthly_revenue(spark, slices, f"{run}/table")
+    return maintenance.incremental_monthly_revenue(spark, slices, f"{run}/table", table)
 
 
-def mart_export_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_export_by_month(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Exports the customer-order mart partitioned by order month.
 
     The mart has at most one row per order row plus one per customer, which
-    sizes the number of writers at about five million rows each.
+    sizes the number of writers at about five million rows each. Exports to
+    the same ``location`` replace the months that they hold; without one, the
+    run writes to a folder of its own.
     """
     shop = read_shop(spark, tables_dir)
     mart = reports.customer_order_mart(shop.customers, shop.orders, report_day(spark))
     writers = parts_for_rows(shop.orders.count() + shop.customers.count(), ROWS_PER_FILE)
-    return maintenance.export_mart_by_month(mart, f"{new_run_dir(spark, 'mart_export')}/mart", writers)
+    return maintenance.export_mart_by_month(mart, location or f"{new_run_dir(spark, 'mart_export')}/mart", writers)
 
 
 def write_clustered_orders(spark: SparkSession, tables_dir: str, files: int | None = None) -> DataFrame:

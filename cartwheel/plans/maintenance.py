@@ -450,19 +450,25 @@ def monthly_revenue_table(state: DataFrame) -> DataFrame:
 
 
 def incremental_monthly_revenue(
-    spark: SparkSession, slices: Sequence[tuple[int, DataFrame]], table_dir: str
+    spark: SparkSession, slices: Sequence[tuple[int, DataFrame]], table_dir: str, table: str | None = None
 ) -> DataFrame:
     """Merges slices of order rows, in arrival order, into a monthly table.
 
     ``slices`` pairs each slice's number with its rows. After each slice a new
     version of the small monthly table is written under ``table_dir`` and
     becomes current; the returned DataFrame is the final published table.
+
+    ``table`` names a catalog table that keeps the state between runs: merging
+    goes on from what it holds, and it is switched to each new version.
     """
-    state = spark.createDataFrame([], MONTHLY_STATE)
+    kept = table is not None and spark.catalog.tableExists(table)
+    state = spark.table(table) if kept else spark.createDataFrame([], MONTHLY_STATE)
     for version, (slice_id, rows) in enumerate(slices):
         merged = merge_monthly_slice(state, rows, int(slice_id))
         location = f"{table_dir}/v{version:05d}"
         write_files(merged.coalesce(1), location)
+        if table is not None:
+            switch_tables(spark, {table: location})
         state = spark.read.schema(MONTHLY_STATE).parquet(location)
     return monthly_revenue_table(state)
 

@@ -97,8 +97,25 @@ def write_files(df: DataFrame, location: str, partition_by: list[str] | None = N
     writer.parquet(location)
 
 
+class ColumnsDiffer(RuntimeError):
+    """New files don't have the columns of the table that they were meant for; nothing was switched."""
+
+
+def _require_same_columns(spark: SparkSession, name: str, location: str) -> None:
+    held, new = ({f.name: f.dataType.simpleString() for f in df.schema} for df in (spark.table(name), spark.read.parquet(location)))
+    if held != new:
+        raise ColumnsDiffer(f"{name} has the columns {held}, but its new files have {new}")
+
+
 def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
-    """Points each named table at its new folder (creating it, and its database, if missing)."""
+    """Points each named table at its new folder (creating it, and its database, if missing).
+
+    Existing tables keep their columns and types: if any of the new folders
+    differs in them, ``ColumnsDiffer`` is raised before anything is switched.
+    """
+    for name, location in locations.items():
+        if spark.catalog.tableExists(name):
+            _require_same_columns(spark, name, location)
     for name, location in locations.items():
         if "." in name:
             ensure_database(spark, name.rsplit(".", 1)[0])

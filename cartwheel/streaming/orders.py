@@ -215,22 +215,16 @@ def _last_order_updates(
     work_dir: str,
     name: str,
     max_files: int | None,
-    enrich=None,
 ) -> str:
-    """Runs the per-customer latest-date aggregation; returns its upsert log folder.
-
-    ``enrich`` adds columns to each batch of changed customers before it is written.
-    """
+    """Runs the per-customer latest-date aggregation; returns its upsert log folder."""
     folder = f"{work_dir}/{name}"
-    write = batch_writer(folder)
-    sink = write if enrich is None else (lambda batch, batch_id: write(enrich(batch), batch_id))
     run_until_caught_up(
         order_stream(spark, source_dir, max_files)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.max("order_date").alias("last_order_date"), F.count(F.lit(1)).alias("order_rows"))
         .writeStream.outputMode("update")
-        .foreachBatch(sink)
+        .foreachBatch(batch_writer(folder))
         .option("checkpointLocation", f"{work_dir}/_checkpoints/{name}")
     )
     return folder
@@ -245,15 +239,6 @@ def customer_last_order(spark: SparkSession, source_dir: str, work_dir: str, max
     return latest_per_key(spark, folder, _LAST_ORDER, ["customer_id"]).where(F.col("last_order_date").isNotNull())
 
 
-_STATUS = T.StructType(
-    [
-        *_LAST_ORDER.fields,
-        T.StructField("days_since_last_order", T.IntegerType(), True),
-        T.StructField("customer_status", T.StringType(), True),
-    ]
-)
-
-
 def customer_status(
     spark: SparkSession,
     source_dir: str,
@@ -263,21 +248,21 @@ def customer_status(
 ) -> DataFrame:
     """Every buyer's churn status as of ``as_of``, upserted as the order stream changes it.
 
-    Each batch writes the customers whose latest order moved, with their new
-    recency and status; the table is the latest row per customer.
+    Each batch writes the customers whose latest order moved. Recency and
+    status follow from that date when the table is read, since they change
+    with the day even for customers without new orders.
     """
-
-    def with_status(batch: DataFrame) -> DataFrame:
-        days = F.datediff(F.lit(as_of), F.col("last_order_date"))
-        return batch.withColumn("days_since_last_order", days).withColumn(
-            "customer_status", churn_status(days, never_ordered=ACTIVE)
-        )
-
-    folder = _last_order_updates(spark, source_dir, work_dir, "customer_status", max_files, with_status)
+    folder = _last_order_updates(spark, source_dir, work_dir, "customer_status", max_files)
+    days = F.datediff(F.lit(as_of), F.col("last_order_date"))
     return (
-        latest_per_key(spark, folder, _STATUS, ["customer_id"])
+        latest_per_key(spark, folder, _LAST_ORDER, ["customer_id"])
         .where(F.col("last_order_date").isNotNull())
-        .select("customer_id", "last_order_date", "days_since_last_order", "customer_status")
+        .select(
+            "customer_id",
+            "last_order_date",
+            days.alias("days_since_last_order"),
+            churn_status(days, never_ordered=ACTIVE).alias("customer_status"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.plans import maintenance
@@ -246,3 +247,24 @@ def test_merging_slices_into_the_versions_table(spark, sf0001, tmp_path):
     assert _bag(result) == whole
     again = maintenance.merge_into_orders_table(spark, location, rows, buckets=8)
     assert _bag(again) == whole
+
+
+def test_monthly_table_goes_on_from_earlier_runs(spark, sf0001, tmp_path):
+    rows = read_extract(spark, sf0001, "shop_orders")
+    old, new = rows.where("order_id % 3 = 0"), rows.where("order_id % 3 > 0")
+    table = "monthly_db.revenue_state"
+    maintenance.incremental_monthly_revenue(spark, [(1, old)], str(tmp_path / "first"), table)
+    maintenance.incremental_monthly_revenue(spark, [(1, old), (2, new)], str(tmp_path / "second"), table)
+    kept = maintenance.monthly_revenue_table(spark.table(table))
+    assert _bag(kept) == _bag(maintenance.incremental_monthly_revenue(spark, [(1, rows)], str(tmp_path / "whole")))
+
+
+def test_switching_refuses_other_columns(spark, tmp_path):
+    from cartwheel.sources.catalog import ColumnsDiffer, switch_tables
+
+    spark.range(3).write.parquet(str(tmp_path / "long"))
+    spark.range(3).selectExpr("cast(id as string) as id").write.parquet(str(tmp_path / "text"))
+    switch_tables(spark, {"switch_db.numbers": str(tmp_path / "long")})
+    with pytest.raises(ColumnsDiffer):
+        switch_tables(spark, {"switch_db.numbers": str(tmp_path / "text")})
+    assert spark.table("switch_db.numbers").agg(F.sum("id")).first()[0] == 3

@@ -135,3 +135,13 @@ def test_customer_status_as_of(spark, slices, tmp_path):
         as_of,
     ).where(F.col("last_order_date").isNotNull()).select("customer_id", "last_order_date", "days_since_last_order", "customer_status")
     assert _bag(got) == _bag(expected)
+
+
+def test_customer_status_moves_with_the_day_without_new_orders(spark, slices, tmp_path):
+    _, paths = slices
+    source, work = tmp_path / "in", tmp_path / "work"
+    source.mkdir()
+    _deliver(paths, source, 3)
+    first = streams.customer_status(spark, str(source), str(work), dt.date(2026, 7, 1)).agg(F.sum("days_since_last_order"), F.count("*")).first()
+    later = streams.customer_status(spark, str(source), str(work), dt.date(2026, 7, 11))
+    assert later.agg(F.sum("days_since_last_order")).first()[0] == first[0] + 10 * first[1]
