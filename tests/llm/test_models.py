@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language_model import score_texts
+from cartwheel.llm.language_model import build_vocabulary, count_words, score_texts, train_model
 from cartwheel.llm.quality import fit_quality, quality_score
 from cartwheel.llm.recurrent import init_network, loss_gradients
 from cartwheel.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
@@ -82,3 +82,11 @@ def test_language_model(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens, r.held_out) == (len(words), sum(w in counts for w in words), total, r.doc_id % 4 == 1)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words), abs=1e-6)
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
+
+
+def test_language_model_goes_on_from_averaged_models(spark):
+    # made-up text: every word is followed by the next one of a circle
+    docs = spark.createDataFrame([(" ".join(f"w{(k + n) % 20}" for n in range(200)),) for k in range(100)], "text string").repartition(4)
+    vocabulary = build_vocabulary(count_words(docs))
+    once, twice, usual = train_model(docs, vocabulary, passes=1), train_model(docs, vocabulary, passes=2), train_model(docs, vocabulary)
+    assert np.abs(usual["target"] - twice["target"]).max() < 1e-3 < np.abs(usual["target"] - once["target"]).max()
