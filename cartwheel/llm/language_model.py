@@ -1,17 +1,22 @@
 """Scoring texts with a log-bilinear language model.
 
-Words fall into classes: the most frequent words are classes of their own, all
-others are grouped by their ending. The model predicts the class of the next
-token from the last few: their vectors, weighted by position, add up to a
-prediction whose inner products with the class vectors are the scores. Within
-a class a word has its smoothed share of the class's tokens:
+Every word that training saw often enough has vectors of its own, one as
+context and one as target, so the vocabulary grows with the training texts.
+These words are grouped by frequency into classes; the remaining words fall
+into classes by their ending. The vectors of the last few tokens, weighted by
+position, add up to a prediction. Its inner products with the class vectors
+give the next token's class, those with the word vectors the word in its class:
 
-    P(word | context) = P(class | context) * (count + 1) / (class count + class words + 1)
+    P(word | context) = P(class | context) * P(word | class, context)
 
-Training uses noise-contrastive estimation, which tells real next classes from
-drawn ones without summing over all classes. Every task trains on the
-documents it reads, and the results are averaged by tokens. For scoring,
-matrix products over batches of contexts give normalised probabilities.
+A word without vectors has its smoothed share of its class's tokens instead:
+(count + 1) / (class count + class words + 1).
+
+Training uses noise-contrastive estimation, which tells real next classes and
+words from drawn ones without summing over all of them. Every task trains on
+the documents it reads, and the results are averaged by tokens, those of a
+word by its occurrences. For scoring, matrix products over batches of contexts
+give normalised probabilities.
 
 Word counts cover all training documents. Counts of frequent words travel with
 the tasks, those of the remaining words are joined by a shuffle.
@@ -33,30 +38,42 @@ from pyspark.sql import functions as F
 from cartwheel.llm.words import Words, split_words, text_slices
 from cartwheel.operators.lineage import checkpointed
 
-CLASSES, ENDINGS = 256, 96
-CONTEXT, SIZE, NOISE, BATCH = 4, 16, 64, 2048
-#: Counts of at most this many words are sent to every task (16 bytes each).
+ENDINGS = 96
+CONTEXT, SIZE, NOISE, WORD_NOISE, BATCH = 4, 16, 64, 5, 2048
+#: Words that occur so often in training have vectors of their own.
+LEAST_COUNT = 10
+#: Counts and vectors of at most this many words are sent to every task (about 150 bytes each).
 SENT_WORDS = 400_000
+#: Tokens scored at a time.
+BLOCK = 1 << 18
 _END = np.uint64(0xE0D)  # hash of the token that ends every text
 
 
 @dataclass
 class Vocabulary:
-    """Sorted word hashes with counts and classes, as far as they are sent to tasks, and totals over all words."""
+    """Sorted word hashes with counts and units, as far as they are sent to tasks, and totals over all words.
+
+    A unit is what has a context vector: first the endings, then the words with
+    vectors of their own by falling frequency (-1 in `units`: none of its own).
+    Class c < ENDINGS is an ending, every other one the units from first[c] on.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
-    classes: np.ndarray
+    units: np.ndarray
     tokens: int
     words: int
-    class_tokens: np.ndarray
-    class_words: np.ndarray
+    unit_tokens: np.ndarray
+    ending_words: np.ndarray
+    classes: np.ndarray
+    first: np.ndarray
+    sizes: np.ndarray
 
     def look_up(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (-1: not among the sent words) and class per word."""
+        """Count (-1: not among the sent words) and unit per word."""
         place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         sent = self.hashes[place] == hashes
-        return np.where(sent, self.counts[place], -1), np.where(sent & (self.classes[place] >= 0), self.classes[place], endings)
+        return np.where(sent, self.counts[place], -1), np.where(sent & (self.units[place] >= 0), self.units[place], endings).astype(np.int32)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -85,42 +102,45 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     sent = sizes[sizes["count"].cumsum() <= SENT_WORDS]
     least = int(sent["n"].min()) if len(sent) else int(sizes["n"].max()) + 1 if len(sizes) else 1
     frequent = counts.where(F.col("n") >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    own = np.full(len(frequent), -1)
-    own[: CLASSES - ENDINGS] = np.arange(ENDINGS, ENDINGS + min(len(frequent), CLASSES - ENDINGS))
-    hashes = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    if not (own[hashes == _END] >= 0).any():  # the end token is a class of its own however short the table is
-        own[own == CLASSES - 1] = -1
-        own[hashes == _END] = CLASSES - 1
+    hashes, ending, n = frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["ending"].to_numpy(), frequent["n"].to_numpy()
+    alone = (n >= LEAST_COUNT) | (hashes == _END)
+    units = np.where(alone, ENDINGS + np.cumsum(alone) - 1, -1)
     grouped = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    tokens, words = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+    tokens, words = np.zeros(ENDINGS, np.int64), np.zeros(ENDINGS, np.int64)
     tokens[grouped["ending"]], words[grouped["ending"]] = grouped["n"], grouped["words"]
     total, distinct = int(tokens.sum()), int(words.sum())
-    alone, ending, n = own >= 0, frequent["ending"].to_numpy(), frequent["n"].to_numpy()
     np.subtract.at(tokens, ending[alone], n[alone])
     np.subtract.at(words, ending[alone], 1)
-    tokens[own[alone]], words[own[alone]] = n[alone], 1
+    # equal sums of square roots keep both the number of classes and the classes of frequent words small
+    roots = np.sqrt(n[alone])
+    parts = 64 + int(np.sqrt(len(roots)) / 2)
+    group = np.unique(((np.cumsum(roots) - roots) / max(roots.sum(), 1) * parts).astype(np.int64), return_inverse=True)[1]
+    classes = np.concatenate([np.arange(ENDINGS), ENDINGS + group]).astype(np.int32)
+    sizes = np.bincount(classes)
     order = np.argsort(hashes)
-    return Vocabulary(hashes[order], n[order], own[order], total, distinct, tokens, words)
+    return Vocabulary(hashes[order], n[order], units[order], total, distinct, np.concatenate([tokens, n[alone]]), words, classes, np.cumsum(sizes) - sizes, sizes)
 
 
 def init_model(vocabulary: Vocabulary, seed: int = 0) -> dict[str, np.ndarray]:
-    """Class vectors as context and as target, position weights, and biases at the logarithm of the class frequencies."""
-    rng = np.random.default_rng(seed)
-    share = (vocabulary.class_tokens + 1) / (vocabulary.class_tokens + 1).sum()
+    """Vectors of units as context and as target, class vectors, position weights, and biases at the logarithm of the frequencies."""
+    rng, units, classes = np.random.default_rng(seed), len(vocabulary.classes), len(vocabulary.sizes)
+    class_tokens = np.bincount(vocabulary.classes, weights=vocabulary.unit_tokens + 1)
     return {
-        "context": (0.1 * rng.standard_normal((CLASSES, SIZE))).astype(np.float32),
-        "target": (0.1 * rng.standard_normal((CLASSES, SIZE))).astype(np.float32),
+        "context": (0.1 * rng.standard_normal((units, SIZE))).astype(np.float32),
+        "word": np.zeros((units, SIZE), np.float32),
+        "word_bias": np.log((vocabulary.unit_tokens + 1) / class_tokens[vocabulary.classes]).astype(np.float32),
+        "target": (0.1 * rng.standard_normal((classes, SIZE))).astype(np.float32),
+        "bias": np.log(class_tokens / class_tokens.sum()).astype(np.float32),
         "position": np.repeat(np.float32(1) / np.arange(1, CONTEXT + 1, dtype=np.float32)[:, None], SIZE, axis=1),
-        "bias": np.log(share).astype(np.float32),
     }
 
 
-def contexts(classes: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
-    """The classes before every token, nearest first; before the start of a text stands the end token."""
+def contexts(units: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
+    """The units before every token, nearest first; before the start of a text stands the end token."""
     starts, sizes = offsets[:-1], np.diff(offsets)
-    before = np.full((CONTEXT, len(classes)), end)
+    before = np.full((CONTEXT, len(units)), end, np.int32)
     for k, row in enumerate(before, start=1):
-        row[k:] = classes[:-k]
+        row[k:] = units[:-k]
         for place in range(k):
             row[starts[sizes > place] + place] = end
     return before
@@ -128,14 +148,13 @@ def contexts(classes: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
 
 def _predict(model: dict[str, np.ndarray], before: np.ndarray) -> np.ndarray:
     """Sum of the context vectors, weighted by position: one row per token."""
-    weighted = model["context"] * model["position"][:, None]
-    return sum(table.take(at, axis=0) for table, at in zip(weighted, before, strict=True))
+    return sum(model["context"].take(at, axis=0) * weight for at, weight in zip(before, model["position"], strict=True))
 
 
-def _sum_by_class(classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Sum of the rows of each class."""
-    cells = classes[:, None] * SIZE + np.arange(SIZE)
-    return np.bincount(cells.ravel(), weights=rows.ravel(), minlength=CLASSES * SIZE).reshape(CLASSES, SIZE)
+def _sum_by_key(keys: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """Sum of the rows of each key below `count`."""
+    cells = keys[:, None] * SIZE + np.arange(SIZE)
+    return np.bincount(cells.ravel(), weights=rows.ravel(), minlength=count * SIZE).reshape(count, SIZE)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -145,73 +164,144 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def train_batch(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], before: np.ndarray, target: np.ndarray, noise_share: np.ndarray, rng: np.random.Generator, rate: float = 0.1) -> None:
-    """One step of noise-contrastive estimation with noise shared by the batch; changes model and squares (Adagrad)."""
-    predicted, wanted = _predict(model, before), model["target"].take(target, axis=0)
-    noise = rng.choice(CLASSES, NOISE, p=noise_share)
+def _step(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], name: str, grad: np.ndarray, at: np.ndarray | slice = slice(None), rate: float = 0.1) -> None:
+    """One Adagrad step for the rows `at` of a table; a word's vector has one sum of squares for all its numbers."""
+    grad = grad.astype(np.float32)
+    total = squares[name][at] + (np.einsum("rf,rf->r", grad, grad)[:, None] / SIZE if name in ("context", "word") else grad**2)
+    squares[name][at] = total
+    grad *= rate / (np.sqrt(total) + 1e-6)
+    model[name][at] -= grad
+
+
+def train_batch(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], vocabulary: Vocabulary, before: np.ndarray, units: np.ndarray, noise_share: np.ndarray, rng: np.random.Generator) -> None:
+    """One step of noise-contrastive estimation; changes model and squares.
+
+    Drawn classes are shared by the batch. Drawn words come from the class of
+    the real one, all words of a class being equally likely.
+    """
+    target, count = vocabulary.classes[units], len(noise_share)
+    seen = [model["context"].take(at, axis=0) for at in before]
+    predicted, wanted = sum(x * weight for x, weight in zip(seen, model["position"], strict=True)), model["target"].take(target, axis=0)
+    noise = rng.choice(count, NOISE, p=noise_share)
     bias = model["bias"] - np.log(NOISE * noise_share).astype(np.float32)
     real = _sigmoid(np.einsum("tf,tf->t", predicted, wanted) + bias[target]) - 1
     drawn = _sigmoid(predicted @ model["target"][noise].T + bias[noise])
     to_predicted = real[:, None] * wanted + drawn @ model["target"][noise]
-    to_weighted = np.stack([_sum_by_class(at, to_predicted) for at in before])  # (position, class, feature)
     grads = {
-        "target": _sum_by_class(target, real[:, None] * predicted) + _sum_by_class(noise, drawn.T @ predicted),
-        "bias": np.bincount(target, weights=real, minlength=CLASSES) + np.bincount(noise, weights=drawn.sum(axis=0), minlength=CLASSES),
-        "position": (to_weighted * model["context"]).sum(axis=1),
-        "context": (to_weighted * model["position"][:, None]).sum(axis=0),
+        "target": _sum_by_key(target, real[:, None] * predicted, count) + _sum_by_key(noise, drawn.T @ predicted, count),
+        "bias": np.bincount(target, weights=real, minlength=count) + np.bincount(noise, weights=drawn.sum(axis=0), minlength=count),
     }
+
+    several = np.flatnonzero(vocabulary.sizes[target] > 1)
+    if len(several):
+        kind, context = target[several], predicted[several]
+        sizes = vocabulary.sizes[kind]
+        others = vocabulary.first[kind] + (rng.random((WORD_NOISE, len(several)), np.float32) * sizes).astype(np.int64) % sizes
+        words = np.concatenate([units[several][None], others])  # (real and drawn, token)
+        vectors = model["word"].take(words, axis=0)
+        errors = _sigmoid(np.einsum("ktf,tf->kt", vectors, context) + model["word_bias"][words] - np.log(WORD_NOISE / sizes).astype(np.float32))
+        errors[0] -= 1
+        to_predicted[several] += np.einsum("kt,ktf->tf", errors, vectors)
+        found, place = np.unique(words.ravel(), return_inverse=True)
+        _step(model, squares, "word", _sum_by_key(place, (errors[:, :, None] * context).reshape(-1, SIZE), len(found)), found)
+        _step(model, squares, "word_bias", np.bincount(place, weights=errors.ravel()), found)
+
+    grads["position"] = np.stack([np.einsum("tf,tf->f", to_predicted, x) for x in seen])
+    found, place = np.unique(before.ravel(), return_inverse=True)
+    _step(model, squares, "context", _sum_by_key(place, (to_predicted * model["position"][:, None]).reshape(-1, SIZE), len(found)), found)
     for name, grad in grads.items():
-        grad = (grad / len(target)).astype(np.float32)
-        squares[name] += grad**2
-        model[name] -= rate * grad / (np.sqrt(squares[name]) + 1e-6)
+        _step(model, squares, name, grad / len(target))
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> dict[str, np.ndarray]:
-    """Train on all `docs`; after each pass the tasks' models are averaged, weighted by their tokens."""
-    model = init_model(vocabulary)
-    names, end = list(model), _end_class(vocabulary)
+    """Train on all `docs`; after each pass the tasks' models are averaged, weighted by their tokens, a word's vectors by its occurrences."""
+    model, end = init_model(vocabulary), _end_unit(vocabulary)
     noise_share = np.exp(model["bias"].astype(np.float64))
     noise_share /= noise_share.sum()
+    columns = [f"v{k}" for k in range(2 * SIZE + 1)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, rng, seen = {name: x.copy() for name, x in model.items()}, np.random.default_rng(TaskContext.get().partitionId()), 0
-        squares = {name: np.full_like(x, 1e-4) for name, x in model.items()}
+        own, rng, times = {name: x.copy() for name, x in model.items()}, np.random.default_rng(TaskContext.get().partitionId()), np.zeros(len(vocabulary.classes), np.int64)
+        squares = {name: np.full_like(x, 1e-4) for name, x in model.items() if name in ("target", "bias", "position")}
+        squares |= {"context": np.ones((len(times), 1), np.float32), "word": np.ones((len(times), 1), np.float32), "word_bias": np.ones(len(times), np.float32)}
         for batch in text_slices(batches, "text"):
             hashes, endings, codes, offsets = _tokens(split_words(batch.column("text")))
-            classes = vocabulary.look_up(hashes, endings)[1][codes]
-            before, order = contexts(classes, offsets, end), rng.permutation(len(classes))
+            units = vocabulary.look_up(hashes, endings)[1][codes]
+            before, order = contexts(units, offsets, end), rng.permutation(len(units))
             for start in range(0, len(order), BATCH):
                 some = order[start : start + BATCH]
-                train_batch(own, squares, before[:, some], classes[some], noise_share, rng)
-            seen += len(classes)
-        if seen:
-            flat = np.concatenate([own[name].ravel() for name in names]).astype(np.float64) * seen
-            yield pa.RecordBatch.from_pydict({"place": np.arange(len(flat)), "value": flat, "tokens": np.full(len(flat), seen)})
+                train_batch(own, squares, vocabulary, before[:, some], units[some], noise_share, rng)
+            times += np.bincount(units, minlength=len(times))
+        if times.any():
+            rows, seen = _to_rows(own), np.concatenate([times, np.full(len(own["bias"]) + CONTEXT, times.sum())])
+            for start in range(0, len(rows), BATCH * 8):
+                at = start + np.flatnonzero(seen[start : start + BATCH * 8])
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at]), *map(pa.array, rows[at].T.copy())], names=["place", "n", *columns])
 
     for _ in range(passes):
-        found = docs.select("text").mapInArrow(train, "place long, value double, tokens long").groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas().sort_values("place")
-        if not len(found):
-            break
-        cuts = np.cumsum([x.size for x in model.values()])[:-1]
-        model = {name: part.reshape(model[name].shape).astype(np.float32) for name, part in zip(names, np.split(found["value"].to_numpy(), cuts), strict=True)}
+        trained = docs.select("text").mapInArrow(train, f"place long, n long, {', '.join(f'{name} float' for name in columns)}")
+        means = trained.groupBy("place").agg(*((F.sum(F.col(name) * F.col("n")) / F.sum("n")).cast("float").alias(name) for name in columns))
+        rows = _to_rows(model)
+        for places, values in means.mapInArrow(_packed, "places binary, rows binary").toLocalIterator():  # the driver holds one copy and one part
+            rows[np.frombuffer(places, np.int64)] = np.frombuffer(values, np.float32).reshape(-1, rows.shape[1])
+        model = _from_rows(rows, len(vocabulary.classes))
     return model
 
 
-def _end_class(vocabulary: Vocabulary) -> int:
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of numbered rows as two byte strings."""
+    for batch in batches:
+        places, *columns = (x.to_numpy(zero_copy_only=False) for x in batch.columns)
+        yield pa.RecordBatch.from_pydict({"places": [places.astype(np.int64).tobytes()], "rows": [np.column_stack(columns).astype(np.float32).tobytes()]})
+
+
+def _to_rows(model: dict[str, np.ndarray]) -> np.ndarray:
+    """The model as one table: units (context, target, bias), then classes (nothing, target, bias), then position weights."""
+    units, classes = len(model["context"]), len(model["target"])
+    rows = np.zeros((units + classes + CONTEXT, 2 * SIZE + 1), np.float32)
+    rows[:units] = np.column_stack([model["context"], model["word"], model["word_bias"]])
+    rows[units:-CONTEXT, SIZE:] = np.column_stack([model["target"], model["bias"]])
+    rows[-CONTEXT:, :SIZE] = model["position"]
+    return rows
+
+
+def _from_rows(rows: np.ndarray, units: int) -> dict[str, np.ndarray]:
+    words, classes = rows[:units], rows[units:-CONTEXT]
+    parts = {"context": words[:, :SIZE], "word": words[:, SIZE:-1], "word_bias": words[:, -1], "target": classes[:, SIZE:-1], "bias": classes[:, -1], "position": rows[-CONTEXT:, :SIZE]}
+    return {name: x.copy() for name, x in parts.items()}
+
+
+def _end_unit(vocabulary: Vocabulary) -> int:
     return int(vocabulary.look_up(np.array([_END]), np.array([0]))[1][0])
 
 
-def class_log_probabilities(model: dict[str, np.ndarray], before: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Natural logarithm of each target's normalised probability after its context."""
-    out = np.empty(len(target), np.float64)
-    classes = np.column_stack([model["target"], model["bias"]])
-    for start in range(0, len(target), BATCH):
-        some = slice(start, start + BATCH)
-        predicted = _predict(model, before[:, some])
-        scores = classes @ np.column_stack([predicted, np.ones(len(predicted), np.float32)]).T  # (class, token)
+def _log_shares(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the chosen row's share in the softmax over all `vectors`, per prediction."""
+    out, table = np.empty(len(chosen), np.float64), np.column_stack([vectors, bias])
+    width = max(1, BATCH * 256 // len(table))
+    for start in range(0, len(chosen), width):
+        some = predicted[start : start + width]
+        scores = table @ np.column_stack([some, np.ones(len(some), np.float32)]).T  # (row, token)
         scores -= scores.max(axis=0)
-        chosen = scores[target[some], np.arange(len(predicted))]
-        out[some] = chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+        own = scores[chosen[start : start + width], np.arange(len(some))]
+        out[start : start + width] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
+    return out
+
+
+def log_probabilities(model: dict[str, np.ndarray], vocabulary: Vocabulary, before: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each unit's normalised probability after its context."""
+    out = np.empty(len(units), np.float64)
+    for start in range(0, len(units), BLOCK):
+        some = units[start : start + BLOCK]
+        predicted, kinds = _predict(model, before[:, start : start + BLOCK]), vocabulary.classes[some]
+        found = _log_shares(model["target"], model["bias"], predicted, kinds)
+        order = np.argsort(kinds, kind="stable")
+        bounds = np.searchsorted(kinds[order], np.arange(len(vocabulary.sizes) + 1))
+        for kind in np.flatnonzero((np.diff(bounds) > 0) & (vocabulary.sizes > 1)):
+            at, first = order[bounds[kind] : bounds[kind + 1]], vocabulary.first[kind]
+            words = slice(first, first + vocabulary.sizes[kind])
+            found[at] += _log_shares(model["word"][words], model["word_bias"][words], predicted[at], some[at] - first)
+        out[start : start + BLOCK] = found
     return out
 
 
@@ -229,8 +319,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     vocabulary = build_vocabulary(counts)
     model, end = train_model(learned, vocabulary) if vocabulary.tokens else init_model(vocabulary), None
     if vocabulary.tokens:
-        end = _end_class(vocabulary)
-    within = np.log10(vocabulary.class_tokens + vocabulary.class_words + 1)
+        end = _end_unit(vocabulary)
+    within = np.log10(vocabulary.unit_tokens[:ENDINGS] + vocabulary.ending_words + 1)
     base = float(np.log10(vocabulary.tokens + vocabulary.words + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -238,16 +328,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         for batch in text_slices(batches, "text"):
             hashes, endings, codes, offsets = _tokens(split_words(batch.column("text")))
             count, kind = vocabulary.look_up(hashes, endings) if end is not None else (np.full(len(hashes), -1), endings)
-            classes, starts = kind[codes], offsets[:-1]
+            units, starts = kind[codes], offsets[:-1]
             total = lambda values, starts=starts: np.add.reduceat(values, starts)
             own = np.log10(np.maximum(count, 0) + 1.0)[codes]
-            predicted = class_log_probabilities(model, contexts(classes, offsets, end or 0), classes) / np.log(10)
+            predicted = log_probabilities(model, vocabulary, contexts(units, offsets, end or 0), units) / np.log(10)
+            shared = np.flatnonzero(units < ENDINGS)
+            predicted[shared] += own[shared] - within[units[shared]]
             rest = count[codes] < 0
             left = np.concatenate([[0], np.cumsum(rest)])[offsets]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(row + np.arange(len(starts))), batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(offsets)),
-                    pa.array(total((~rest).astype(np.int64))), pa.array(total(own - base)), pa.array(total(predicted + own - within[classes])),
+                    pa.array(total((~rest).astype(np.int64))), pa.array(total(own - base)), pa.array(total(predicted)),
                     pa.ListArray.from_arrays(pa.array(left.astype(np.int32)), pa.array(hashes[codes[rest]].view(np.int64))),
                 ],
                 names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"],

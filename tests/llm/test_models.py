@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language_model import build_vocabulary, count_words, score_texts, train_model
+from cartwheel.llm.language_model import build_vocabulary, count_words, init_model, log_probabilities, score_texts, train_model
 from cartwheel.llm.quality import fit_quality, quality_score
 from cartwheel.llm.recurrent import init_network, loss_gradients
 from cartwheel.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
@@ -90,3 +90,31 @@ def test_language_model_goes_on_from_averaged_models(spark):
     vocabulary = build_vocabulary(count_words(docs))
     once, twice, usual = train_model(docs, vocabulary, passes=1), train_model(docs, vocabulary, passes=2), train_model(docs, vocabulary)
     assert np.abs(usual["target"] - twice["target"]).max() < 1e-3 < np.abs(usual["target"] - once["target"]).max()
+
+
+def test_language_model_tells_words_of_one_ending_apart(spark):
+    # made-up text: 600 equally frequent words with the same ending, each always followed by one of its own twenty
+    rng = np.random.default_rng(5)
+    texts = []
+    for _ in range(400):
+        topic = rng.integers(0, 30)
+        texts.append(" ".join(f"w{n}zz" for n in topic * 20 + rng.integers(0, 20, 1000)))
+    rows = score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2), F.col("doc_id") % 4 != 1).where("held_out").collect()
+    assert sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows) > 1
+
+
+def test_language_model_probabilities_add_up_to_one(spark):
+    # made-up words, from very frequent to too rare for vectors of their own
+    words = [f"w{n}" for n in range(1, 200) for _ in range(2000 // n**2 + n % 15)]
+    vocabulary = build_vocabulary(count_words(spark.createDataFrame([(" ".join(words),)], "text string")))
+    model, rng = init_model(vocabulary), np.random.default_rng(1)
+    model["word"] = rng.standard_normal(model["word"].shape).astype(np.float32)
+    units = np.arange(len(vocabulary.classes), dtype=np.int32)
+    before = np.repeat(rng.integers(0, len(units), (4, 1)), len(units), axis=1)
+    assert np.exp(log_probabilities(model, vocabulary, before, units)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_language_model_without_training_texts(spark):
+    rows = score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(False)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
+    assert all(np.isfinite(r.score) for r in rows)
