@@ -24,6 +24,8 @@ from cartwheel.llm.logistic import fit_logistic, predict_logistic
 from cartwheel.llm.training import fit_in_task
 from cartwheel.llm.words import split_words, text_slices
 
+#: Bytes of text that are scored at once; both views take about ten times as much memory.
+SCORED_BYTES = 4 << 20
 ENDINGS = 256
 _NAMES = 16
 _PRIOR_WORDS = 4
@@ -56,10 +58,13 @@ def page_view(batch: pa.RecordBatch) -> np.ndarray:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]]
     ends = ends - ends[0]
     size = np.diff(ends)
+    filled = np.flatnonzero(size)
     shares = []
     for low, high in _CLASSES.values():
-        running = np.concatenate([[0], np.cumsum((data >= low) & (data <= high), dtype=np.int64)])
-        shares.append(np.diff(running[ends]) / (size + 6 * _PRIOR_WORDS))
+        found = np.zeros(len(size))
+        if len(filled):  # texts follow each other, so each sum ends where the next text starts
+            found[filled] = np.add.reduceat((data >= low) & (data <= high), ends[filled], dtype=np.int64)
+        shares.append(found / (size + 6 * _PRIOR_WORDS))
     shares.append(size / (size + 6 * _PRIOR_WORDS) - np.sum(shares, axis=0))
     declared = pc.fill_null(batch.column("n_chars"), 0).to_numpy(zero_copy_only=False)
     numbers = [np.log1p(np.maximum(declared, 0)) / 10, np.log1p(size) / 10]
@@ -119,27 +124,39 @@ def train_quality(labelled: pa.RecordBatch, labels: np.ndarray, unlabelled: pa.R
     return QualityModel(*weights, fit_logistic(both, labels[held], penalty=0.1))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> QualityModel:
-    """Train on at most `sample` rows of `labels` (doc_id, quality) and as many unlabelled documents, chosen by a hash of the doc_id."""
+def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> QualityModel | None:
+    """Train on at most `sample` rows of `labels` (doc_id, quality) and as many unlabelled documents, chosen by a hash of the doc_id.
+
+    Returns None where the labelled documents, empty tables included, don't
+    hold both labels.
+    """
     known = labels.where("quality in (0, 1)").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "quality").limit(sample)
     other = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").orderBy(F.xxhash64("doc_id")).limit(sample)
     chosen = known.unionByName(other, allowMissingColumns=True)
     rows = docs.select("doc_id", *_COLUMNS).join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(3 * sample)
 
-    def train(batch: pa.RecordBatch) -> QualityModel:
+    def train(batch: pa.RecordBatch) -> QualityModel | None:
         is_known = batch.column("quality").is_valid()
+        quality = batch.column("quality").drop_null().to_numpy()
+        if len(set(quality.tolist())) < 2:
+            return None
         part = lambda mask: batch.select(_COLUMNS).filter(mask)
-        return train_quality(part(is_known), batch.column("quality").drop_null().to_numpy(), part(pc.invert(is_known)))
+        return train_quality(part(is_known), quality, part(pc.invert(is_known)))
 
     return fit_in_task(rows, train)
 
 
-def quality_score(model: QualityModel) -> Column:
-    """Probability that a document is good, 0 to 1, from its columns text, lang, source and n_chars. Nulls count as empty or 0."""
+def quality_score(model: QualityModel | None) -> Column:
+    """Probability that a document is good, 0 to 1, from its columns text, lang, source and n_chars.
+
+    Nulls count as empty or 0. Without a model every document scores 0.5.
+    """
+    if model is None:
+        return F.lit(0.5)
 
     @F.arrow_udf("double")
     def score(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
-        batches = text_slices(iter([pa.RecordBatch.from_arrays([text, lang, source, n_chars], names=_COLUMNS)]), "text")
+        batches = text_slices(iter([pa.RecordBatch.from_arrays([text, lang, source, n_chars], names=_COLUMNS)]), "text", SCORED_BYTES)
         return pa.array(np.concatenate([model.score(batch) for batch in batches] or [np.empty(0)]))
 
     return score(*(F.col(name) for name in _COLUMNS))

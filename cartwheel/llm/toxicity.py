@@ -179,15 +179,26 @@ def train_toxicity(texts: list[str | None], labels: np.ndarray, seed: int = 0, s
     return model
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> ToxicityModel:
-    """Train on at most `sample` rows of `labels` (doc_id, toxic), chosen by a hash of the doc_id. Null texts count as empty."""
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> ToxicityModel | None:
+    """Train on at most `sample` rows of `labels` (doc_id, toxic), chosen by a hash of the doc_id. Null texts count as empty.
+
+    Returns None where the labelled documents, empty tables included, don't
+    hold both labels.
+    """
     chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "toxic").limit(sample)
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").select("text", "toxic").limit(2 * sample)
-    return fit_in_task(rows, lambda batch: train_toxicity(batch.column("text").to_pylist(), batch.column("toxic").to_numpy()))
+
+    def train(batch: pa.RecordBatch) -> ToxicityModel | None:
+        toxic = batch.column("toxic").to_numpy()
+        return train_toxicity(batch.column("text").to_pylist(), toxic) if len(set(toxic.tolist())) == 2 else None
+
+    return fit_in_task(rows, train)
 
 
-def toxicity_score(model: ToxicityModel, text: Column) -> Column:
-    """Probability that a text is toxic, 0 to 1. Null and empty texts score close to 0."""
+def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
+    """Probability that a text is toxic, 0 to 1. Null and empty texts score close to 0; without a model every text scores 0."""
+    if model is None:
+        return F.lit(0.0)
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:

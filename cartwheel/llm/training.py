@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 
 
 def fit_in_task(sample: DataFrame, train: Callable[[pa.RecordBatch], Any]) -> Any:
-    """What `train` returns for all rows of `sample`, which must be few enough for one task; only the model reaches the driver."""
+    """What `train` returns for all rows of `sample`, which must be few enough for one task; only the model reaches the driver.
+
+    Returns None where `sample` has no rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [batch for batch in batches if batch.num_rows]
@@ -19,6 +22,4 @@ def fit_in_task(sample: DataFrame, train: Callable[[pa.RecordBatch], Any]) -> An
             yield pa.RecordBatch.from_pydict({"model": [pickle.dumps(train(pa.concat_batches(held)))]})
 
     found = sample.coalesce(1).mapInArrow(run, "model binary").first()
-    if found is None:
-        raise ValueError("there are no labelled documents to train on")
-    return pickle.loads(found[0])
+    return None if found is None else pickle.loads(found[0])

@@ -118,3 +118,12 @@ def test_language_model_without_training_texts(spark):
     rows = score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(False)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
     assert all(np.isfinite(r.score) for r in rows)
+
+
+def test_classifiers_without_both_labels(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "web", 3), (2, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    for some in (labels, labels.limit(0)):
+        toxic, good = fit_toxicity(docs, some), fit_quality(docs, some)
+        assert docs.select(toxicity_score(toxic, F.col("text")).alias("t"), quality_score(good).alias("q")).collect() == [(0.0, 0.5)] * 2
+    assert fit_toxicity(docs.limit(0), labels) is None and docs.limit(0).select(quality_score(None)).count() == 0
