@@ -36,3 +36,16 @@ def _hook(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("u").agg(F.min("v").alias("low"))
     moved = edges.join(least, "u").where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return least.select("u", F.col("low").alias("v")).unionByName(moved).distinct()
+
+
+def smallest_reached(linked: DataFrame, values: DataFrame, parts: int = 256) -> DataFrame:
+    """Smallest value in the component of every linked node: node, least.
+
+    `linked` is what `connected_components` returns, `values` holds node and
+    value. A component may hold very many nodes, so its smallest value is found
+    and handed back by parts.
+    """
+    tied = values.join(linked, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)))
+    lowest = tied.groupBy("root", "part").agg(F.min("value").alias("value"))
+    least = lowest.join(lowest.groupBy("root").agg(F.min("value").alias("least")), "root").select("root", "part", "least")
+    return tied.join(least, ["root", "part"]).select("node", "least")

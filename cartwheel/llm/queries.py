@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, language_model, nearest, ngram_join, packing, quality, token_files, toxicity, url_rules, warc
+from cartwheel.llm import decontamination, language_model, multi_index, nearest, ngram_join, packing, quality, token_files, toxicity, url_rules, warc
 from cartwheel.session import new_run_dir
 
 #: Hosts and paths that the crawl allows or blocks.
@@ -91,6 +91,11 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"))
 
 
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label that are nearly equal (cosine of 0.93 or more), and which one of each to keep."""
+    return multi_index.group_near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def scored_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every document under a model that never saw a seventh of the documents."""
     return language_model.score_texts(_table(spark, tables_dir, "documents"), ~_fold(7))
