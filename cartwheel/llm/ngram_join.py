@@ -35,14 +35,15 @@ from cartwheel.llm.components import connected_components
 from cartwheel.llm.words import mix, split_words, text_slices, window_hashes
 from cartwheel.operators.lineage import checkpointed
 
-SIGNATURE_BITS = 1024
+#: A bitmap has at least so many bits, and at least as many as its set has members.
+LEAST_BITS = 1024
 #: What a tile may hold on average, in words of 8 bytes; a row counts as ROW_WORDS besides its set.
 TILE_WORDS, ROW_WORDS = 1 << 23, 2048
 COMPONENT_PARTS = 256
 #: At most this many n-grams are put last in the order; their hashes go to every task.
 FREQUENT_NGRAMS = 1 << 17
-#: The tiles of up to this many classes (about 100 bytes each) are sent to every task; more are joined by a shuffle.
-BROADCAST_SOURCES = 1 << 20
+#: Up to so many numbers of texts and tiles (8 bytes each) are sent to every task; more are joined by a shuffle.
+BROADCAST_NUMBERS = 1 << 22
 
 
 def ngram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -77,11 +78,43 @@ def _frequent_ngrams(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def _signature(members: np.ndarray) -> bytes:
-    bits = np.zeros(SIGNATURE_BITS, np.uint8)
-    bits[(mix(members) % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = 1
+    """A bitmap of the hashed members. Its length is a power of two, so that folding it gives the bitmap of half the length."""
+    size = max(LEAST_BITS, 1 << (len(members) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(mix(members) % np.uint64(size)).astype(np.int64)] = 1
     return np.packbits(bits).tobytes()
 
 
+class _Signatures:
+    """The bitmaps of a tile's rows, by length. Sets of similar size have bitmaps of the same length or of half of it."""
+
+    def __init__(self, signatures: list[bytes]) -> None:
+        self.sizes = np.array([len(x) for x in signatures], np.int64)
+        self.place, self.bits = np.zeros((2, len(signatures)), np.int64), {}
+        for size in np.unique(self.sizes).tolist():
+            own, longer = np.flatnonzero(self.sizes == size), np.flatnonzero(self.sizes == 2 * size)
+            self.place[0, own], self.place[1, longer] = np.arange(len(own)), len(own) + np.arange(len(longer))
+            gather = lambda rows: np.frombuffer(b"".join(signatures[k] for k in rows.tolist()), np.uint64)
+            folded = gather(longer).reshape(-1, 2, size // 8)
+            self.bits[size] = np.concatenate([gather(own).reshape(-1, size // 8), folded[:, 0] | folded[:, 1]])
+
+    def only_one_has(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For pairs of rows, how many bits only the first has, and how many only the second has; 0 if one bitmap is over twice as long."""
+        counts = np.zeros((2, len(a)), np.int64)
+        shared = np.minimum(self.sizes[a], self.sizes[b])
+        shared[np.maximum(self.sizes[a], self.sizes[b]) > 2 * shared] = 0
+        for size in np.unique(shared).tolist():
+            if not size:
+                continue
+            some, bits = np.flatnonzero(shared == size), self.bits[size]
+            step = max(1, (1 << 22) // size)
+            for part in (some[k : k + step] for k in range(0, len(some), step)):
+                x, y = (bits[self.place[(self.sizes[rows[part]] > size).astype(int), rows[part]]] for rows in (a, b))
+                counts[0, part] = np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64)
+                counts[1, part] = np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64)
+        return counts[0], counts[1]
+
+
 def _set_key(members: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -147,34 +180,37 @@ def _bound_links(threshold: tuple[int, int]) -> Callable:
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete_runs(batches, "tile"):
             sizes = table.column("size").to_numpy()
-            bits = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(len(sizes), -1)
+            bits = _Signatures(table.column("signature").to_pylist())
             yield _edges(table.column("key").to_numpy(), _forest(table.column("tile").to_numpy(), lambda a, b: _may_link(bits, sizes, a, b, threshold)))
 
     return tile
 
 
-def _may_link(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
+def _may_link(bits: _Signatures, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, threshold: tuple[int, int]) -> np.ndarray:
     """Whether the bitmaps leave room for enough common members."""
     need = _least_overlap(sizes[a] + sizes[b], threshold)
     may = np.minimum(sizes[a], sizes[b]) >= need
-    x, y = bits[a[may]], bits[b[may]]
-    only_a, only_b = np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64), np.bitwise_count(y & ~x).sum(axis=1, dtype=np.int64)
+    only_a, only_b = bits.only_one_has(a[may], b[may])
     may[may] = np.minimum(sizes[a[may]] - only_a, sizes[b[may]] - only_b) >= need[may]
     return may
 
 
+def _common(a: np.ndarray, b: np.ndarray) -> int:
+    """How many members two sorted sets share."""
+    return int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
+
+
 def _exact_links(threshold: tuple[int, int]) -> Callable:
     def tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _complete_runs(batches, "tile", rows=1024):
             sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("members")]
             sizes = np.array([len(x) for x in sets])
-            bits = np.stack([np.frombuffer(_signature(x), np.uint64) for x in sets])
+            bits = _Signatures([_signature(x) for x in sets])
 
             def links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
                 found = _may_link(bits, sizes, a, b, threshold)
                 for k in np.flatnonzero(found).tolist():
-                    common = len(np.intersect1d(sets[a[k]], sets[b[k]], assume_unique=True))
-                    found[k] = common >= _least_overlap(sizes[a[k]] + sizes[b[k]], threshold)
+                    found[k] = _common(sets[a[k]], sets[b[k]]) >= _least_overlap(sizes[a[k]] + sizes[b[k]], threshold)
                 return found
 
             yield _edges(table.column("key").to_numpy(), _forest(table.column("tile").to_numpy(), links))
@@ -257,8 +293,8 @@ def join_similar(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (
     met = Window.partitionBy("ngram")
     meetings = (
         classes.select("key", "size", F.explode("listed").alias("ngram"))
-        .withColumns({"n": F.count("*").over(met), "who": F.bit_xor(F.xxhash64("key")).over(met)})
-        .where("n > 1")
+        .withColumns({"n": F.count("*").over(met), "who": F.bit_xor(F.xxhash64("key")).over(met), "least": F.min("size").over(met), "most": F.max("size").over(met)})
+        .where((F.col("n") > 2) | (F.col("n") == 2) & (bottom * F.col("least") >= top * F.col("most")))  # two sets of too different size can't link
         .select(F.xxhash64("n", "who").alias("meeting"), "key", "size")
         .distinct()
     )
@@ -268,7 +304,9 @@ def join_similar(docs: DataFrame, width: int = 5, threshold: tuple[int, int] = (
 
     compared = checkpointed(near.withColumnRenamed("node", "key").join(classes.select("key", "size", "source"), "key"))
     tiles = _tiled(compared.select("root", "key", "size"), "root", threshold, F.col("size")).groupBy("key").agg(F.collect_list("tile").alias("tiles"))
-    placed = checkpointed(compared.select("key", "source").join(tiles, "key").select("source", "key", "tiles"))
+    # rows that are equal in text and id have the same source
+    repeated = filled.groupBy("source").count().where("count > 1").select("source", F.lit(True).alias("repeated"))
+    placed = checkpointed(compared.select("key", "source").join(tiles, "key").join(repeated, "source", "left").select("source", "key", "tiles", "repeated"))
     exact = by_tile(_members(texts, placed, width))
     linked = connected_components(exact.mapInArrow(_exact_links(threshold), "a long, b long"))
 
@@ -292,7 +330,11 @@ def _members(texts: DataFrame, placed: DataFrame, width: int) -> DataFrame:
             members = pa.array([x.tobytes() for x in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("tiles"), pa.array([len(x) for x in sets], pa.int64()), members], names=["key", "tiles", "size", "members"])
 
-    if placed.count() <= BROADCAST_SOURCES:
+    numbers, repeated = placed.agg(F.sum(F.size("tiles") + 2), F.max("repeated")).first()
+    if (numbers or 0) <= BROADCAST_NUMBERS:
         placed = F.broadcast(placed)
-    built = texts.join(placed, "source").select("text", "key", "tiles").mapInArrow(build, "key long, tiles array<long>, size long, members binary")
+    one_each = texts.join(placed.where("repeated is null"), "source").select("text", "key", "tiles")
+    if repeated:
+        one_each = one_each.unionByName(texts.join(placed.where("repeated"), "source").dropDuplicates(["source"]).select("text", "key", "tiles"))
+    built = one_each.mapInArrow(build, "key long, tiles array<long>, size long, members binary")
     return built.select(F.explode("tiles").alias("tile"), "key", "size", "members")

@@ -51,6 +51,32 @@ def test_similarity_join(spark, monkeypatch, tile_rows):
     assert sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in rows) == brute_components(docs)
 
 
+def test_similarity_join_of_long_texts_and_repeated_rows(spark):
+    # made-up texts of over 2,000 words: some share most words, others none; 300 equal rows have no id
+    rng = np.random.default_rng(8)
+    docs: list[tuple[int | None, str]] = [(None, " ".join(map(str, rng.integers(0, 9**6, 2100))))] * 300
+    for _ in range(12):
+        base = rng.integers(0, 9**6, rng.integers(2000, 2600)).astype(str).tolist()
+        for changed in (0, 40, 50, 120):
+            copy = list(base)
+            for place in rng.integers(0, len(copy), changed):
+                copy[place] = "x"
+            docs.append((len(docs), " ".join(copy)))
+    rows = join_similar(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    found = sorted((str(r.doc_id), r.n_shingles, str(r.component_id)) for r in rows)
+    assert [row for row in found if row[0] != "None"] == brute_components(docs[300:])
+    assert [row for row in found if row[0] == "None"] == [("None", 2096, "None")] * 300
+
+
+@pytest.mark.parametrize("sizes", [(10, 10), (600, 700), (3000, 2700), (1500, 400)])
+def test_bitmaps_bound_what_one_set_has_alone(sizes):
+    rng = np.random.default_rng(1)
+    a, b = (np.unique(rng.integers(0, 5000, size, np.uint64)) for size in sizes)
+    signatures = ngram_join._Signatures([ngram_join._signature(x) for x in (a, b)])
+    only_a, only_b = signatures.only_one_has(np.array([0]), np.array([1]))
+    assert only_a[0] <= len(np.setdiff1d(a, b)) and only_b[0] <= len(np.setdiff1d(b, a))
+
+
 def test_similarity_join_of_nothing(spark):
     assert join_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
