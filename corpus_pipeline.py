@@ -40,10 +40,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar ones, once. Documents without an id stay."""
-    first = join_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.where("doc_id is not null").join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null")).select(docs.columns)
+    """One document of each group of similar ones.
+
+    Documents are told apart by id and text, so different texts under one id
+    all count, and so do texts without an id.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = join_similar(keyed.select(F.col("_key").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return keyed.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
+    """Apply all stages to the documents of a folder of tables. Without labelled documents, none count as toxic or junk."""
     tables_dir, out = tables_dir.rstrip("/"), new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
