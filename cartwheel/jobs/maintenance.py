@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.jobs import report_day
-from cartwheel.plans import cleaning, maintenance, reports
+from cartwheel.plans import cleaning, maintenance, reports, star
 from cartwheel.session import new_run_dir, parts_for_rows
 from cartwheel.sources import jdbc
-from cartwheel.sources.catalog import register_extracts, switch_tables, table_location, write_files
+from cartwheel.sources.catalog import drop_external_table, register_extracts, shop_table, switch_tables, table_location, write_files
 from cartwheel.sources.extracts import read_extract, read_shop
 from cartwheel.sources.layout import write_clustered_orders as write_clustered
 
@@ -74,9 +74,10 @@ def cascade_delete_customers(spark: SparkSession, tables_dir: str, database: str
         spark,
         read_extract(spark, tables_dir, "delete_requests"),
         spark.table(f"{database}.customers"),
-        spark.table(f"{database}.orders"),
+        orders := shop_table(spark, f"{database}.orders"),
         new_run_dir(spark, "cascade_delete"),
         tables={"customers": f"{database}.customers", "orders": f"{database}.orders"},
+        buckets=max(16, parts_for_rows(orders.count(), ROWS_PER_FILE)),
     )
 
 
@@ -123,18 +124,20 @@ def merge_duplicate_accounts(spark: SparkSession, tables_dir: str, database: str
     """Merges accounts that share an email, in ``database`` or a registered copy of the extracts."""
     database = _database_to_change(spark, tables_dir, database)
     tables = {table: f"{database}.{table}" for table in ("customers", "orders")}
-    return cleaning.merge_duplicate_accounts(spark, *map(spark.table, tables.values()), new_run_dir(spark, "accounts"), tables)
+    return cleaning.merge_duplicate_accounts(spark, *(shop_table(spark, name) for name in tables.values()), new_run_dir(spark, "accounts"), tables)
 
 
-def upsert_order_versions(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
-    """Merges the raw order rows into the orders table keyed by order id at ``location``.
+def upsert_order_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merges the raw order rows into ``table``, which holds the current version of each order.
 
-    Without one, the run starts a new table. It is registered as ``orders_current``.
+    Without one, the run starts the table ``orders_current`` anew, with about
+    five million rows per bucket.
     """
-    location = location or f"{new_run_dir(spark, 'order_versions')}/orders"
-    merged = maintenance.merge_into_orders_table(spark, location, read_extract(spark, tables_dir, "shop_orders"))
-    switch_tables(spark, {f"{shop_database(spark)}.orders_current": location})
-    return merged
+    incoming, run = read_extract(spark, tables_dir, "shop_orders"), new_run_dir(spark, "order_versions")
+    if table is None:
+        table = f"{shop_database(spark)}.orders_current"
+        drop_external_table(spark, table)
+    return maintenance.merge_into_orders_table(spark, table, incoming, run, max(16, parts_for_rows(incoming.count(), ROWS_PER_FILE)))
 
 
 def incremental_monthly_revenue(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
@@ -191,6 +194,14 @@ def write_clustered_orders(spark: SparkSession, tables_dir: str, files: int | No
     )
 
 
+def star_schema_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the dashboard's star schema and reads revenue by month, country and category through it."""
+    shop = read_shop(spark, tables_dir)
+    files = parts_for_rows(shop.orders.count(), ROWS_PER_FILE)
+    built = star.build_star_schema(spark, shop.customers, shop.products, shop.orders, new_run_dir(spark, "star"), files, shop_database(spark))
+    return star.revenue_by_month_country_category(built)
+
+
 JDBC_KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id"}
 JDBC_ROWS_PER_READ = 200_000
 

@@ -10,7 +10,7 @@ from cartwheel.jobs import report_day
 from cartwheel.jobs.maintenance import extract_database, shop_database
 from cartwheel.plans import maintenance, reports
 from cartwheel.session import new_run_dir
-from cartwheel.sources.catalog import register_extracts, switch_tables, write_files
+from cartwheel.sources.catalog import register_extracts, shop_table, switch_tables, write_files
 from cartwheel.sources.extracts import read_extract, read_shop
 
 MART_VIEW = "vw_customer_order_mart"
@@ -103,7 +103,7 @@ def refresh_clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     loaded = {table: spark.read.parquet(f"{run}/load/{table}") for table in tables}
     requests = read_extract(spark, tables_dir, "delete_requests")
     maintenance.cascade_delete_customers(spark, requests, loaded["customers"], loaded["orders"], f"{run}/kept", tables)
-    customers, orders = (spark.read.parquet(f"{run}/kept/{table}") for table in tables)
+    customers, orders = (shop_table(spark, name) for name in tables.values())
     published = {
         "revenue_kpis": reports.revenue_kpis(orders),
         "customer_churn": reports.customer_churn(customers, orders, day),

@@ -47,7 +47,7 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, as_of: AsOf
         .agg(F.sum("total_amount").alias("_spent"), F.max(F.coalesce(recent, F.lit(False)).cast("int")).alias("_recent"))
     )
     per_customer = per_order.groupBy("customer_id").agg(
-        F.sum("_recent").alias("_recent"), F.sum("_spent").cast(SUM_MONEY).alias("_spent"), F.count("order_id").alias("_orders")
+        F.sum(F.when(F.col("order_id").isNotNull(), F.col("_recent")).otherwise(0)).alias("_recent"), F.sum("_spent").cast(SUM_MONEY).alias("_spent"), F.count("order_id").alias("_orders")
     )
     return (
         customers.select("customer_id")

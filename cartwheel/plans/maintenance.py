@@ -26,12 +26,11 @@ from cartwheel.plans.order_audit import audit_orders
 from cartwheel.plans.quality import check_foreign_keys, duplicate_keys
 from cartwheel.schema import MONEY, MONEY_LIMIT, ORDER_COLUMNS, RAW_ORDERS, SUM_MONEY, TEXT_LIMITS
 from cartwheel.sources import seed
-from cartwheel.sources.catalog import create_shop_database, ensure_database, switch_tables, write_files
+from cartwheel.sources.buckets import bucket_of, bucketing, create_bucketed_table, point_to_buckets, write_buckets
+from cartwheel.sources.catalog import BUCKET, create_shop_database, ensure_database, switch_tables, write_files
 from cartwheel.sources.extracts import ShopTables
 
 
-ORDER_VERSIONS_SCHEMA = T.StructType([*RAW_ORDERS.fields, T.StructField("order_bucket", T.IntegerType(), True)])
-
 
 class ValidationFailed(RuntimeError):
     """New table content failed its checks; nothing was switched."""
@@ -197,28 +196,56 @@ def cascade_delete_customers(
     orders: DataFrame,
     out_dir: str,
     tables: dict[str, str] | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Removes requested customers and all their order rows.
 
-    Remaining rows are written to new folders; the catalog tables named in
-    ``tables`` (``{"customers": name, "orders": name}``) are switched only
-    after both writes succeed. Order rows with a null customer stay. Returns
-    rows before, removed and after per table.
+    Remaining rows are written to new folders. ``tables`` names the catalog
+    tables that hold the rows (``{"customers": name, "orders": name}``); they
+    change only after both writes succeed. The first delete deals the order
+    table to ``buckets`` by customer. Later ones rewrite only the buckets in
+    which a removed customer has orders. Order rows with a null customer stay.
+    Returns rows before, removed and after per table.
     """
     ids = requests.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     locations = {"customers": f"{out_dir}/customers", "orders": f"{out_dir}/orders"}
-    write_files(customers.join(ids, "customer_id", "left_anti"), locations["customers"])
-    write_files(orders.join(ids, "customer_id", "left_anti"), locations["orders"])
-    if tables:
-        switch_tables(spark, {tables[t]: locations[t] for t in tables})
     before = {"customers": customers.count(), "orders": orders.count()}
-    after = {t: spark.read.parquet(loc).count() for t, loc in locations.items()}
+    write_files(customers.join(ids, "customer_id", "left_anti"), locations["customers"])
+    after = {"customers": spark.read.parquet(locations["customers"]).count()}
+    if tables is None:
+        write_files(orders.join(ids, "customer_id", "left_anti"), locations["orders"])
+        after["orders"] = spark.read.parquet(locations["orders"]).count()
+    else:
+        _delete_from_buckets(spark, tables["orders"], orders, ids, buckets, locations["orders"], {tables["customers"]: locations["customers"]})
+        after["orders"] = spark.table(tables["orders"]).count()
     return spark.createDataFrame(
         [(t, before[t], before[t] - after[t], after[t]) for t in ("customers", "orders")],
         "table_name string, rows_before bigint, rows_removed bigint, rows_after bigint",
     )
 
 
+def _delete_from_buckets(
+    spark: SparkSession, table: str, orders: DataFrame, ids: DataFrame, buckets: int, location: str, others: dict[str, str]
+) -> None:
+    """Takes the orders of customers ``ids`` out of a table bucketed by customer, and switches the ``others`` with it."""
+    known = bucketing(spark, table)
+    if known is None or known[0] != "customer_id":
+        write_buckets(orders.join(ids, "customer_id", "left_anti"), "customer_id", buckets, location)
+        switch_tables(spark, others)
+        create_bucketed_table(spark, table, orders.schema, "customer_id", buckets, location)
+        point_to_buckets(spark, table, location, range(buckets))
+        return
+    held = spark.table(table)
+    asked = [r[0] for r in ids.select(bucket_of("customer_id", known[1])).distinct().collect()]
+    touched = [r[0] for r in held.where(F.col(BUCKET).isin(asked)).join(ids, "customer_id", "left_semi").select(BUCKET).distinct().collect()]
+    if touched:
+        kept = held.where(F.col(BUCKET).isin(touched)).drop(BUCKET).join(ids, "customer_id", "left_anti")
+        write_buckets(kept, "customer_id", known[1], location)
+    switch_tables(spark, others)
+    if touched:
+        point_to_buckets(spark, table, location, touched)
+
+
 def restrict_delete_products(
     spark: SparkSession,
     requests: DataFrame,
@@ -337,58 +364,27 @@ def append_customer_signups(
 # ---------------------------------------------------------------------------
 
 
-ORDER_BUCKETS = 64
-
-
-def merge_into_orders_table(
-    spark: SparkSession, location: str, incoming: DataFrame, buckets: int = ORDER_BUCKETS
-) -> DataFrame:
-    """Merges ``incoming`` order rows into the versions table at ``location``.
-
-    The table holds the current version of each order id, partitioned by a
-    hash bucket of the id. A merge reads only the buckets the incoming ids
-    fall in, reduces them with the incoming rows to one current version per
-    id, and overwrites just those buckets (dynamic partition overwrite), so
-    the cost follows the size of the change, not of the table. Merging the
-    same rows again, or slices in any order, gives the same table; after a
-    failed merge, running it again completes it. Returns the table's rows.
-    """
-    from pyspark.errors import AnalysisException
-
-    bucket = F.pmod(F.xxhash64(F.col("order_id")), F.lit(buckets)).cast("int")
-    rows = incoming.select(*ORDER_COLUMNS).withColumn("order_bucket", bucket)
-    touched = sorted(r[0] for r in rows.select("order_bucket").distinct().collect())
-    try:
-        stored = (
-            spark.read.schema(ORDER_VERSIONS_SCHEMA)
-            .parquet(location)
-            .where(F.col("order_bucket").isin(touched))
-            .select(*ORDER_COLUMNS, "order_bucket")
-        )
-        rows = rows.unionByName(stored)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    merged = checkpointed(current_orders(rows.drop("order_bucket")).withColumn("order_bucket", bucket))
-    (
-        merged.repartitionByRange("order_bucket", "order_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_bucket")
-        .parquet(location)
-    )
-    return spark.read.schema(ORDER_VERSIONS_SCHEMA).parquet(location).select(*ORDER_COLUMNS)
-
-
-def merge_order_versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """The orders table keyed by order id after merging ``incoming`` rows.
+def merge_into_orders_table(spark: SparkSession, table: str, incoming: DataFrame, out_dir: str, buckets: int = 64) -> DataFrame:
+    """Merges ``incoming`` order rows into the catalog table of current order versions.
 
-    The result is the current version of every order id over both inputs, so
-    merging the same rows again, or the input in slices in any order, gives
-    the same table.
+    The table holds the current version of each order id, in ``buckets`` by a
+    hash of the id, and is created if missing. A merge reads only the buckets
+    that the incoming ids fall in, reduces them with the incoming rows to one
+    current version per id, writes these buckets under ``out_dir``, a new
+    folder, and then points the table to them. Merging the same rows again, or
+    slices in any order, gives the same table. Returns the table's rows.
     """
-    rows = incoming if current is None else current.unionByName(incoming)
-    return current_orders(rows)
+    known = bucketing(spark, table)
+    if known is None:
+        create_bucketed_table(spark, table, RAW_ORDERS, "order_id", buckets, f"{out_dir}/empty")
+        known = ("order_id", buckets)
+    rows = incoming.select(*ORDER_COLUMNS)
+    touched = [r[0] for r in rows.select(bucket_of("order_id", known[1])).distinct().collect()]
+    if touched:
+        stored = spark.table(table).where(F.col(BUCKET).isin(touched)).select(*ORDER_COLUMNS)
+        write_buckets(current_orders(rows.unionByName(stored)), "order_id", known[1], f"{out_dir}/merged")
+        point_to_buckets(spark, table, f"{out_dir}/merged", touched)
+    return spark.table(table).select(*ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

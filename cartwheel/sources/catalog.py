@@ -16,6 +16,9 @@ from cartwheel.schema import CUSTOMERS_DDL, ORDERS_DDL, PRODUCTS_DDL
 from cartwheel.session import workspace_root
 from cartwheel.sources.extracts import extract_path
 
+#: Partition column of tables that are changed bucket by bucket (``cartwheel.sources.buckets``).
+BUCKET = "bucket"
+
 SHOP_DDL = {"customers": CUSTOMERS_DDL, "products": PRODUCTS_DDL, "orders": ORDERS_DDL}
 
 # Catalog table name -> extract it is registered over.
@@ -84,6 +87,11 @@ def register_extracts(spark: SparkSession, tables_dir: str, database: str) -> No
         spark.sql(f"CREATE TABLE {database}.{table} USING parquet LOCATION '{extract_path(tables_dir, stem)}'")
 
 
+def shop_table(spark: SparkSession, name: str) -> DataFrame:
+    """A catalog table without the column that only says where its rows are kept."""
+    return spark.table(name).drop(BUCKET)
+
+
 def table_location(spark: SparkSession, name: str) -> str:
     """Folder that holds a catalog table's files."""
     return spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
@@ -102,7 +110,7 @@ class ColumnsDiffer(RuntimeError):
 
 
 def _require_same_columns(spark: SparkSession, name: str, location: str) -> None:
-    held, new = ({f.name: f.dataType.simpleString() for f in df.schema} for df in (spark.table(name), spark.read.parquet(location)))
+    held, new = ({f.name: f.dataType.simpleString() for f in df.schema} for df in (shop_table(spark, name), spark.read.parquet(location)))
     if held != new:
         raise ColumnsDiffer(f"{name} has the columns {held}, but its new files have {new}")
 
@@ -111,7 +119,8 @@ def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
     """Points each named table at its new folder (creating it, and its database, if missing).
 
     Existing tables keep their columns and types: if any of the new folders
-    differs in them, ``ColumnsDiffer`` is raised before anything is switched.
+    differs in them, ``ColumnsDiffer`` is raised before anything is switched. A
+    bucketed table becomes a plain one.
     """
     for name, location in locations.items():
         if spark.catalog.tableExists(name):
@@ -119,6 +128,8 @@ def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
     for name, location in locations.items():
         if "." in name:
             ensure_database(spark, name.rsplit(".", 1)[0])
+        if spark.catalog.tableExists(name) and BUCKET in spark.table(name).columns:
+            drop_external_table(spark, name)
         if spark.catalog.tableExists(name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {name}")

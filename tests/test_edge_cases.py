@@ -141,3 +141,11 @@ def test_first_orders_skips_many_unknown_customers(spark):
     rows += [(1000 + i, i, 1, D("2024-02-01"), 1, Decimal("1.00")) for i in (1, 2, 3)]
     got = [x.order_id for x in r.first_orders(orders(spark, rows), cust, n=2).collect()]
     assert got == [1001, 1002]
+
+
+def test_rows_without_an_order_id_are_no_orders(spark):
+    from cartwheel.plans.lifecycle import customer_lifetime_value
+
+    rows = [(1, 1, 1, D("2024-06-01"), 1, Decimal("5.00")), (None, 1, 1, D("2024-06-01"), 1, Decimal("3.00"))]
+    value = customer_lifetime_value(_buyers(spark, 1), orders(spark, rows), AS_OF).first()
+    assert (value.orders_12m, value.projected_spend_12m) == (1, Decimal("8.00"))

@@ -238,15 +238,67 @@ def test_cluster_settings_scale_with_input():
 def test_merging_slices_into_the_versions_table(spark, sf0001, tmp_path):
     from cartwheel.operators.versions import current_orders
 
-    rows = read_extract(spark, sf0001, "shop_orders")
+    rows, table = read_extract(spark, sf0001, "shop_orders"), "versions_db.orders"
     whole = _bag(current_orders(rows))
-    location = str(tmp_path / "versions")
     parts = rows.randomSplit([0.5, 0.3, 0.2], seed=8)
-    for part in (parts[2], parts[0], parts[1], parts[0]):
-        result = maintenance.merge_into_orders_table(spark, location, part, buckets=8)
-    assert _bag(result) == whole
-    again = maintenance.merge_into_orders_table(spark, location, rows, buckets=8)
+    for k, part in enumerate((parts[2], parts[0], parts[1], parts[0])):
+        maintenance.merge_into_orders_table(spark, table, part, str(tmp_path / str(k)), buckets=8)
+    assert _bag(spark.table(table).select(rows.columns)) == whole
+    again = maintenance.merge_into_orders_table(spark, table, rows, str(tmp_path / "again"), buckets=8)
     assert _bag(again) == whole
+    assert maintenance.merge_into_orders_table(spark, table, rows.limit(0), str(tmp_path / "none")).count() == len(whole)
+
+
+def test_order_versions_are_found_under_their_table_name(spark, sf0001):
+    from cartwheel.jobs import maintenance as jobs
+
+    for _ in range(2):
+        found = jobs.upsert_order_versions(spark, sf0001)
+        assert found.count() > 0 and spark.table("shop.orders_current").count() == found.count()
+
+
+def _files(spark, table):
+    return set(spark.table(table).select("_metadata.file_path").distinct().toPandas()["file_path"])
+
+
+def test_deletes_rewrite_only_the_buckets_they_touch(spark, sf0001, tmp_path):
+    from cartwheel.sources.catalog import register_extracts, shop_table
+
+    register_extracts(spark, sf0001, "bucket_db")
+    tables = {table: f"bucket_db.{table}" for table in ("customers", "orders")}
+    raw = read_extract(spark, sf0001, "shop_orders")
+    gone: list[int | None] = []
+
+    def delete(*ids):
+        requests = spark.createDataFrame([(k,) for k in ids], "customer_id long")
+        gone.extend(ids)
+        run = str(tmp_path / str(len(gone)))
+        counts = maintenance.cascade_delete_customers(spark, requests, spark.table(tables["customers"]), shop_table(spark, tables["orders"]), run, tables, 8).collect()
+        left = raw.where(F.coalesce(~F.col("customer_id").isin([k for k in gone if k is not None]), F.lit(True)))
+        assert _bag(shop_table(spark, tables["orders"])) == _bag(left) and counts[1].rows_after == left.count()
+        return counts
+
+    buyer = raw.where("customer_id > 1").agg(F.min("customer_id")).first()[0]
+    assert delete(buyer, None)[1].rows_removed > 0
+    before = _files(spark, tables["orders"])
+    assert delete(1)[1].rows_removed > 0  # the largest buyer
+    after = _files(spark, tables["orders"])
+    assert len({f.split("bucket=")[1].split("/")[0] for f in before - after}) == 1 and before & after
+    assert delete(10**9)[1].rows_removed == 0 and _files(spark, tables["orders"]) == after
+
+
+def test_a_table_may_lose_all_its_rows(spark, tmp_path):
+    from shop_rows import customers, orders
+
+    from cartwheel.sources.catalog import switch_tables
+
+    tables = {"customers": "emptied_db.customers", "orders": "emptied_db.orders"}
+    customers(spark, [(1, "A", "a@example.com", None, D("2024-01-01"))]).write.parquet(str(tmp_path / "c"))
+    orders(spark, [(1, 1, 1, D("2024-02-01"), 1, Decimal("1.00"))]).write.parquet(str(tmp_path / "o"))
+    switch_tables(spark, {tables["customers"]: str(tmp_path / "c"), tables["orders"]: str(tmp_path / "o")})
+    requests = spark.createDataFrame([(1,)], "customer_id long")
+    maintenance.cascade_delete_customers(spark, requests, spark.table(tables["customers"]), spark.table(tables["orders"]), str(tmp_path / "run"), tables)
+    assert spark.table(tables["orders"]).count() == 0 and spark.table(tables["customers"]).count() == 0
 
 
 def test_monthly_table_goes_on_from_earlier_runs(spark, sf0001, tmp_path):
