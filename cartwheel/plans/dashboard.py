@@ -123,26 +123,26 @@ def cross_filter_kpis(customers: DataFrame, orders: DataFrame, as_of: AsOf = Non
     """Revenue and distinct orders for every (country, churn status) filter.
 
     ``grouping_level`` is 0 for pairs, 1 with all countries, 2 with all
-    statuses and 3 for the grand total. The mart rows are first reduced to one
-    row per (country, status, order id), then cubed.
+    statuses and 3 for the grand total. An order id may occur under several
+    pairs, so counts can't be added up. The mart rows of a pair are therefore
+    reduced to bitmaps of their order ids, one per 32,768 consecutive numbers,
+    and totals count the bits of the merged bitmaps.
     """
-    dim = customer_dimension(customers, orders, as_of).select("customer_id", "country", "churn_status", "order_rows")
+    pair = ["country", "churn_status"]
+    dim = customer_dimension(customers, orders, as_of).select("customer_id", *pair, "order_rows")
     with_orders = (
         orders.where(F.col("customer_id").isNotNull())
         .select("customer_id", "order_id", "total_amount")
         .join(dim.where(F.col("order_rows") > 0).drop("order_rows"), "customer_id", "inner")
-        .groupBy("country", "churn_status", "order_id")
-        .agg(F.sum("total_amount").alias("spent"))
-    )
-    without_orders = dim.where(F.col("order_rows") == 0).select(
-        "country",
-        "churn_status",
-        F.lit(None).cast("long").alias("order_id"),
-        F.lit(None).cast(SUM_MONEY).alias("spent"),
+        .groupBy(*pair, F.bitmap_bucket_number("order_id").alias("block"))
+        .agg(F.sum("total_amount").alias("spent"), F.bitmap_construct_agg(F.bitmap_bit_position("order_id")).alias("ids"))
     )
-    rows = with_orders.unionByName(without_orders)
-    return rows.cube("country", "churn_status").agg(
+    without_orders = dim.where(F.col("order_rows") == 0).select(*pair).distinct()
+    rows = with_orders.unionByName(without_orders, allowMissingColumns=True)
+    filters = [[*some, "block"] for some in (pair, pair[:1], pair[1:], [])]
+    merged = rows.groupingSets([[F.col(c) for c in some] for some in filters], *pair, "block").agg(
         (F.grouping("country") + F.grouping("churn_status") * 2).cast("int").alias("grouping_level"),
-        F.sum("spent").cast(SUM_MONEY).alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-    ).select("country", "churn_status", "grouping_level", "revenue", "orders")
+        F.sum("spent").alias("spent"),
+        F.bitmap_count(F.bitmap_or_agg("ids")).alias("orders"),
+    )
+    return merged.groupBy(*pair, "grouping_level").agg(F.sum("spent").cast(SUM_MONEY).alias("revenue"), F.sum("orders").alias("orders"))

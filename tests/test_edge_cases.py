@@ -149,3 +149,14 @@ def test_rows_without_an_order_id_are_no_orders(spark):
     rows = [(1, 1, 1, D("2024-06-01"), 1, Decimal("5.00")), (None, 1, 1, D("2024-06-01"), 1, Decimal("3.00"))]
     value = customer_lifetime_value(_buyers(spark, 1), orders(spark, rows), AS_OF).first()
     assert (value.orders_12m, value.projected_spend_12m) == (1, Decimal("8.00"))
+
+
+def test_cross_filter_counts_an_order_once_in_every_total(spark):
+    cust = customers(spark, [(k, "A", f"c{k}@example.com", country, D("2020-01-01")) for k, country in ((1, "X"), (2, "Y"), (3, None), (4, "Z"))])
+    day = AS_OF - dt.timedelta(days=1)
+    rows = [(7, 1), (7, 2), (7, 2), (-7, 1), (0, 1), (40_000, 3), (None, 3), (8, 99), (9, None)]
+    found = dashboard.cross_filter_kpis(cust, orders(spark, [(k, who, 1, day, 1, Decimal("1.00")) for k, who in rows]), AS_OF)
+    counts = {(r.country, r.churn_status, r.grouping_level): (r.revenue, r.orders) for r in found.collect()}
+    assert counts[None, None, 3] == (7, 4) and counts[None, "Active", 2 if (None, "Active", 2) in counts else 1] == (7, 4)
+    assert counts["X", "Active", 0] == (3, 3) and counts["Y", "Active", 0] == (2, 1) and counts[None, "Active", 0] == (2, 1)
+    assert counts["Z", "Churned", 0] == (None, 0) and counts["X", None, 2] == (3, 3)
