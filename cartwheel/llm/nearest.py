@@ -6,9 +6,9 @@ its vector as a correction, the signs give an unbiased estimate of the cosine
 with any query and a bound on its error. Only vectors whose bound reaches the
 k-th best exact cosine found so far are compared exactly.
 
-Vectors are encoded where they are read, in chunks. Queries are grouped into
-blocks, and each pair of a block and a chunk is one unit of work, so neither
-side has to fit anywhere as a whole.
+Vectors are encoded where they are read, in chunks, and sent once to one of many
+slots. The queries, far fewer, pass by every slot in blocks, so neither side has
+to fit anywhere as a whole.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.llm.vectors import as_matrix, is_finite, usual_length
 from cartwheel.operators.lineage import checkpointed
 
-CHUNK_ROWS = 16_384
+CHUNK_ROWS = 4096
+#: So many chunks share a slot on average.
+SLOT_CHUNKS = 4
 BLOCK_ROWS = 1024
 #: Width of the error bound in standard deviations of the estimate.
 BOUND = 3.5
@@ -75,17 +78,17 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
     """The k vectors with the largest cosine for each query; both tables hold vec_id and embedding.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller
-    vec_id. A query isn't compared with vectors of its own vec_id. Rows without
-    vec_id take no part, nor do vectors that are null, zero, hold null or
-    non-finite components, or differ in length from the first.
+    vec_id. A query isn't compared with vectors of its own vec_id, and one whose
+    vec_id repeats is asked once. Rows without vec_id take no part, nor do
+    vectors that are null, zero, hold null or non-finite components, or differ
+    in length from most.
     """
-    valid = F.expr("vec_id is not null and exists(embedding, x -> x != 0) and forall(embedding, x -> x is not null and abs(x) < double('infinity'))")
-    clean = lambda table: table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(valid)
-    first = clean(vectors).select(F.size("embedding")).first()
+    valid = is_finite() & F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
+    clean = lambda table: table.where(valid).select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     result = "query_id long, vec_id long, score double"
-    if first is None:
+    size = usual_length(clean(vectors))
+    if not size:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size = first[0]
     turn = rotation(size, seed)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,23 +100,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, seed:
                 yield pa.RecordBatch.from_pydict({"ids": [ids.tobytes()], "vectors": [data.tobytes()], "codes": [codes.tobytes()], "fits": [fits.tobytes()]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, chunks = None, []
         for batch in batches:
             for row in range(batch.num_rows):
                 get = lambda name, kind, width, row=row, batch=batch: np.frombuffer(batch.column(name)[row].as_buffer(), kind).reshape(width)
-                found = search_chunk(
-                    np.array(batch.column("query_ids")[row].as_py()), np.array(batch.column("queries")[row].as_py()),
-                    get("ids", np.int64, -1), get("vectors", np.float64, (-1, size)), get("codes", np.uint8, (-1, -(-size // 8))), get("fits", np.float64, -1), turn, k,
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+                if batch.column("slot")[row].as_py() != slot:
+                    slot, chunks = batch.column("slot")[row].as_py(), []
+                if not batch.column("asks")[row].as_py():
+                    chunks.append((get("ids", np.int64, -1).copy(), get("vectors", np.float64, (-1, size)).copy(), get("codes", np.uint8, (-1, -(-size // 8))).copy(), get("fits", np.float64, -1).copy()))
+                    continue
+                for chunk in chunks:
+                    found = search_chunk(get("ids", np.int64, -1), get("vectors", np.float64, (-1, size)), *chunk, turn, k)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "vec_id", "score"])
+
+    def block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
+                yield pa.RecordBatch.from_pydict({"ids": [part.column("vec_id").to_numpy().tobytes()], "vectors": [as_matrix(part.column("embedding"), size).tobytes()]})
 
     same_size = F.size("embedding") == size
-    asked = clean(queries).where(same_size).dropDuplicates(["vec_id"])
-    blocks = max(1, -(-asked.count() // BLOCK_ROWS))
-    block = asked.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block")).agg(
-        F.collect_list(F.struct("vec_id", "embedding")).alias("rows")
-    ).select("block", F.col("rows.vec_id").alias("query_ids"), F.col("rows.embedding").alias("queries"))
     chunks = checkpointed(clean(vectors).where(same_size).mapInArrow(pack, "ids binary, vectors binary, codes binary, fits binary"))
-    work = chunks.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))).join(block, "block")
-    found = work.repartition(F.xxhash64("ids", "block")).mapInArrow(search, result)
+    slots = -(-chunks.count() // SLOT_CHUNKS)
+    asked = clean(queries).where(same_size).dropDuplicates(["vec_id"]).mapInArrow(block, "ids binary, vectors binary")
+    kept = chunks.withColumns({"slot": F.pmod(F.xxhash64("ids"), F.lit(slots)), "asks": F.lit(False)})
+    asking = asked.withColumns({"slot": F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long"))), "asks": F.lit(True)})
+    work = kept.unionByName(asking, allowMissingColumns=True).repartition("slot").sortWithinPartitions("slot", "asks")
+    found = work.mapInArrow(search, result)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

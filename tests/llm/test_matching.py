@@ -113,6 +113,16 @@ def test_url_rules(spark):
     assert got == dict(enumerate([("net/", "block"), ("net/", "block"), allow, ("example.net/en/", "allow"), ("a.example.net/en/x", "block"), ("example.net/en/", "allow"), allow, ("org/fr/", "allow"), allow, allow, ("net/", "block")]))
 
 
+def test_nearest_neighbours_of_odd_tables(spark):
+    empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
+    assert nearest_neighbours(empty, empty).count() == 0
+    # a short vector comes first; an id repeats
+    rows = [(0, [1.0])] + [(k, [1.0, float(k)]) for k in range(1, 9)] + [(1, [1.0, 1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = nearest_neighbours(table, table.where("vec_id < 2"), k=3).orderBy("rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [(1, 2), (1, 3), (1, 4)]
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((600, 24)).round(3)
