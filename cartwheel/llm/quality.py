@@ -22,10 +22,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.logistic import fit_logistic, predict_logistic
 from cartwheel.llm.training import fit_in_task
-from cartwheel.llm.words import split_words, text_slices
+from cartwheel.llm.words import SCORED_BYTES, split_words, text_slices
 
-#: Bytes of text that are scored at once; both views take about ten times as much memory.
-SCORED_BYTES = 4 << 20
 ENDINGS = 256
 _NAMES = 16
 _PRIOR_WORDS = 4

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm.logistic import fit_logistic, predict_logistic
 from cartwheel.llm.recurrent import DIRECTIONS, Adam, init_network, loss_gradients, window_logits
 from cartwheel.llm.training import fit_in_task
-from cartwheel.llm.words import Words, mix, split_words, text_slices
+from cartwheel.llm.words import SCORED_BYTES, Words, mix, split_words, text_slices
 
 WINDOW = 32
 STRIDE = 16
@@ -202,7 +202,7 @@ def toxicity_score(model: ToxicityModel | None, text: Column) -> Column:
 
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
-        batches = text_slices(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), "text")
+        batches = text_slices(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), "text", SCORED_BYTES)
         return pa.array(np.concatenate([model.score(batch.column("text")) for batch in batches] or [np.empty(0)]))
 
     return score(text)
