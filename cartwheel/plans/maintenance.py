@@ -27,7 +27,7 @@ from cartwheel.plans.quality import check_foreign_keys, duplicate_keys
 from cartwheel.schema import MONEY, MONEY_LIMIT, ORDER_COLUMNS, RAW_ORDERS, SUM_MONEY, TEXT_LIMITS
 from cartwheel.sources import seed
 from cartwheel.sources.buckets import bucket_of, bucketing, create_bucketed_table, point_to_buckets, write_buckets
-from cartwheel.sources.catalog import BUCKET, create_shop_database, ensure_database, switch_tables, write_files
+from cartwheel.sources.catalog import BUCKET, create_shop_database, ensure_database, switch_tables, write_counted, write_files
 from cartwheel.sources.extracts import ShopTables
 
 
@@ -143,11 +143,11 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
     quarantine = {t: f"{out_dir}/quarantine/{t}" for t in locations}
 
     customers = checkpointed(validate_customers(raw.customers))
-    write_files(customers.where(F.col("reason").isNull()).drop("reason"), locations["customers"])
+    loaded = {"customers": write_counted(customers.where(F.col("reason").isNull()).drop("reason"), locations["customers"])}
     write_files(customers.where(F.col("reason").isNotNull()), quarantine["customers"])
 
     products = checkpointed(validate_products(raw.products))
-    write_files(
+    loaded["products"] = write_counted(
         products.where(F.col("reason").isNull()).drop("reason").withColumn("price", F.col("price").cast(MONEY)),
         locations["products"],
     )
@@ -156,7 +156,7 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
     loaded_c = spark.read.parquet(locations["customers"])
     loaded_p = spark.read.parquet(locations["products"])
     orders = checkpointed(audit_orders(raw.orders, loaded_c, loaded_p))
-    write_files(
+    loaded["orders"] = write_counted(
         orders.where(F.col("cause") == "ok").drop("cause", "rows").withColumn("total_amount", F.col("total_amount").cast(MONEY)),
         locations["orders"],
     )
@@ -173,10 +173,9 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
     if bad:
         raise ValidationFailed(f"new tables failed their checks: {bad}")
     ensure_database(spark, database)
-    switch_tables(spark, {f"{database}.{t}": loc for t, loc in locations.items()})
+    switch_tables(spark, {f"{database}.{t}": loc for t, loc in locations.items()}, {f"{database}.{t}": n for t, n in loaded.items()})
 
     read = {"customers": raw.customers.count(), "products": raw.products.count(), "orders": raw.orders.count()}
-    loaded = {"customers": loaded_c.count(), "products": loaded_p.count(), "orders": loaded_o.count()}
     counts = spark.createDataFrame(
         [(t, read[t], loaded[t], read[t] - loaded[t]) for t in ("customers", "products", "orders")],
         "table_name string, rows_read bigint, rows_loaded bigint, rows_rejected bigint",

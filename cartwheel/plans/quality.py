@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.text import email_key
 from cartwheel.operators.lineage import checkpointed
 from cartwheel.schema import MONEY_COLUMNS, MONEY_LIMIT, PRIMARY_KEYS, REQUIRED_COLUMNS, TEXT_LIMITS
 from cartwheel.plans.reports import table_row_counts
+from cartwheel.sources.catalog import recorded_rows
 
 
 class CheckFailed(AssertionError):
@@ -53,6 +54,20 @@ def check_row_counts(
     return result
 
 
+def check_recorded_row_counts(spark: SparkSession, database: str, fail: bool = True) -> DataFrame:
+    """Sizes of a database's shop tables against the row counts stored when they were written.
+
+    Finds files that were lost or added since. Tables written without a count
+    raise ``CheckFailed``, and so does a mismatch unless ``fail`` is off.
+    """
+    names = {"Customers": "customers", "Products": "products", "Orders": "orders"}
+    expected = {label: recorded_rows(spark, f"{database}.{table}") for label, table in names.items()}
+    unknown = [names[label] for label, rows in expected.items() if rows is None]
+    if unknown:
+        raise CheckFailed(f"no row count was stored with {', '.join(unknown)}")
+    return check_row_counts(*(spark.table(f"{database}.{table}") for table in names.values()), expected, fail)
+
+
 def check_order_chronology(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Order rows dated before their customer registered (the same day is valid)."""
     return (

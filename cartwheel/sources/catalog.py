@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.schema import CUSTOMERS_DDL, ORDERS_DDL, PRODUCTS_DDL
 from cartwheel.session import workspace_root
@@ -18,6 +19,7 @@ from cartwheel.sources.extracts import extract_path
 
 #: Partition column of tables that are changed bucket by bucket (``cartwheel.sources.buckets``).
 BUCKET = "bucket"
+ROWS_PROPERTY = "rows_written"
 
 SHOP_DDL = {"customers": CUSTOMERS_DDL, "products": PRODUCTS_DDL, "orders": ORDERS_DDL}
 
@@ -105,6 +107,19 @@ def write_files(df: DataFrame, location: str, partition_by: list[str] | None = N
     writer.parquet(location)
 
 
+def write_counted(df: DataFrame, location: str) -> int:
+    """Writes ``df`` like ``write_files`` and returns how many rows went by, counted during the write."""
+    seen = Observation()
+    write_files(df.observe(seen, F.count(F.lit(1)).alias("rows")), location)
+    return seen.get["rows"]
+
+
+def recorded_rows(spark: SparkSession, name: str) -> int | None:
+    """The row count stored with a table when it was last switched; None if it was switched without one."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {name}").where(F.col("key") == ROWS_PROPERTY).first()
+    return int(found.value) if found else None
+
+
 class ColumnsDiffer(RuntimeError):
     """New files don't have the columns of the table that they were meant for; nothing was switched."""
 
@@ -115,12 +130,13 @@ def _require_same_columns(spark: SparkSession, name: str, location: str) -> None
         raise ColumnsDiffer(f"{name} has the columns {held}, but its new files have {new}")
 
 
-def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
+def switch_tables(spark: SparkSession, locations: Mapping[str, str], rows: Mapping[str, int] | None = None) -> None:
     """Points each named table at its new folder (creating it, and its database, if missing).
 
     Existing tables keep their columns and types: if any of the new folders
     differs in them, ``ColumnsDiffer`` is raised before anything is switched. A
-    bucketed table becomes a plain one.
+    bucketed table becomes a plain one. ``rows`` has row counts to store with
+    the tables, for later checks.
     """
     for name, location in locations.items():
         if spark.catalog.tableExists(name):
@@ -135,3 +151,7 @@ def switch_tables(spark: SparkSession, locations: Mapping[str, str]) -> None:
             spark.sql(f"REFRESH TABLE {name}")
         else:
             spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+        if rows and name in rows:
+            spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{ROWS_PROPERTY}' = '{rows[name]}')")
+        else:
+            spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ('{ROWS_PROPERTY}')")

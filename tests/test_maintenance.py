@@ -320,3 +320,20 @@ def test_switching_refuses_other_columns(spark, tmp_path):
     with pytest.raises(ColumnsDiffer):
         switch_tables(spark, {"switch_db.numbers": str(tmp_path / "text")})
     assert spark.table("switch_db.numbers").agg(F.sum("id")).first()[0] == 3
+
+
+def test_a_lost_file_fails_the_row_count_check(spark, sf0001, tmp_path):
+    from cartwheel.plans.quality import CheckFailed, check_recorded_row_counts
+
+    maintenance.load_shop_tables(spark, read_shop(spark, sf0001), "counted_db", str(tmp_path))
+    assert all(r.matches and r.actual_count > 0 for r in check_recorded_row_counts(spark, "counted_db").collect())
+    next(path for path in (tmp_path / "orders").glob("part-*.parquet")).unlink()  # written by this test
+    spark.catalog.refreshTable("counted_db.orders")
+    with pytest.raises(CheckFailed, match="Orders"):
+        check_recorded_row_counts(spark, "counted_db")
+    maintenance.cascade_delete_customers(
+        spark, spark.createDataFrame([(1,)], "customer_id long"), spark.table("counted_db.customers"), spark.table("counted_db.orders"),
+        str(tmp_path / "run"), {"customers": "counted_db.customers", "orders": "counted_db.orders"},
+    )
+    with pytest.raises(CheckFailed, match="no row count"):
+        check_recorded_row_counts(spark, "counted_db")
