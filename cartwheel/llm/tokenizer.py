@@ -4,14 +4,16 @@ Natural text repeats its words, so each distinct word is encoded once per
 Python worker and texts are assembled from the stored ids. That is exact for
 vocabularies that ignore letter case and whose tokens never cross white
 space or the border between a letter and the ASCII punctuation after it; the
-constructor refuses others. Texts that spell out a special token are encoded
-whole.
+constructor refuses others. Texts are encoded whole if they spell out a special
+token or hold one of the few letters that become a letter and a mark when they
+are normalised, since the mark joins the punctuation.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,18 @@ from cartwheel.llm.words import split_words
 _MARK = "\x01"
 _LETTER_THEN_PUNCTUATION = r"(\pL)([!-/:-@\[-`{-~])"
 _PROBE = "The cat's HATS, don't (cost) 45.50$ more;\n\tnaïve straße!!! ΣΣ a_b | e-mail: x@y.example we'll##"
-_KNOWN_WORDS = 1_000_000
+#: Words remembered by a worker, about 300 bytes each.
+_KNOWN_WORDS = 400_000
 _JOINED = 2000
 
 
+@functools.cache
+def _letters_with_marks() -> str:
+    """Letters whose normal form in lower case ends in something else than a letter, such as the Turkish dotted capital I."""
+    letters = (chr(code) for code in range(0x80, 0x30000) if chr(code).isalpha())
+    return "".join(letter for letter in letters if not unicodedata.normalize("NFC", letter.lower())[-1].isalpha())
+
+
 class WordTokenizer:
     """Encodes texts as the `tokenizers` library does, without adding special tokens."""
 
@@ -50,6 +60,7 @@ class WordTokenizer:
         special = np.zeros(len(texts), bool)
         for token in self._special:
             special |= pc.match_substring(folded, token).to_numpy(zero_copy_only=False)
+        special |= pc.match_substring_regex(texts, f"[{_letters_with_marks()}]").to_numpy(zero_copy_only=False)
         if special.any():
             folded = pc.if_else(pa.array(special), "", folded)
         words = split_words(pc.replace_substring_regex(folded, _LETTER_THEN_PUNCTUATION, r"\1 \2"), lower=False)

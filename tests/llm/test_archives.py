@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,6 +37,14 @@ def test_word_tokenizer_equals_whole_texts(path):
         assert ids[offsets[k] : offsets[k + 1]].tolist() == whole_ids(path, text)[:-1].tolist()
 
 
+def test_every_letter_before_punctuation(path):
+    every = pa.array([chr(code) for code in range(0x41, 0x30000) if not 0xD800 <= code < 0xE000])
+    texts = [f"a{letter}?" for letter in every.filter(pc.match_substring_regex(every, r"\pL")).to_pylist()]
+    offsets, ids = WordTokenizer(path).encode(pa.array(texts))
+    right = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [text for k, text in enumerate(texts) if ids[offsets[k] : offsets[k + 1]].tolist() != right[k].ids] == []
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(0).integers(0, 2**32, BLOCK_IDS, dtype=np.uint32)
     for count in (1, 7, BLOCK_IDS):
