@@ -394,9 +394,3 @@ def publish_mart_view(
     body = MART_VIEW_SQL.format(orders=orders_table, customers=customers_table, as_of=day)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {body}")
     return spark.table(view)
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Registers ``df`` as a named temporary view and reads it back by name."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

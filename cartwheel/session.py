@@ -41,11 +41,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{workspace_root(spark)}/cartwheel/{label}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def unique_name(prefix: str) -> str:
-    """A catalog-safe name unique to this run."""
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def parts_for_rows(rows: int, rows_per_part: int) -> int:
     """Number of files or ranges for ``rows`` rows at about ``rows_per_part`` each."""
     return max(1, -(-int(rows) // rows_per_part))
