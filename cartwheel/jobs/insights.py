@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.jobs import report_day
-from cartwheel.plans import insights, lifecycle, order_audit
+from cartwheel.plans import baskets, insights, lifecycle, order_audit
 from cartwheel.sources.extracts import read_shop
 
 
@@ -84,6 +84,11 @@ def revenue_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_audit.revenue_reconciliation(shop.orders, shop.customers, shop.products)
 
 
+def basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs bought by one customer within a month."""
+    return baskets.basket_affinity(read_shop(spark, tables_dir).orders)
+
+
 def refund_adjusted_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue net of refunds."""
     return lifecycle.refund_adjusted_revenue(read_shop(spark, tables_dir).orders)
