@@ -224,8 +224,7 @@ def jdbc_export_shop_tables(
         target = f"SHOP_{table.upper()}"
         written = df.count()
         jdbc.jdbc_write(df, url, target, properties)
-        bounds = jdbc.key_bounds(df, JDBC_KEYS[table])
-        ranges = parts_for_rows(written, JDBC_ROWS_PER_READ)
-        back = jdbc.jdbc_read(spark, url, target, JDBC_KEYS[table], ranges, bounds, properties)
+        cuts = jdbc.key_cuts(df, JDBC_KEYS[table], parts_for_rows(written, JDBC_ROWS_PER_READ))
+        back = jdbc.jdbc_read(spark, url, target, JDBC_KEYS[table], cuts, properties)
         rows.append((table, written, back.count()))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read_back bigint")

@@ -129,7 +129,7 @@ def test_jdbc_round_trip(spark, sf0001):
         table = read_extract(spark, sf0001, name)
         target = f"ROUND_TRIP_{name.upper()}"
         jdbc.jdbc_write(table, url, target, props, batch_size=500)
-        back = jdbc.jdbc_read(spark, url, target, key, 3, jdbc.key_bounds(table, key), props)
+        back = jdbc.jdbc_read(spark, url, target, key, jdbc.key_cuts(table, key, 3), props)
         assert dict(back.dtypes) == dict(table.dtypes)
         assert _bag(back) == _bag(table)
 
