@@ -93,6 +93,17 @@ def test_sample_with_replacement(spark, sf0001):
     assert max(counts.values()) < 3000 / n_customers * 4
 
 
+def test_sample_draws_every_row_alike_over_many_buckets(spark):
+    # half of the rows are copies of one row, one column is null throughout
+    rows = spark.range(400).select(F.when(F.col("id") < 200, 0).otherwise(F.col("id")).alias("k"), F.lit(None).cast("string").alias("v"))
+    drawn = sample_with_replacement(rows, 40_000, 5, "k", rows_per_bucket=50)
+    counts = Counter(r.k for r in drawn.collect())
+    assert sum(counts.values()) == 40_000 and len(counts) == 201
+    assert abs(counts.pop(0) - 20_000) < 5 * math.sqrt(40_000 / 4)
+    # chi-square over 200 single rows, each expected 100 times: mean 200, deviation about 20
+    assert 110 < sum((n - 100) ** 2 / 100 for n in counts.values()) < 300
+
+
 def test_bernoulli_sample_bounds(spark, sf001):
     orders = spark.read.parquet(f"{sf001}/shop_orders.parquet").select(
         "*", F.col("_metadata.file_name").alias("_f"), F.col("_metadata.row_index").alias("_r")
