@@ -4,9 +4,9 @@ Emails are unique under a collation that ignores case and accents. The key is
 the email after canonical decomposition (NFD), removal of combining marks and
 lower-casing; blanks and all other characters are kept.
 
-Spark has no Unicode normalisation function, so the key is a vectorised
-pandas UDF (Arrow batches, one call per batch). It is a small per-row helper;
-grouping and joining on the key stay in Spark.
+An email of ASCII characters only needs lower-casing, which Spark does itself.
+Spark has no Unicode normalisation function, so the key of every other email
+comes from a vectorised pandas UDF, which sees null in place of ASCII emails.
 """
 
 from __future__ import annotations
@@ -35,4 +35,5 @@ def _email_key_udf(values: pd.Series) -> pd.Series:
 
 def email_key(email: Column) -> Column:
     """Case- and accent-insensitive comparison key of an email column."""
-    return _email_key_udf(email)
+    other = email.rlike(r"[^\x00-\x7F]")
+    return F.coalesce(F.when(~other, F.lower(email)), _email_key_udf(F.when(other, email)))

@@ -72,7 +72,7 @@ def test_round_div_null_on_zero(spark):
 
 def test_email_key(spark):
     # Made-up addresses for the test.
-    emails = ["José.Núñez@Example.com", "jose.nunez@example.com", "jose.nunez@example.com ", "ÅSA@x.se", None]
+    emails = ["José.Núñez@Example.com", "jose.nunez@example.com", "jose.nunez@example.com ", "ÅSA@x.se", "A B@X.se\n", "", "İ@x.se", None]
     got = [r[0] for r in spark.createDataFrame([(e,) for e in emails], "e string").select(email_key(F.col("e"))).collect()]
     assert got == [email_key_text(e) for e in emails]
     assert got[0] == got[1] != got[2]
