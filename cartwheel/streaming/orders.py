@@ -75,53 +75,53 @@ def dedupe_orders(spark: SparkSession, source_dir: str, work_dir: str, max_files
     return spark.read.schema(RAW_ORDERS).parquet(table)
 
 
-_TOTALS = T.StructType(
-    [T.StructField("total_revenue", SUM_MONEY, True), T.StructField("amount_rows", T.LongType(), True)]
+_KPIS = T.StructType(
+    [
+        T.StructField("total_orders", T.LongType(), True),
+        T.StructField("total_revenue", SUM_MONEY, True),
+        T.StructField("average_order_value_aov", SUM_MONEY, True),
+        T.StructField("avg_amount_per_row", SUM_MONEY, True),
+    ]
 )
-_DISTINCT = T.StructType([T.StructField("total_orders", T.LongType(), True)])
 
 
 def revenue_kpis(spark: SparkSession, source_dir: str, work_dir: str, max_files: int | None = None) -> DataFrame:
     """Running distinct orders, revenue and both averages over the order stream.
 
-    Two queries keep one-row running aggregates (state of a single row, plus
-    the seen order ids for the distinct count); each batch writes the current
-    figures, so they are up to date after every batch.
+    Every batch writes all four figures to ``work_dir/kpis``. The state holds
+    one row per 32,768 consecutive order ids: their revenue and a bitmap of
+    the ids seen, so distinct orders are exact at one bit each.
     """
-    stream = order_stream(spark, source_dir, max_files)
-    run_until_caught_up(
-        stream.agg(
-            F.sum("total_amount").cast(SUM_MONEY).alias("total_revenue"),
-            F.count("total_amount").alias("amount_rows"),
+
+    def write_figures(blocks: DataFrame, batch_id: int) -> None:
+        totals = blocks.agg(
+            F.coalesce(F.sum(F.bitmap_count("ids")), F.lit(0)).alias("total_orders"),
+            F.sum("spent").cast(SUM_MONEY).alias("total_revenue"),
+            F.sum("amounts").alias("amounts"),
         )
-        .writeStream.outputMode("complete")
-        .foreachBatch(batch_writer(f"{work_dir}/totals"))
-        .option("checkpointLocation", f"{work_dir}/_checkpoints/kpi_totals")
-    )
+        figures = totals.select(
+            "total_orders",
+            "total_revenue",
+            round_div(F.col("total_revenue"), F.col("total_orders")).cast(SUM_MONEY).alias("average_order_value_aov"),
+            round_div(F.col("total_revenue"), F.col("amounts")).cast(SUM_MONEY).alias("avg_amount_per_row"),
+        )
+        batch_writer(f"{work_dir}/kpis")(figures, batch_id)
+
     run_until_caught_up(
-        stream.where(F.col("order_id").isNotNull())
-        .dropDuplicates(["order_id"])
-        .agg(F.count(F.lit(1)).alias("total_orders"))
+        order_stream(spark, source_dir, max_files)
+        .groupBy(F.bitmap_bucket_number("order_id").alias("block"))
+        .agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("order_id")).alias("ids"),
+            F.sum("total_amount").alias("spent"),
+            F.count("total_amount").alias("amounts"),
+        )
         .writeStream.outputMode("complete")
-        .foreachBatch(batch_writer(f"{work_dir}/distinct_orders"))
-        .option("checkpointLocation", f"{work_dir}/_checkpoints/kpi_orders")
-    )
-    totals = latest_batch(spark, f"{work_dir}/totals", _TOTALS).first()
-    distinct = latest_batch(spark, f"{work_dir}/distinct_orders", _DISTINCT).first()
-    revenue = totals["total_revenue"] if totals else None
-    amounts = totals["amount_rows"] if totals else 0
-    orders = distinct["total_orders"] if distinct else 0
-    row = spark.range(1).select(
-        F.lit(orders).cast("long").alias("total_orders"),
-        F.lit(revenue).cast(SUM_MONEY).alias("total_revenue"),
-        F.lit(amounts).cast("long").alias("amount_rows"),
-    )
-    return row.select(
-        "total_orders",
-        "total_revenue",
-        round_div(F.col("total_revenue"), F.col("total_orders")).cast(SUM_MONEY).alias("average_order_value_aov"),
-        round_div(F.col("total_revenue"), F.col("amount_rows")).cast(SUM_MONEY).alias("avg_amount_per_row"),
+        .foreachBatch(write_figures)
+        .option("checkpointLocation", f"{work_dir}/_checkpoints/kpis")
     )
+    latest = latest_batch(spark, f"{work_dir}/kpis", _KPIS)
+    orders, *others = (F.max(name).alias(name) for name in _KPIS.names)  # one row also before the first batch
+    return latest.agg(F.coalesce(orders, F.lit(0)).alias("total_orders"), *others)
 
 
 _DAILY = T.StructType(

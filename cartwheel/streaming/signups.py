@@ -1,11 +1,10 @@
 """Signup batches as a stream: validate lines and add accepted customers.
 
-Each micro-batch is processed in (submitted_at, batch_id, line_no) order
-against the existing customers plus the customers added by earlier
-micro-batches. A micro-batch writes its line outcomes and its new customers
-to folders named by its id and reads only the additions of earlier ids, so a
+The customer table lies in one folder per micro-batch, the customers known at
+the first start in folder -1. Lines are processed in (submitted_at, batch_id,
+line_no) order against the table as earlier micro-batches left it. A
 micro-batch run again after a restart gives the same result and overwrites
-its own output: no line is lost or added twice.
+its own folders: no line is lost or added twice.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from cartwheel.streaming.sinks import file_stream, read_batches, run_until_caugh
 SIGNUPS_STEM = "customer_signups"
 LINE_ORDER = ["submitted_at", "batch_id", "line_no"]
 
-_ADDED = T.StructType(
+_CUSTOMERS = T.StructType(
     [
         T.StructField("customer_id", T.LongType(), True),
         T.StructField("customer_name", T.StringType(), True),
@@ -77,21 +76,16 @@ def signup_intake(
     matches a customer or an earlier added line, ignoring case and accents) or
     ``added``. Added customers get new ids above every existing id.
     """
-    # The existing customers are captured once, when the stream first starts;
-    # a restart keeps using that snapshot.
-    base_keys = f"{work_dir}/base_keys"
-    customers.where(F.col("email").isNotNull()).select(email_key(F.col("email")).alias("email_key")).distinct().write.mode(
-        "ignore"
-    ).parquet(base_keys)
-    customers.agg(F.max("customer_id").alias("max_id")).write.mode("ignore").parquet(f"{work_dir}/base_max")
-    base_max = spark.read.parquet(f"{work_dir}/base_max").first()["max_id"] or 0
-    added_dir = f"{work_dir}/added"
+    # Captured once, when the stream first starts; a restart goes on from the stream's table.
+    table_dir = f"{work_dir}/customers"
+    columns = [F.col(field.name).cast(field.dataType).alias(field.name) for field in _CUSTOMERS[:-1]]
+    customers.select(*columns, email_key(F.col("email")).alias("email_key")).write.mode("ignore").parquet(f"{table_dir}/micro_batch=-1")
     lines_dir = f"{work_dir}/lines"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, added_dir, _ADDED).where(F.col("micro_batch") < batch_id).drop("micro_batch")
-        known = spark.read.parquet(base_keys).unionByName(earlier.select("email_key"))
-        start = max(int(base_max), int(earlier.agg(F.max("customer_id")).first()[0] or 0)) + 1
+        earlier = read_batches(spark, table_dir, _CUSTOMERS).where(F.col("micro_batch") < batch_id)
+        known = earlier.where(F.col("email_key").isNotNull())
+        start = int(earlier.agg(F.max("customer_id")).first()[0] or 0) + 1
         decided = _line_status(batch, known).persist()
         added = assign_consecutive_ids(decided.where(F.col("status") == "added"), "customer_id", LINE_ORDER, start=start)
         added.select(
@@ -102,8 +96,8 @@ def signup_intake(
             "registration_date",
             F.current_timestamp().alias("created_at"),
             "email_key",
-        ).write.mode("overwrite").parquet(f"{added_dir}/micro_batch={batch_id}")
-        new_ids = spark.read.parquet(f"{added_dir}/micro_batch={batch_id}").select(
+        ).write.mode("overwrite").parquet(f"{table_dir}/micro_batch={batch_id}")
+        new_ids = spark.read.parquet(f"{table_dir}/micro_batch={batch_id}").select(
             F.col("email_key").alias("_k"), F.col("customer_id").alias("_id")
         )
         lines = decided.join(
@@ -127,6 +121,11 @@ def signup_intake(
     )
 
 
+def customer_table(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The customer table as the signup stream has left it."""
+    return read_batches(spark, f"{work_dir}/customers", _CUSTOMERS).drop("micro_batch", "email_key")
+
+
 def added_customers(spark: SparkSession, work_dir: str) -> DataFrame:
     """Customers added by the signup stream so far."""
-    return read_batches(spark, f"{work_dir}/added", _ADDED).drop("micro_batch", "email_key")
+    return read_batches(spark, f"{work_dir}/customers", _CUSTOMERS).where(F.col("micro_batch") >= 0).drop("micro_batch", "email_key")

@@ -72,6 +72,9 @@ def test_kpis_and_last_order_after_restart(spark, slices, tmp_path):
     _deliver(paths, source, 3)
     kpis = streams.revenue_kpis(spark, str(source), str(work), max_files=1)
     assert _bag(kpis) == _bag(reports.revenue_kpis(rows))
+    after_each = spark.read.parquet(str(work / "kpis")).orderBy("micro_batch").drop("micro_batch").collect()
+    arrived = [spark.read.parquet(*map(str, paths[:n])) for n in (1, 2, 3)]
+    assert [tuple(r) for r in after_each] == [tuple(reports.revenue_kpis(some).first()) for some in arrived]
     last = streams.customer_last_order(spark, str(source), str(work), max_files=1)
     expected = (
         rows.where(F.col("customer_id").isNotNull())
@@ -82,6 +85,12 @@ def test_kpis_and_last_order_after_restart(spark, slices, tmp_path):
     assert _bag(last) == _bag(expected)
 
 
+def test_kpis_before_the_first_order(spark, tmp_path):
+    source = tmp_path / "in"
+    source.mkdir()
+    assert _bag(streams.revenue_kpis(spark, str(source), str(tmp_path / "work"))) == [(0, None, None, None)]
+
+
 def test_daily_split_over_several_batches(spark, slices, tmp_path):
     rows, paths = slices
     source, work = tmp_path / "in", tmp_path / "work"
@@ -120,6 +129,7 @@ def test_signup_intake_restart_adds_nothing_twice(spark, sf0001, tmp_path):
     assert added.count() == counts.get("added", 0)
     assert added.select("customer_id").distinct().count() == added.count()
     assert added.agg(F.min("customer_id")).first()[0] > customers.agg(F.max("customer_id")).first()[0]
+    assert _bag(signups.customer_table(spark, str(work))) == _bag(customers.unionByName(added))
 
 
 def test_customer_status_as_of(spark, slices, tmp_path):
