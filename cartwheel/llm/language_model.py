@@ -13,9 +13,9 @@ A word without vectors has its smoothed share of its class's tokens instead:
 (count + 1) / (class count + class words + 1).
 
 Training uses noise-contrastive estimation, which tells real next classes and
-words from drawn ones without summing over all of them. Every task trains on
-the documents it reads, and the results are averaged by tokens, those of a
-word by its occurrences. For scoring, matrix products over batches of contexts
+words from drawn ones without summing over all of them. A number of streams,
+which grows with the tokens, together read all documents; their results are
+averaged by tokens, those of a word by its occurrences. For scoring, matrix products over batches of contexts
 give normalised probabilities.
 
 Word counts cover all training documents. Counts of frequent words travel with
@@ -44,6 +44,13 @@ CONTEXT, SIZE, NOISE, WORD_NOISE, BATCH = 4, 16, 64, 5, 2048
 LEAST_COUNT = 10
 #: Counts and vectors of at most this many words are sent to every task (about 150 bytes each).
 SENT_WORDS = 400_000
+#: Training runs in so many streams at least, and in more once each would read over STREAM_TOKENS.
+#: A stream returns the vectors of all words that it met, so few long streams exchange less.
+LEAST_STREAMS, STREAM_TOKENS = 12, 64_000_000
+#: Rows of the model that travel together, as half-precision changes.
+PART = 128
+#: Text whose tokens are held and shuffled at a time in training.
+TRAINED_BYTES = 4 << 20
 #: Tokens scored at a time.
 BLOCK = 1 << 18
 _END = np.uint64(0xE0D)  # hash of the token that ends every text
@@ -214,17 +221,17 @@ def train_batch(model: dict[str, np.ndarray], squares: dict[str, np.ndarray], vo
 
 
 def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> dict[str, np.ndarray]:
-    """Train on all `docs`; after each pass the tasks' models are averaged, weighted by their tokens, a word's vectors by its occurrences."""
+    """Train on all `docs`; after each pass the streams' models are averaged, weighted by their tokens, a word's vectors by its occurrences."""
     model, end = init_model(vocabulary), _end_unit(vocabulary)
     noise_share = np.exp(model["bias"].astype(np.float64))
     noise_share /= noise_share.sum()
-    columns = [f"v{k}" for k in range(2 * SIZE + 1)]
+    streams = docs.select("text").coalesce(max(LEAST_STREAMS, vocabulary.tokens // STREAM_TOKENS))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, rng, times = {name: x.copy() for name, x in model.items()}, np.random.default_rng(TaskContext.get().partitionId()), np.zeros(len(vocabulary.classes), np.int64)
         squares = {name: np.full_like(x, 1e-4) for name, x in model.items() if name in ("target", "bias", "position")}
         squares |= {"context": np.ones((len(times), 1), np.float32), "word": np.ones((len(times), 1), np.float32), "word_bias": np.ones(len(times), np.float32)}
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", TRAINED_BYTES):
             hashes, endings, codes, offsets = _tokens(split_words(batch.column("text")))
             units = vocabulary.look_up(hashes, endings)[1][codes]
             before, order = contexts(units, offsets, end), rng.permutation(len(units))
@@ -233,36 +240,62 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> dic
                 train_batch(own, squares, vocabulary, before[:, some], units[some], noise_share, rng)
             times += np.bincount(units, minlength=len(times))
         if times.any():
-            rows, seen = _to_rows(own), np.concatenate([times, np.full(len(own["bias"]) + CONTEXT, times.sum())])
-            for start in range(0, len(rows), BATCH * 8):
-                at = start + np.flatnonzero(seen[start : start + BATCH * 8])
-                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at]), *map(pa.array, rows[at].T.copy())], names=["place", "n", *columns])
+            seen = np.concatenate([times, np.full(len(own["bias"]) + CONTEXT, times.sum())])
+            for start in range(0, len(seen), 64 * PART):
+                stop = min(start + 64 * PART, len(seen))
+                change = (_to_rows(own, start, stop) - _to_rows(model, start, stop)).astype(np.float16)
+                parts = [at + np.flatnonzero(seen[at : at + PART]) for at in range(start, stop, PART)]
+                parts = [at for at in parts if len(at)]
+                yield pa.RecordBatch.from_pydict({
+                    "part": pa.array([at[0] // PART for at in parts], pa.int64()),
+                    "places": pa.array([at.tobytes() for at in parts], pa.binary()),
+                    "times": pa.array([seen[at].tobytes() for at in parts], pa.binary()),
+                    "change": pa.array([change[at - start].tobytes() for at in parts], pa.binary()),
+                })
 
     for _ in range(passes):
-        trained = docs.select("text").mapInArrow(train, f"place long, n long, {', '.join(f'{name} float' for name in columns)}")
-        means = trained.groupBy("place").agg(*((F.sum(F.col(name) * F.col("n")) / F.sum("n")).cast("float").alias(name) for name in columns))
+        trained = streams.mapInArrow(train, "part long, places binary, times binary, change binary")
+        means = trained.repartition("part").sortWithinPartitions("part").mapInArrow(_mean_changes, "part long, change binary")
         rows = _to_rows(model)
-        for places, values in means.mapInArrow(_packed, "places binary, rows binary").toLocalIterator():  # the driver holds one copy and one part
-            rows[np.frombuffer(places, np.int64)] = np.frombuffer(values, np.float32).reshape(-1, rows.shape[1])
+        for part, change in means.toLocalIterator():  # the driver holds one copy and one partition
+            some = rows[part * PART : (part + 1) * PART]
+            some += np.frombuffer(change, np.float32).reshape(PART, -1)[: len(some)]
         model = _from_rows(rows, len(vocabulary.classes))
     return model
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of numbered rows as two byte strings."""
-    for batch in batches:
-        places, *columns = (x.to_numpy(zero_copy_only=False) for x in batch.columns)
-        yield pa.RecordBatch.from_pydict({"places": [places.astype(np.int64).tobytes()], "rows": [np.column_stack(columns).astype(np.float32).tobytes()]})
+def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mean change of each part of the model over the streams, weighted by occurrences; the rows of a part follow each other."""
+    current, total, weight = None, np.zeros((PART, 2 * SIZE + 1)), np.zeros((PART, 1))
 
+    def mean() -> bytes:
+        return (total / np.maximum(weight, 1)).astype(np.float32).tobytes()
 
-def _to_rows(model: dict[str, np.ndarray]) -> np.ndarray:
-    """The model as one table: units (context, target, bias), then classes (nothing, target, bias), then position weights."""
+    for batch in batches:
+        done = []
+        for part, places, times, change in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if part != current:
+                if current is not None:
+                    done.append((current, mean()))
+                current, total[:], weight[:] = part, 0, 0
+            at, times = np.frombuffer(places, np.int64) % PART, np.frombuffer(times, np.int64)[:, None]
+            total[at] += times * np.frombuffer(change, np.float16).reshape(len(at), -1).astype(np.float64)
+            weight[at] += times
+        if done:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*done, strict=True)], names=["part", "change"])
+    if current is not None:
+        yield pa.RecordBatch.from_pydict({"part": [current], "change": [mean()]})
+
+
+def _to_rows(model: dict[str, np.ndarray], start: int = 0, stop: int | None = None) -> np.ndarray:
+    """Rows of the model as one table: units (context, target, bias), then classes (nothing, target, bias), then position weights."""
     units, classes = len(model["context"]), len(model["target"])
-    rows = np.zeros((units + classes + CONTEXT, 2 * SIZE + 1), np.float32)
-    rows[:units] = np.column_stack([model["context"], model["word"], model["word_bias"]])
-    rows[units:-CONTEXT, SIZE:] = np.column_stack([model["target"], model["bias"]])
-    rows[-CONTEXT:, :SIZE] = model["position"]
-    return rows
+    stop = units + classes + CONTEXT if stop is None else stop
+    others = np.zeros((classes + CONTEXT, 2 * SIZE + 1), np.float32)
+    others[:classes, SIZE:] = np.column_stack([model["target"], model["bias"]])
+    others[classes:, :SIZE] = model["position"]
+    own = np.column_stack([model[name][start:stop] for name in ("context", "word", "word_bias")])
+    return np.concatenate([own, others[max(start - units, 0) : max(stop - units, 0)]])
 
 
 def _from_rows(rows: np.ndarray, units: int) -> dict[str, np.ndarray]:
