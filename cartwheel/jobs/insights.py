@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.jobs import report_day
-from cartwheel.plans import baskets, insights, lifecycle, order_audit
+from cartwheel.plans import baskets, insights, lifecycle, movements, order_audit
 from cartwheel.sources.extracts import read_shop
 
 
@@ -89,6 +89,25 @@ def basket_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.basket_affinity(read_shop(spark, tables_dir).orders)
 
 
+def revenue_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue change by new, returned, lost, growing and shrinking customers."""
+    return movements.revenue_bridge(read_shop(spark, tables_dir).orders)
+
+
+def silence_return_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely silent customers are to order again after each number of days."""
+    shop = read_shop(spark, tables_dir)
+    return movements.silence_return_curve(shop.customers, shop.orders, report_day(spark))
+
+
+def churn_training_set(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2022, 2, 1), last: dt.date = dt.date(2026, 4, 1)
+) -> DataFrame:
+    """Monthly customer features as known at the time, with the outcome of the next 90 days."""
+    shop = read_shop(spark, tables_dir)
+    return movements.churn_training_set(shop.customers, shop.orders, first, last)
+
+
 def refund_adjusted_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue net of refunds."""
     return lifecycle.refund_adjusted_revenue(read_shop(spark, tables_dir).orders)
