@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,6 +19,7 @@ from cartwheel.operators.sketches import approx_distinct_by_group, approx_quanti
 from cartwheel.plans.insights import rfm_features
 from cartwheel.plans.reports import AsOf
 from cartwheel.schema import SUM_MONEY
+from cartwheel.session import new_run_dir
 
 RFM = ["recency_days", "frequency", "monetary"]
 
@@ -114,7 +115,10 @@ def churn_propensity_model(customers: DataFrame, orders: DataFrame, as_of: dt.da
             LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(labelled), labelled
+    # A fitted model refers to its session, which can't be sent to tasks once it has observed a write. A stored one doesn't.
+    location = f"{new_run_dir(customers.sparkSession, 'propensity')}/model"
+    pipeline.fit(labelled).write().save(location)
+    return PipelineModel.load(location), labelled
 
 
 def churn_propensity(customers: DataFrame, orders: DataFrame, as_of: dt.date, horizon_days: int = 90) -> DataFrame:

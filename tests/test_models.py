@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.plans import models
 from cartwheel.plans.insights import rfm_features
+from cartwheel.sources.catalog import write_counted
 from cartwheel.sources.extracts import read_shop
 
 AS_OF = dt.date(2026, 7, 1)
@@ -116,3 +117,10 @@ def test_country_quantiles_land_on_the_stated_positions(spark, sf001):
         for p, q in ((0.5, got[country].p50), (0.9, got[country].p90)):
             positions = [i + 1 for i, x in enumerate(v) if x == q]
             assert positions and min(abs(i - math.ceil(p * n)) for i in positions) <= 0.01 * n
+
+
+def test_propensity_scores_after_an_observed_write(spark, sf0001, tmp_path):
+    write_counted(spark.range(3).toDF("id"), str(tmp_path / "observed"))
+    shop = read_shop(spark, sf0001)
+    scored = models.churn_propensity(shop.customers, shop.orders, AS_OF)
+    assert scored.where(F.col("order_probability").between(0, 1)).count() == shop.customers.count()
