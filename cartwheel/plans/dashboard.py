@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import month_label, month_start
 from cartwheel.functions.money import round_div
+from cartwheel.operators.spread import spread
 from cartwheel.plans.reports import AsOf, customer_dimension
 from cartwheel.schema import SUM_MONEY
 
 
 def _customer_rows(customers: DataFrame, orders: DataFrame, customer_cols: Sequence[str]) -> DataFrame:
-    """Order rows of known customers, with the listed customer columns attached."""
+    """Order rows of known customers, with the listed customer columns attached.
+
+    Customers are held and order rows pass by, so a customer with very many
+    orders takes no memory.
+    """
     return orders.where(F.col("customer_id").isNotNull()).join(
-        customers.select("customer_id", *[c for c in customer_cols if c != "customer_id"]),
+        customers.select("customer_id", *[c for c in customer_cols if c != "customer_id"]).hint("shuffle_hash"),
         "customer_id",
         "inner",
     )
@@ -32,7 +37,7 @@ def regional_performance(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Customers, distinct orders, revenue, average order value and revenue share per country."""
     headcount = customers.groupBy("country").agg(F.count(F.lit(1)).alias("customers"))
     per_order = (
-        _customer_rows(customers, orders, ["country"])
+        spread(_customer_rows(customers, orders, ["country"]).select("country", "order_id", "total_amount"), orders.count(), "country", "order_id")
         .groupBy("country", "order_id")
         .agg(F.sum("total_amount").alias("spent"))
     )
