@@ -112,9 +112,9 @@ def revenue_trend(customers: DataFrame, orders: DataFrame, countries: Sequence[s
     if countries is not None:
         known = known.where(F.col("country").isin(list(countries)))
     rows = orders.where(F.col("order_date").isNotNull() & F.col("customer_id").isNotNull()).join(
-        known.select("customer_id"), "customer_id", "left_semi"
-    )
-    per_order = rows.groupBy(month_start(F.col("order_date")).alias("revenue_month"), "order_id").agg(
+        known.select("customer_id").hint("shuffle_hash"), "customer_id", "left_semi"
+    ).select(month_start(F.col("order_date")).alias("revenue_month"), "order_id", "total_amount")
+    per_order = spread(rows, orders.count(), "revenue_month", "order_id").groupBy("revenue_month", "order_id").agg(
         F.sum("total_amount").alias("spent")
     )
     return (

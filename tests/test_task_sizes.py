@@ -17,6 +17,7 @@ def _plan(df) -> str:
     "report",
     [
         pytest.param(dashboard.regional_performance, id="regional_performance"),
+        pytest.param(dashboard.revenue_trend, id="revenue_trend"),
     ],
 )
 def test_more_orders_are_grouped_by_more_tasks(spark, sf0001, monkeypatch, report):
