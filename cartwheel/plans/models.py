@@ -16,6 +16,7 @@ from cartwheel.functions.calendar import month_start
 from cartwheel.operators.kmeans import lloyd
 from cartwheel.operators.lineage import checkpointed
 from cartwheel.operators.sketches import approx_distinct_by_group, approx_quantiles, heavy_hitters
+from cartwheel.operators.spread import spread
 from cartwheel.plans.insights import rfm_features
 from cartwheel.plans.reports import AsOf
 from cartwheel.schema import SUM_MONEY
@@ -55,16 +56,30 @@ def propensity_features(customers: DataFrame, orders: DataFrame, cutoff: dt.date
     Customers without history get recency 9999 and zero counts. Customers
     registered on or after ``cutoff`` are left out with ``registered_only``;
     otherwise, like those without a registration day, they have tenure 0.
+
+    Orders and months are counted apart: counting both in one aggregation would
+    copy every row for each of them.
     """
-    day = F.lit(cutoff)
+    day, order_rows = F.lit(cutoff), orders.count()
     history = orders.where(F.col("customer_id").isNotNull() & (F.col("order_date") < day))
-    per_customer = history.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count_distinct("order_id").alias("frequency"),
-        F.sum("total_amount").cast("double").alias("monetary"),
-        F.count_if(F.col("order_date") >= F.date_sub(day, 90)).alias("orders_last_90d"),
-        F.count_distinct(month_start(F.col("order_date"))).alias("active_months"),
+    frequency = (
+        spread(history.select("customer_id", "order_id"), order_rows, "customer_id", "order_id")
+        .distinct()
+        .groupBy("customer_id")
+        .agg(F.count("order_id").alias("frequency"))
+    )
+    dated = history.select("customer_id", month_start(F.col("order_date")).alias("month"), "order_date", "total_amount")
+    per_month = spread(dated, order_rows, "customer_id", "month").groupBy("customer_id", "month").agg(
+        F.max("order_date").alias("last_date"),
+        F.sum("total_amount").alias("spent"),
+        F.count_if(F.col("order_date") >= F.date_sub(day, 90)).alias("recent"),
     )
+    per_customer = per_month.groupBy("customer_id").agg(
+        F.max("last_date").alias("last_order_date"),
+        F.sum("spent").cast("double").alias("monetary"),
+        F.sum("recent").alias("orders_last_90d"),
+        F.count("month").alias("active_months"),
+    ).join(frequency, "customer_id")
     if registered_only:
         customers = customers.where(F.col("registration_date").isNull() | (F.col("registration_date") < day))
     return (

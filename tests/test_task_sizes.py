@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from cartwheel.operators import spread
-from cartwheel.plans import dashboard
+from cartwheel.plans import dashboard, models
 from cartwheel.sources.extracts import read_shop
 
+CUTOFF = dt.date(2026, 7, 1)
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -18,6 +22,7 @@ def _plan(df) -> str:
     [
         pytest.param(dashboard.regional_performance, id="regional_performance"),
         pytest.param(dashboard.revenue_trend, id="revenue_trend"),
+        pytest.param(lambda customers, orders: models.propensity_features(customers, orders, CUTOFF), id="propensity_features"),
     ],
 )
 def test_more_orders_are_grouped_by_more_tasks(spark, sf0001, monkeypatch, report):
