@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cartwheel.session import workspace_root
+from cartwheel.session import new_run_dir, workspace_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -16,3 +16,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """
     workspace_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared workspace and read back.
+
+    Like ``checkpointed``, for whole tables: compressed columns take about a
+    quarter of a checkpoint's space, and later reads skip those not needed.
+    """
+    location = new_run_dir(df.sparkSession, "stored")
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

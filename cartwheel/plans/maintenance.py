@@ -18,12 +18,12 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.calendar import month_label, month_start
 from cartwheel.functions.text import email_key
-from cartwheel.operators.lineage import checkpointed
+from cartwheel.operators.lineage import checkpointed, stored
 from cartwheel.operators.ranking import assign_consecutive_ids
 from cartwheel.operators.versions import current_orders
 from cartwheel.plans import reports
 from cartwheel.plans.order_audit import audit_orders
-from cartwheel.plans.quality import check_foreign_keys, duplicate_keys
+from cartwheel.plans.quality import check_foreign_keys
 from cartwheel.schema import MONEY, MONEY_LIMIT, ORDER_COLUMNS, RAW_ORDERS, SUM_MONEY, TEXT_LIMITS
 from cartwheel.sources import seed
 from cartwheel.sources.buckets import bucket_of, bucketing, create_bucketed_table, point_to_buckets, write_buckets
@@ -97,7 +97,7 @@ def validate_customers(customers: DataFrame) -> DataFrame:
 
     Customers whose emails collide ignoring case and accents are all rejected.
     """
-    keyed = checkpointed(customers.withColumn("_email_key", email_key(F.col("email"))))
+    keyed = stored(customers.withColumn("_email_key", email_key(F.col("email"))))
     shared = (
         keyed.where(F.col("_email_key").isNotNull())
         .groupBy("_email_key")
@@ -122,6 +122,12 @@ def validate_products(products: DataFrame) -> DataFrame:
     return products.withColumn("reason", reason)
 
 
+def _bad_keys(table: DataFrame, key: str) -> int:
+    """Number of null or repeated keys; only the keys are read."""
+    held = table.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return held.where(F.col(key).isNull() | (F.col("_rows") > 1)).count()
+
+
 @dataclass(frozen=True)
 class LoadResult:
     """Counts per table and the folders written."""
@@ -142,11 +148,11 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
     locations = {t: f"{out_dir}/{t}" for t in ("customers", "products", "orders")}
     quarantine = {t: f"{out_dir}/quarantine/{t}" for t in locations}
 
-    customers = checkpointed(validate_customers(raw.customers))
+    customers = stored(validate_customers(raw.customers))
     loaded = {"customers": write_counted(customers.where(F.col("reason").isNull()).drop("reason"), locations["customers"])}
     write_files(customers.where(F.col("reason").isNotNull()), quarantine["customers"])
 
-    products = checkpointed(validate_products(raw.products))
+    products = stored(validate_products(raw.products))
     loaded["products"] = write_counted(
         products.where(F.col("reason").isNull()).drop("reason").withColumn("price", F.col("price").cast(MONEY)),
         locations["products"],
@@ -155,7 +161,7 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
 
     loaded_c = spark.read.parquet(locations["customers"])
     loaded_p = spark.read.parquet(locations["products"])
-    orders = checkpointed(audit_orders(raw.orders, loaded_c, loaded_p))
+    orders = stored(audit_orders(raw.orders, loaded_c, loaded_p))
     loaded["orders"] = write_counted(
         orders.where(F.col("cause") == "ok").drop("cause", "rows").withColumn("total_amount", F.col("total_amount").cast(MONEY)),
         locations["orders"],
@@ -165,9 +171,9 @@ def load_shop_tables(spark: SparkSession, raw: ShopTables, database: str, out_di
 
     loaded_o = spark.read.parquet(locations["orders"])
     problems = {
-        "customers": duplicate_keys(loaded_c, "customer_id").count(),
-        "products": duplicate_keys(loaded_p, "product_id").count(),
-        "orders": duplicate_keys(loaded_o, "order_id").count() + check_foreign_keys(loaded_o, loaded_c, loaded_p).count(),
+        "customers": _bad_keys(loaded_c, "customer_id"),
+        "products": _bad_keys(loaded_p, "product_id"),
+        "orders": _bad_keys(loaded_o, "order_id") + check_foreign_keys(loaded_o, loaded_c, loaded_p).count(),
     }
     bad = {t: n for t, n in problems.items() if n}
     if bad:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.calendar import month_start
+from cartwheel.operators.spread import spread
 from cartwheel.operators.versions import ORDER_PRECEDENCE
 from cartwheel.schema import MONEY_LIMIT, ORDER_COLUMNS, SUM_MONEY
 
@@ -18,15 +19,23 @@ def audit_orders(orders: DataFrame, customer_ids: DataFrame, product_ids: DataFr
     others are ``superseded``. A current version is ``null_field``,
     ``unknown_customer``, ``unknown_product``, ``amount_out_of_range`` or,
     when nothing is wrong with it, ``ok``. ``rows`` add up to the input's rows.
+
+    One shuffle by order id serves both the copies and the versions.
     """
-    distinct = orders.groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     version = F.struct(*ORDER_PRECEDENCE)
-    latest = distinct.groupBy(F.col("order_id").alias("_id")).agg(F.max(version).alias("_latest"))
+    distinct = (
+        spread(orders.select(*ORDER_COLUMNS), orders.count(), "order_id")
+        .groupBy(*ORDER_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_latest", F.max(version).over(Window.partitionBy("order_id")))
+        .withColumn("_current", version.eqNullSafe(F.col("_latest")))
+        .drop("_latest")
+    )
     known_c = customer_ids.select("customer_id").distinct().withColumn("_known_c", F.lit(True))
     known_p = product_ids.select("product_id").distinct().withColumn("_known_p", F.lit(True))
     required = ["customer_id", "product_id", "order_date", "quantity", "total_amount"]
     cause = (
-        F.when(~version.eqNullSafe(F.col("_latest")), "superseded")
+        F.when(~F.col("_current"), "superseded")
         .when(F.greatest(*[F.col(c).isNull() for c in required]), "null_field")
         .when(F.col("_known_c").isNull(), "unknown_customer")
         .when(F.col("_known_p").isNull(), "unknown_product")
@@ -38,8 +47,7 @@ def audit_orders(orders: DataFrame, customer_ids: DataFrame, product_ids: DataFr
         F.struct(F.lit("redelivered").alias("cause"), (F.col("_copies") - 1).alias("rows")),
     )
     return (
-        distinct.join(latest, F.col("order_id").eqNullSafe(F.col("_id")))
-        .join(known_c, "customer_id", "left")
+        distinct.join(known_c, "customer_id", "left")
         .join(known_p, "product_id", "left")
         .select(*ORDER_COLUMNS, F.explode(parts).alias("_part"))
         .select(*ORDER_COLUMNS, "_part.*")

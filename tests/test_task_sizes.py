@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cartwheel.operators import spread
-from cartwheel.plans import dashboard, models
+from cartwheel.plans import dashboard, maintenance, models, order_audit
 from cartwheel.sources.extracts import read_shop
 
 CUTOFF = dt.date(2026, 7, 1)
@@ -33,3 +33,19 @@ def test_more_orders_are_grouped_by_more_tasks(spark, sf0001, monkeypatch, repor
     assert "order_id#" in _plan(got) and f", {tasks}), REPARTITION_BY_NUM" in _plan(got)
     monkeypatch.setattr(spread, "ROWS_PER_TASK", 10**9)
     assert sorted(map(str, got.collect())) == sorted(map(str, report(shop.customers, shop.orders).collect()))
+
+
+def test_order_audit_shuffles_orders_once_by_order_id(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    shop = read_shop(spark, sf0001)
+    plan = _plan(order_audit.audit_orders(shop.orders, shop.customers, shop.products))
+    assert plan.count("hashpartitioning(order_id#") == 1
+
+
+def test_loading_writes_no_whole_table_as_checkpoint(spark, sf0001, tmp_path, monkeypatch):
+    def refuse(df):
+        raise AssertionError("a whole table was checkpointed")
+
+    monkeypatch.setattr(maintenance, "checkpointed", refuse)
+    loaded = maintenance.load_shop_tables(spark, read_shop(spark, sf0001), "stored_db", str(tmp_path))
+    assert {r.table_name for r in loaded.counts.collect()} == {"customers", "products", "orders"}
