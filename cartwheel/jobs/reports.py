@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.status import CHURNED, churn_status
 from cartwheel.jobs import report_day
 from cartwheel.jobs.maintenance import extract_database, shop_database
+from cartwheel.operators.lineage import stored
 from cartwheel.plans import maintenance, reports
 from cartwheel.session import new_run_dir
 from cartwheel.sources.catalog import register_extracts, shop_table, switch_tables, write_files
@@ -104,10 +105,11 @@ def refresh_clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_extract(spark, tables_dir, "delete_requests")
     maintenance.cascade_delete_customers(spark, requests, loaded["customers"], loaded["orders"], f"{run}/kept", tables)
     customers, orders = (shop_table(spark, name) for name in tables.values())
+    totals = stored(reports.customer_order_totals(orders))
     published = {
         "revenue_kpis": reports.revenue_kpis(orders),
         "customer_churn": reports.customer_churn(customers, orders, day),
-        "top_spenders": reports.top_spenders(customers, orders),
+        "top_spenders": reports.top_spenders(customers, orders, totals=totals),
         "mom_growth": reports.mom_growth(orders),
     }
     for name, report in published.items():
@@ -117,7 +119,7 @@ def refresh_clean_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     status = churn_status(F.datediff(F.lit(day), "last_order_date"), never_ordered=CHURNED)
     return (
         customers.select("customer_id")
-        .join(reports.customer_order_totals(orders), "customer_id", "left")
+        .join(totals, "customer_id", "left")
         .select(
             "customer_id",
             F.coalesce("total_orders", F.lit(0)).cast("long").alias("total_orders"),

@@ -6,8 +6,8 @@ import datetime as dt
 
 import pytest
 
-from cartwheel.operators import spread
-from cartwheel.plans import dashboard, maintenance, models, order_audit
+from cartwheel.operators import lineage, spread
+from cartwheel.plans import dashboard, maintenance, models, order_audit, reports
 from cartwheel.sources.extracts import read_shop
 
 CUTOFF = dt.date(2026, 7, 1)
@@ -49,3 +49,10 @@ def test_loading_writes_no_whole_table_as_checkpoint(spark, sf0001, tmp_path, mo
     monkeypatch.setattr(maintenance, "checkpointed", refuse)
     loaded = maintenance.load_shop_tables(spark, read_shop(spark, sf0001), "stored_db", str(tmp_path))
     assert {r.table_name for r in loaded.counts.collect()} == {"customers", "products", "orders"}
+
+
+def test_top_spenders_take_totals_at_hand(spark, sf0001):
+    shop = read_shop(spark, sf0001)
+    totals = lineage.stored(reports.customer_order_totals(shop.orders))
+    got = reports.top_spenders(shop.customers, shop.orders.limit(0), totals=totals).collect()
+    assert got and got == reports.top_spenders(shop.customers, shop.orders).collect()
