@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.words import split_words, text_slices, window_hashes
+from cartwheel.llm.words import array_slices, split_words, window_hashes
 
 #: Benchmark text that is sent to the tasks at once. A larger benchmark takes another pass over the documents per block.
 BLOCK_CHARS = 16 << 20
@@ -137,8 +137,7 @@ def _matches(benchmark: DataFrame, shortest: int, coverage: float) -> Iterator[C
 def _items_in_text(seeds: Broadcast, shortest: int, coverage: float) -> Column:
     @F.arrow_udf("array<struct<item_id: long, item_words: int, covered_words: int>>")
     def items(text: pa.Array) -> pa.Array:
-        batches = text_slices(iter([pa.RecordBatch.from_arrays([text], names=["text"])]), "text")
-        return pa.array([x for batch in batches for x in _find(batch.column("text"), seeds.value, shortest, coverage)], pa.list_(_FOUND))
+        return pa.array([x for part in array_slices(text) for x in _find(part, seeds.value, shortest, coverage)], pa.list_(_FOUND))
 
     return items("text")
 

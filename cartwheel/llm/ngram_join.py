@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.words import mix, split_words, text_slices, window_hashes
+from cartwheel.llm.words import array_slices, mix, split_words, text_slices, window_hashes
 from cartwheel.operators.lineage import checkpointed
 
 #: A bitmap has at least so many bits, and at least as many as its set has members.
@@ -52,13 +52,14 @@ def ngram_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text of fewer than `width` words has its whole word sequence as only
     member; one without words has an empty set.
     """
-    words = split_words(texts)
-    hashes = words.hashes()[words.codes] if len(words.codes) else np.empty(0, np.uint64)
-    runs = window_hashes(hashes, width)
     sets = []
-    for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True):
-        short = end - start < width
-        sets.append(window_hashes(hashes[start:end], end - start) if short and end > start else np.unique(runs[start : max(start, end - width + 1)]))
+    for part in array_slices(texts):
+        words = split_words(part)
+        hashes = words.hashes()[words.codes] if len(words.codes) else np.empty(0, np.uint64)
+        runs = window_hashes(hashes, width)
+        for start, end in zip(words.offsets[:-1].tolist(), words.offsets[1:].tolist(), strict=True):
+            short = end - start < width
+            sets.append(window_hashes(hashes[start:end], end - start) if short and end > start else np.unique(runs[start : max(start, end - width + 1)]))
     return sets
 
 

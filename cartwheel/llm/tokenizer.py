@@ -12,7 +12,6 @@ are normalised, since the mark joins the punctuation.
 from __future__ import annotations
 
 import functools
-import itertools
 import unicodedata
 
 import numpy as np
@@ -20,14 +19,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from cartwheel.llm.words import split_words
+from cartwheel.llm.words import array_slices, split_words
 
 #: A character that white space surrounds in joined words; it becomes a token of its own.
 _MARK = "\x01"
 _LETTER_THEN_PUNCTUATION = r"(\pL)([!-/:-@\[-`{-~])"
 _PROBE = "The cat's HATS, don't (cost) 45.50$ more;\n\tnaïve straße!!! ΣΣ a_b | e-mail: x@y.example we'll##"
-#: Words remembered by a worker, about 300 bytes each.
-_KNOWN_WORDS = 400_000
+#: Words remembered by a worker, about 50 bytes each.
+_KNOWN_WORDS = 600_000
 _JOINED = 2000
 
 
@@ -55,6 +54,11 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets (one more than texts) and ids: text i holds ids[offsets[i]:offsets[i + 1]]. Null is empty."""
+        parts = [self._encode_slice(part) for part in array_slices(texts)]
+        counts = [np.diff(offsets) for offsets, _ in parts]
+        return np.cumsum(np.concatenate([[0], *counts])), np.concatenate([np.empty(0, np.uint32), *(ids for _, ids in parts)])
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         folded = pc.ascii_lower(texts)
         special = np.zeros(len(texts), bool)
@@ -64,7 +68,7 @@ class WordTokenizer:
         if special.any():
             folded = pc.if_else(pa.array(special), "", folded)
         words = split_words(pc.replace_substring_regex(folded, _LETTER_THEN_PUNCTUATION, r"\1 \2"), lower=False)
-        starts, lengths = self._look_up(words.vocabulary.to_pylist())
+        starts, lengths = self._look_up(words.vocabulary)
         lengths = lengths[words.codes]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         source = np.repeat(starts[words.codes] - ends[:-1], lengths) + np.arange(ends[-1])
@@ -83,33 +87,36 @@ class WordTokenizer:
         return np.concatenate([[0], np.cumsum(counts)]), np.concatenate([*parts, ids[last:]])
 
     def _forget(self) -> None:
-        self._places: dict[str, tuple[int, int]] = {}
-        self._ids, self._used = np.empty(1 << 16, np.uint32), 0
+        self._words = pa.array([], pa.string())
+        self._bounds, self._ids = np.zeros(1, np.int64), np.empty(0, np.uint32)
 
-    def _look_up(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._places) > _KNOWN_WORDS:
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of every word start among the known ids, and how many they are."""
+        if len(self._words) > _KNOWN_WORDS:
             self._forget()
-        new = [word for word in words if word not in self._places]
-        for start in range(0, len(new), _JOINED):
-            self._learn(new[start : start + _JOINED])
-        places = np.fromiter(itertools.chain.from_iterable(map(self._places.__getitem__, words)), np.int64, 2 * len(words))
-        return places[::2], places[1::2]
-
-    def _learn(self, words: list[str]) -> None:
+        found = pc.index_in(words, value_set=self._words)
+        unknown = found.is_null().to_numpy(zero_copy_only=False)
+        places = found.fill_null(0).to_numpy().astype(np.int64)
+        if unknown.any():
+            places[unknown] = len(self._words) + np.arange(unknown.sum())
+            self._learn(words.filter(pa.array(unknown)))
+        return self._bounds[places], self._bounds[places + 1] - self._bounds[places]
+
+    def _learn(self, words: pa.Array) -> None:
+        encoded = [self._encode_words(words.slice(start, _JOINED).to_pylist()) for start in range(0, len(words), _JOINED)]
+        counts = np.concatenate([counts for counts, _ in encoded])
+        self._words = pa.concat_arrays([self._words, words])
+        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(counts)])
+        self._ids = np.concatenate([self._ids, *(ids for _, ids in encoded)])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of every word, and the ids of all."""
         ids = np.array(self._whole(f" {_MARK} ".join(words)), np.uint32)
-        marks = np.flatnonzero(ids == self._mark)
-        if len(marks) == len(words) - 1:
-            starts, ends = np.concatenate([[0], marks + 1]), np.concatenate([marks, [len(ids)]])
-        else:  # a word holds the separator itself
-            each = [self._whole(word) for word in words]
-            ids = np.array(list(itertools.chain.from_iterable(each)), np.uint32)
-            ends = np.cumsum([len(x) for x in each])
-            starts = np.concatenate([[0], ends[:-1]])
-        if self._used + len(ids) > len(self._ids):
-            self._ids = np.resize(self._ids, 2 * (self._used + len(ids)))
-        self._ids[self._used : self._used + len(ids)] = ids
-        self._places.update(zip(words, zip((starts + self._used).tolist(), (ends - starts).tolist(), strict=True), strict=True))
-        self._used += len(ids)
+        marks = ids == self._mark
+        if marks.sum() == len(words) - 1:
+            return np.diff(np.flatnonzero(marks), prepend=-1, append=len(ids)) - 1, ids[~marks]
+        each = [self._whole(word) for word in words]  # a word holds the separator itself
+        return np.array([len(x) for x in each]), np.array([x for own in each for x in own], np.uint32)
 
 
 @functools.lru_cache(maxsize=1)

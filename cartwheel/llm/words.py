@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 16 << 20
-#: What classifiers score at once; their features take about ten times as much memory.
+#: Text that is worked on at once where features, hashes or tokens take ten times its memory or more.
 SCORED_BYTES = 4 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -47,6 +47,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, budget: int = SL
             start = stop
 
 
+def array_slices(texts: pa.Array, budget: int = SCORED_BYTES) -> Iterator[pa.Array]:
+    """Cut an array of texts as `text_slices` cuts record batches."""
+    for batch in text_slices(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", budget):
+        yield batch.column("text")
+
+
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
     """Split every text into words and number the distinct ones."""
     texts = pc.fill_null(texts, "")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -45,6 +46,21 @@ def test_every_letter_before_punctuation(path):
     assert [text for k, text in enumerate(texts) if ids[offsets[k] : offsets[k + 1]].tolist() != right[k].ids] == []
 
 
+def test_tokenizer_needs_little_memory(path):
+    tokenizer = WordTokenizer(path)
+    texts = pa.array([" ".join(f"part {k} of the long report" for k in range(300))] * 2000)
+    words = pa.array([" ".join(f"w{k}x{j}" for j in range(100)) for k in range(200)])
+    tracemalloc.start()
+    try:
+        tokenizer.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 4 * texts.nbytes
+        before = tracemalloc.get_traced_memory()[0]
+        tokenizer.encode(words)
+        assert tracemalloc.get_traced_memory()[0] - before < 100 * 20_000  # bytes for each remembered word
+    finally:
+        tracemalloc.stop()
+
+
 def test_planes_round_trip():
     ids = np.random.default_rng(0).integers(0, 2**32, BLOCK_IDS, dtype=np.uint32)
     for count in (1, 7, BLOCK_IDS):
