@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.words import Words, split_words, text_slices
+from cartwheel.llm.words import SCORED_BYTES, Words, split_words, text_slices
 from cartwheel.operators.lineage import checkpointed
 
 ENDINGS = 96
@@ -155,7 +155,13 @@ def contexts(units: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
 
 def _predict(model: dict[str, np.ndarray], before: np.ndarray) -> np.ndarray:
     """Sum of the context vectors, weighted by position: one row per token."""
-    return sum(model["context"].take(at, axis=0) * weight for at, weight in zip(before, model["position"], strict=True))
+    total = np.zeros((before.shape[1], SIZE), np.float32)
+    for at, weight in zip(before, model["position"], strict=True):
+        vectors = model["context"].take(at, axis=0)
+        vectors *= weight
+        total += vectors
+        del vectors  # before the next ones are taken
+    return total
 
 
 def _sum_by_key(keys: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
@@ -228,6 +234,7 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> dic
     streams = docs.select("text").coalesce(max(LEAST_STREAMS, vocabulary.tokens // STREAM_TOKENS))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, model = sent.value
         own, rng, times = {name: x.copy() for name, x in model.items()}, np.random.default_rng(TaskContext.get().partitionId()), np.zeros(len(vocabulary.classes), np.int64)
         squares = {name: np.full_like(x, 1e-4) for name, x in model.items() if name in ("target", "bias", "position")}
         squares |= {"context": np.ones((len(times), 1), np.float32), "word": np.ones((len(times), 1), np.float32), "word_bias": np.ones(len(times), np.float32)}
@@ -254,12 +261,15 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, passes: int = 2) -> dic
                 })
 
     for _ in range(passes):
+        # a broadcast, since workers keep a pickled copy of large values that come with the function
+        sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
         trained = streams.mapInArrow(train, "part long, places binary, times binary, change binary")
         means = trained.repartition("part").sortWithinPartitions("part").mapInArrow(_mean_changes, "part long, change binary")
         rows = _to_rows(model)
         for part, change in means.toLocalIterator():  # the driver holds one copy and one partition
             some = rows[part * PART : (part + 1) * PART]
             some += np.frombuffer(change, np.float32).reshape(PART, -1)[: len(some)]
+        sent.unpersist()
         model = _from_rows(rows, len(vocabulary.classes))
     return model
 
@@ -355,10 +365,12 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         end = _end_unit(vocabulary)
     within = np.log10(vocabulary.unit_tokens[:ENDINGS] + vocabulary.ending_words + 1)
     base = float(np.log10(vocabulary.tokens + vocabulary.words + 1))
+    sent = docs.sparkSession.sparkContext.broadcast((vocabulary, model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, model = sent.value
         row = TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SCORED_BYTES):
             hashes, endings, codes, offsets = _tokens(split_words(batch.column("text")))
             count, kind = vocabulary.look_up(hashes, endings) if end is not None else (np.full(len(hashes), -1), endings)
             units, starts = kind[codes], offsets[:-1]
@@ -381,6 +393,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(~training, F.lit(True)).alias("held_out"), "text")
     scored = checkpointed(rows.mapInArrow(score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rest array<long>"))
+    sent.unpersist()
     rare = scored.select("row", F.explode("rest").alias("word")).groupBy("row", "word").agg(F.count("*").alias("times")).join(counts.select("word", "n"), "word")
     more = rare.groupBy("row").agg(F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("gain"))
     known, gain = F.coalesce("known", F.lit(0)), F.coalesce("gain", F.lit(0.0))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language_model import build_vocabulary, count_words, init_model, log_probabilities, score_texts, train_model
+from cartwheel.llm.language_model import SIZE, _predict, build_vocabulary, count_words, init_model, log_probabilities, score_texts, train_model
 from cartwheel.llm.quality import fit_quality, quality_score
 from cartwheel.llm.recurrent import init_network, loss_gradients
 from cartwheel.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
@@ -114,6 +115,19 @@ def test_language_model_probabilities_add_up_to_one(spark):
     assert np.exp(log_probabilities(model, vocabulary, before, units)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_language_model_predictions_need_little_memory():
+    rng, tokens = np.random.default_rng(2), 200_000
+    model = {"context": rng.standard_normal((50, SIZE)).astype(np.float32), "position": rng.standard_normal((4, SIZE)).astype(np.float32)}
+    before = rng.integers(0, 50, (4, tokens), np.int32)
+    tracemalloc.start()
+    try:
+        predicted = _predict(model, before)
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * predicted.nbytes
+    finally:
+        tracemalloc.stop()
+    assert predicted[7] == pytest.approx((model["context"][before[:, 7]] * model["position"]).sum(axis=0), abs=1e-5)
+
+
 def test_language_model_without_training_texts(spark):
     rows = score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(False)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
