@@ -51,6 +51,8 @@ LEAST_STREAMS, STREAM_TOKENS = 12, 64_000_000
 PART = 128
 #: Text whose tokens are held and shuffled at a time in training.
 TRAINED_BYTES = 4 << 20
+#: Inner products held at a time in scoring, which fit a core's cache.
+CELLS = 1 << 16
 #: Tokens scored at a time.
 BLOCK = 1 << 18
 _END = np.uint64(0xE0D)  # hash of the token that ends every text
@@ -318,17 +320,24 @@ def _end_unit(vocabulary: Vocabulary) -> int:
     return int(vocabulary.look_up(np.array([_END]), np.array([0]))[1][0])
 
 
-def _log_shares(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Natural logarithm of the chosen row's share in the softmax over all `vectors`, per prediction."""
-    out, table = np.empty(len(chosen), np.float64), np.column_stack([vectors, bias])
-    width = max(1, BATCH * 256 // len(table))
+def _log_shares(vectors: np.ndarray, bias: np.ndarray, predicted: np.ndarray, chosen: np.ndarray, longest: float) -> np.ndarray:
+    """Natural logarithm of the chosen row's share in the softmax over all `vectors`, per prediction of at most the length `longest`."""
+    own = np.einsum("tf,tf->t", vectors.take(chosen, axis=0), predicted) + bias.take(chosen)
+    top = bias.max()
+    totals, weights, binary = np.empty(len(chosen), np.float64), np.exp(bias - top), vectors * np.float32(1 / np.log(2))
+    # no inner product exceeds the product of the lengths; only large ones need their maximum taken off before exponentials
+    small = np.sqrt(np.einsum("rf,rf->r", binary, binary).max()) * longest < 60
+    width = max(1, CELLS // len(vectors))
     for start in range(0, len(chosen), width):
-        some = predicted[start : start + width]
-        scores = table @ np.column_stack([some, np.ones(len(some), np.float32)]).T  # (row, token)
-        scores -= scores.max(axis=0)
-        own = scores[chosen[start : start + width], np.arange(len(some))]
-        out[start : start + width] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
-    return out
+        scores = binary @ predicted[start : start + width].T  # (row, token)
+        if small:
+            totals[start : start + width] = np.log(weights @ np.exp2(scores, out=scores))
+        else:
+            scores += ((bias - top) / np.float32(np.log(2)))[:, None]
+            most = scores.max(axis=0)
+            scores -= most
+            totals[start : start + width] = np.log(np.exp2(scores, out=scores).sum(axis=0)) + most * np.float32(np.log(2))
+    return own - top - totals
 
 
 def log_probabilities(model: dict[str, np.ndarray], vocabulary: Vocabulary, before: np.ndarray, units: np.ndarray) -> np.ndarray:
@@ -337,13 +346,14 @@ def log_probabilities(model: dict[str, np.ndarray], vocabulary: Vocabulary, befo
     for start in range(0, len(units), BLOCK):
         some = units[start : start + BLOCK]
         predicted, kinds = _predict(model, before[:, start : start + BLOCK]), vocabulary.classes[some]
-        found = _log_shares(model["target"], model["bias"], predicted, kinds)
+        longest = float(np.sqrt(np.einsum("tf,tf->t", predicted, predicted).max()))
+        found = _log_shares(model["target"], model["bias"], predicted, kinds, longest)
         order = np.argsort(kinds, kind="stable")
         bounds = np.searchsorted(kinds[order], np.arange(len(vocabulary.sizes) + 1))
         for kind in np.flatnonzero((np.diff(bounds) > 0) & (vocabulary.sizes > 1)):
             at, first = order[bounds[kind] : bounds[kind + 1]], vocabulary.first[kind]
             words = slice(first, first + vocabulary.sizes[kind])
-            found[at] += _log_shares(model["word"][words], model["word_bias"][words], predicted[at], some[at] - first)
+            found[at] += _log_shares(model["word"][words], model["word_bias"][words], predicted.take(at, axis=0), some.take(at) - first, longest)
         out[start : start + BLOCK] = found
     return out
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.llm.language_model import SIZE, _predict, build_vocabulary, count_words, init_model, log_probabilities, score_texts, train_model
+from cartwheel.llm.language_model import SIZE, _log_shares, _predict, build_vocabulary, count_words, init_model, log_probabilities, score_texts, train_model
 from cartwheel.llm.quality import fit_quality, quality_score
 from cartwheel.llm.recurrent import init_network, loss_gradients
 from cartwheel.llm.toxicity import fit_toxicity, toxicity_score, train_toxicity
@@ -128,6 +128,29 @@ def test_language_model_predictions_need_little_memory():
     assert predicted[7] == pytest.approx((model["context"][before[:, 7]] * model["position"]).sum(axis=0), abs=1e-5)
 
 
+def test_language_model_compares_few_tokens_at_once(spark):
+    # made-up words, each frequent enough for a vector of its own
+    vocabulary = build_vocabulary(count_words(spark.createDataFrame([(" ".join(f"w{n % 200}" for n in range(4000)),)], "text string")))
+    model, units = init_model(vocabulary), np.random.default_rng(1).integers(0, len(vocabulary.classes), 4000).astype(np.int32)
+    tracemalloc.start()
+    try:
+        log_probabilities(model, vocabulary, np.repeat(units[None], 4, axis=0), units)
+        assert tracemalloc.get_traced_memory()[1] < 1.5e6
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("scale", [1, 30])
+def test_shares_of_small_and_large_inner_products(scale):
+    rng = np.random.default_rng(4)
+    vectors, predicted = (scale * rng.standard_normal((n, SIZE)).astype(np.float32) for n in (40, 300))
+    bias, chosen = rng.standard_normal(40).astype(np.float32), rng.integers(0, 40, 300)
+    scores = predicted.astype(np.float64) @ vectors.T + bias
+    scores -= scores.max(axis=1, keepdims=True)
+    shares = scores[np.arange(300), chosen] - np.log(np.exp(scores).sum(axis=1))
+    assert _log_shares(vectors, bias, predicted, chosen, float(np.linalg.norm(predicted, axis=1).max())) == pytest.approx(shares, rel=1e-4, abs=1e-2)
+
+
 def test_language_model_without_training_texts(spark):
     rows = score_texts(spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string"), F.lit(False)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == [(1, 3, 0, 0), (2, 1, 0, 0)]
